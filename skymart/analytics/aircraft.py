@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.flights import LATE_MINUTES, timed_flights
-from skymart.operators.ordered import OrderedGroups, largest_group
+from skymart.operators.ordered import OrderedGroups
+from skymart.operators.partitioning import has_hot_group
 from skymart.operators.rows import latest_per_key
 from skymart.sources.tables import read_table
 
@@ -17,11 +18,15 @@ GROUNDED_DAYS = 60
 def rotations(flights: DataFrame, *columns: str) -> OrderedGroups:
     """The `timed_flights` of each aircraft and day in timetable order, with further ``columns``.
 
-    A real aircraft flies a handful of legs a day, but a placeholder tail number can collect any number.
+    While a whole day fits in a task, one shuffle by day serves both to drop resends and to order the legs.
+    Beyond that, a real aircraft still flies a handful of legs, but a placeholder tail can collect any number.
     """
+    if has_hot_group(flights, ["fl_date"]):
+        sliced = has_hot_group(flights.dropna(subset="tail_num"), AIRCRAFT_DAY)
+    else:
+        flights, sliced = flights.repartition("fl_date"), False
     legs = timed_flights(flights, ("tail_num", *columns)).dropna(subset="tail_num")
-    bound = largest_group(flights.dropna(subset="tail_num"), AIRCRAFT_DAY)
-    return OrderedGroups.of(legs, AIRCRAFT_DAY, LEG_ORDER, bound)
+    return OrderedGroups.of(legs, AIRCRAFT_DAY, LEG_ORDER, sliced)
 
 
 def aircraft_turnarounds(flights: DataFrame) -> DataFrame:
@@ -52,9 +57,8 @@ def delay_propagation_chains(flights: DataFrame) -> DataFrame:
 
     A leg inherits if it blames a late aircraft, and the aircraft did arrive late where the leg starts.
     """
-    inherits = (
-        (F.col("late_aircraft_delay") > 0) & (F.col("inbound.dest") == F.col("origin")) & (F.col("inbound.arr_minutes") > 0)
-    ).eqNullSafe(True)
+    came_in_late = (F.col("inbound.dest") == F.col("origin")) & (F.col("inbound.arr_minutes") > 0)
+    inherits = ((F.col("late_aircraft_delay") > 0) & came_in_late).eqNullSafe(True)
     root = {"root_record_id": "record_id", "root_origin": "origin", "root_delay": "arr_minutes"}
     as_root = F.struct(*[F.col(column).alias(name) for name, column in root.items()])
     return (

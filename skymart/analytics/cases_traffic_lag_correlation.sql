@@ -3,7 +3,8 @@ WITH lagged AS (
     SELECT *, unnest(range(-3, 4))::INT AS lag_months FROM recovery_index WHERE level = 'state'
 )
 SELECT name AS state, lag_months, count(newcases) AS pairs,
-       CASE WHEN pairs >= 3 AND count(DISTINCT newcases) > 1 AND count(DISTINCT recovery) FILTER (newcases IS NOT NULL) > 1
+       CASE WHEN pairs >= 3 AND count(DISTINCT newcases) > 1
+           AND count(DISTINCT recovery) FILTER (newcases IS NOT NULL) > 1
             THEN corr(newcases, recovery) END AS correlation
 FROM lagged
 LEFT JOIN monthly_epidemic e

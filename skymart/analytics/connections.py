@@ -3,8 +3,8 @@
 At a hub the pairs of inbound and outbound flights grow with the square of the traffic, so they are never
 listed. Instead, for each airport, carrier and day:
 
-1. Flights with the same planned and actual minute become one weighted movement. The clock bounds the number
-   of movements, however many flights there are.
+1. Every flight is two movements, a departure and an arrival. If a day has too many for one task, those with
+   the same planned and actual minute are added up first, so that the clock bounds their number.
 2. A sliding sum over planned minutes gives each arrival the departures that it connects to.
 3. Of those, the ones that left too early are counted by a running sum over actual minutes. It is kept per
    planned minute and per block of minutes, so a few sums cover an arrival's whole window.
@@ -17,22 +17,32 @@ from pyspark.sql import functions as F
 
 from skymart.functions.measures import total
 from skymart.operators.flights import timed_flights
+from skymart.operators.partitioning import has_hot_group
 from skymart.sources.tables import read_table
 
 MIN_PLANNED_GAP = 45
 MAX_PLANNED_GAP = 180
 MIN_ACTUAL_GAP = 30
 
+_CARRIER_DAY = ("op_unique_carrier", "fl_date")
 # ``neighbour`` is the other end of the flight, or null in the scope that holds all of them.
-_SCOPE = ("airport", "op_unique_carrier", "fl_date", "neighbour")
+_SCOPE = ("airport", *_CARRIER_DAY, "neighbour")
+# Both windows sort by the scope, which is much faster with its hash in front.
+_HASHED_SCOPE = ("scope_hash", *_SCOPE)
 _BLOCK_MINUTES = 8
 
 
 def missed_connections(flights: DataFrame) -> DataFrame:
     """Per airport, carrier and month: same-day connections of 45 to 180 minutes, and how many shrank below 30."""
+    if has_hot_group(flights, _CARRIER_DAY):
+        same_minutes = _movements(flights).groupBy(*_SCOPE, "departs", "planned", "actual")
+        movements = same_minutes.agg(*[F.sum(count).alias(count) for count in ("departures", "arrivals")])
+    else:
+        # Every step works within a carrier's day, so this is then the only large shuffle.
+        movements = _movements(flights.repartition(*_CARRIER_DAY))
     sign = F.when(F.isnull("neighbour"), 1).otherwise(-1)
     return (
-        _count_missed(_count_offered(_movements(flights)))
+        _count_missed(_count_offered(movements.withColumn("scope_hash", F.xxhash64(*_SCOPE))))
         .groupBy("airport", "op_unique_carrier", F.year("fl_date").alias("year"), F.month("fl_date").alias("month"))
         .agg(
             total(sign * F.col("arrivals") * F.col("offered")).alias("connections"),
@@ -49,7 +59,7 @@ def missed_connections_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _movements(flights: DataFrame) -> DataFrame:
-    """The number of ``arrivals`` or ``departures`` per scope, ``planned`` and ``actual`` minute.
+    """One of ``arrivals`` or ``departures`` in both its scopes, with its ``planned`` and ``actual`` minute.
 
     An arrival's ``actual`` is the first minute at which its passengers can leave again.
     """
@@ -68,17 +78,16 @@ def _movements(flights: DataFrame) -> DataFrame:
     departs = F.col("departs")
     return (
         timed_flights(flights)
-        .select("op_unique_carrier", "fl_date", "planned_dep", F.inline(both_ends))
+        .select(*_CARRIER_DAY, "planned_dep", F.inline(both_ends))
         .where(F.col("planned") >= F.col("planned_dep"))
         .withColumn("neighbour", F.explode(F.array("neighbour", F.lit(None))))
-        .groupBy(*_SCOPE, "departs", "planned", "actual")
-        .agg(F.when(departs, F.count("*")).alias("departures"), F.when(~departs, F.count("*")).alias("arrivals"))
+        .withColumns({"departures": F.when(departs, 1), "arrivals": F.when(~departs, 1)})
     )
 
 
 def _count_offered(movements: DataFrame) -> DataFrame:
     """Add ``offered``, the departures in an arrival's window, and whether the movement is in a ``broken`` one."""
-    by_plan = Window.partitionBy(*_SCOPE).orderBy("planned")
+    by_plan = Window.partitionBy(*_HASHED_SCOPE).orderBy("planned")
     onward = by_plan.rangeBetween(MIN_PLANNED_GAP, MAX_PLANNED_GAP)
     feeding = by_plan.rangeBetween(-MAX_PLANNED_GAP, -MIN_PLANNED_GAP)
     departs, actual = F.col("departs"), F.col("actual")
@@ -96,7 +105,8 @@ def _count_missed(movements: DataFrame) -> DataFrame:
         _slots_covering(planned + MIN_PLANNED_GAP, planned + MAX_PLANNED_GAP)
     )
     # Arrivals sort first within a minute: a departure at the very minute can still be caught.
-    gone = Window.partitionBy(*_SCOPE, "slot").orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
+    by_actual = Window.partitionBy(*_HASHED_SCOPE, "slot").orderBy("actual", "departs")
+    gone = by_actual.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         movements.select("*", F.posexplode_outer(F.when(F.col("broken"), slots)).alias("nth_slot", "slot"))
         .withColumn("missed", F.sum("departures").over(gone))

@@ -22,7 +22,9 @@ def state_month_map(mart: DataFrame, series: DataFrame, origin_states: DataFrame
     Travel within a state is both outbound and inbound. The delay is that of departures, weighted by
     passengers. A missing or repeated position never drops or repeats a row.
     """
-    ends = [F.struct(F.col(f"{end}_state_abr").alias("state"), F.lit(end == "origin").alias("outbound")) for end in ENDS]
+    ends = [
+        F.struct(F.col(f"{end}_state_abr").alias("state"), F.lit(end == "origin").alias("outbound")) for end in ENDS
+    ]
     passengers, outbound = F.col("passengers"), F.col("outbound")
     weight = F.when(outbound & (passengers > 0) & F.isnotnull("dep_delay"), passengers)
     flows = (

@@ -144,7 +144,8 @@ def transmission_level_matrix(flights: DataFrame, epidemic: DataFrame) -> DataFr
     )
     levels = figure_in_force(epidemic, "cdc_transmission_level", LEVEL_LASTS_DAYS)
     for end in ENDS:
-        daily = daily.join(levels.toDF(f"{end}_state_abr", "fl_date", f"{end}_level"), [f"{end}_state_abr", "fl_date"], "left")
+        keys = [f"{end}_state_abr", "fl_date"]
+        daily = daily.join(levels.toDF(*keys, f"{end}_level"), keys, "left")
     return daily.groupBy(F.year("fl_date").alias("year"), "origin_level", "dest_level").agg(
         F.sum("flights").alias("flights"),
         F.sum("cancelled").alias("cancelled"),

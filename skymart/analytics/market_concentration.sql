@@ -6,7 +6,8 @@ WITH shares AS (
     WHERE unique_carrier IS NOT NULL AND passengers > 0 AND origin <> dest
     GROUP BY airport_a, airport_b, year, unique_carrier
 ), markets AS (
-    SELECT airport_a, airport_b, year, sum(carried) AS passengers, count(*) AS carriers, 10000 * sum(share * share) AS hhi,
+    SELECT airport_a, airport_b, year, sum(carried) AS passengers, count(*) AS carriers,
+           10000 * sum(share * share) AS hhi,
            first(unique_carrier ORDER BY carried DESC, unique_carrier) AS leader, max(share) AS leader_share
     FROM shares
     GROUP BY ALL

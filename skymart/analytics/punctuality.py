@@ -90,9 +90,8 @@ def weekly_cancellations(flights: DataFrame) -> DataFrame:
 def delay_percentiles(flights: DataFrame) -> DataFrame:
     """Exact arrival delay percentiles per carrier and year, and the carriers ranked by punctuality."""
     keys = ["op_unique_carrier", "year"]
-    histogram = (
-        operated_flights(flights).dropna(subset="arr_minutes").groupBy(*keys, "arr_minutes").agg(F.count("*").alias("flights"))
-    )
+    arrivals = operated_flights(flights).dropna(subset="arr_minutes")
+    histogram = arrivals.groupBy(*keys, "arr_minutes").agg(F.count("*").alias("flights"))
     on_time_share = total(F.col("flights"), where=F.col("arr_minutes") < LATE_MINUTES) / F.sum("flights")
     carriers = percentiles_of_histogram(histogram, keys, "arr_minutes", "flights", {"on_time_share": on_time_share})
     return carriers.withColumn("place", F.rank().over(Window.partitionBy("year").orderBy(F.desc("on_time_share"))))

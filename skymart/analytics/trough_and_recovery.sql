@@ -1,7 +1,8 @@
 -- uses: recovery_index
 WITH months AS (
     SELECT *, make_date(year, month, 1) AS first_day,
-           recovery >= 0.75 AND lead(recovery, 1) OVER in_order >= 0.75 AND lead(recovery, 2) OVER in_order >= 0.75 AS lasts
+           recovery >= 0.75 AND lead(recovery, 1) OVER in_order >= 0.75
+               AND lead(recovery, 2) OVER in_order >= 0.75 AS lasts
     FROM recovery_index
     WINDOW in_order AS (PARTITION BY level, name ORDER BY year, month)
 ), troughs AS (

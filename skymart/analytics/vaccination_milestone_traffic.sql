@@ -2,7 +2,8 @@
 WITH milestones AS (
     SELECT state, milestone_pct, min(day) AS reached_on
     FROM dated_series
-    JOIN (VALUES (10, 0.1::DOUBLE), (25, 0.25), (50, 0.5)) AS m(milestone_pct, share) ON vaccinations_completed_ratio >= share
+    JOIN (VALUES (10, 0.1::DOUBLE), (25, 0.25), (50, 0.5)) AS m(milestone_pct, share)
+        ON vaccinations_completed_ratio >= share
     WHERE state IS NOT NULL AND day IS NOT NULL
     GROUP BY ALL
 ), around AS (

@@ -5,7 +5,8 @@ WITH weeks AS (
            count(*) FILTER (f.cancelled = 1 AND cancellation_code = 'B') AS by_weather,
            count(*) FILTER (f.cancelled = 1 AND cancellation_code = 'C') AS by_air_system,
            count(*) FILTER (f.cancelled = 1 AND cancellation_code = 'D') AS by_security,
-           count(*) FILTER (f.cancelled = 1 AND coalesce(cancellation_code, '') NOT IN ('A', 'B', 'C', 'D')) AS by_unknown
+           count(*) FILTER (f.cancelled = 1
+               AND coalesce(cancellation_code, '') NOT IN ('A', 'B', 'C', 'D')) AS by_unknown
     FROM flights f
     GROUP BY ALL
 )

@@ -12,11 +12,15 @@ from pyspark.sql import types as T
 
 from skymart.functions.dates import parse_day
 
+# Possessive quantifiers keep matching linear and off the stack, however long a junk line is.
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
 DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a junk line is.
-_COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+# Nearly all quotes enclose a whole field that has no other quote. Those are left out as the line is split.
+_PLAIN_OPENING_QUOTE = r'"(?=[^"]*+"(?![^,]))'
+_PLAIN_QUOTED_VALUE = r'(?<=")[^"]*+'
+_FIELD_AS_WRITTEN = r'[^,"]*+(?:"[^"]*+"?+[^,"]*+)*+'
+_COMMA_AND_FIELD = f",(?:{_PLAIN_OPENING_QUOTE})?+({_PLAIN_QUOTED_VALUE}|{_FIELD_AS_WRITTEN})"
 _QUOTED_TEXT = r'"((?:[^"]++|"")*+)"?+'
 
 
@@ -26,8 +30,8 @@ def split_fields(line: Column) -> Column:
     Enclosing quotes are removed, a doubled quote within them is one quote, and an unclosed quote runs to the
     end of the line.
     """
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def parse_cell(cell: Column, data_type: T.DataType) -> Column:
@@ -41,9 +45,9 @@ def parse_cell(cell: Column, data_type: T.DataType) -> Column:
         case T.IntegerType() | T.LongType():
             return F.when(cell.rlike(WHOLE_NUMBER), cell.try_cast(data_type.simpleString()))
         case T.DoubleType():
-            number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
-            too_short_to_overflow = F.octet_length(cell) <= sys.float_info.max_10_exp
-            return F.when(too_short_to_overflow | (F.abs(number) <= sys.float_info.max), number)
+            number = cell.try_cast("double")
+            in_range = (F.octet_length(cell) <= sys.float_info.max_10_exp) | (F.abs(number) <= sys.float_info.max)
+            return F.when(cell.rlike(DECIMAL_NUMBER) & in_range, number)
         case T.DateType():
             return parse_day(cell)
     raise TypeError(f"Cells can't be read as {data_type.simpleString()}.")

@@ -51,4 +51,4 @@ def leader(name: Column, amount: Column) -> Column:
 
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of each condition that is true for the row."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()]), "")

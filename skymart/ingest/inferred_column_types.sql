@@ -10,7 +10,8 @@ WITH cells AS (
            count(*) FILTER (counted AND regexp_full_match(cell, '-?\d+')) AS whole_cells,
            count(*) FILTER (counted AND regexp_full_match(cell, '-?\d+\.\d+')) AS decimal_cells,
            count(*) FILTER (counted) - empty_cells - whole_cells - decimal_cells AS text_cells,
-           count(*) FILTER (counted AND regexp_full_match(cell, '-?\d+') AND try_cast(cell AS INT) IS NULL) AS wide_cells
+           count(*) FILTER (counted AND regexp_full_match(cell, '-?\d+')
+               AND try_cast(cell AS INT) IS NULL) AS wide_cells
     FROM cells
     GROUP BY family, column_name
 )

@@ -1,16 +1,17 @@
 """Profiles of the landed files' layouts: what types their columns hold, and how headers change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.cells import DECIMAL_NUMBER
 from skymart.ingest.lines import headers_of, join_headers, with_fields
 from skymart.operators.epidemic import FIGURES
 from skymart.operators.ordered import OrderedGroups
+from skymart.operators.partitioning import has_hot_group
 from skymart.sources.landing import family_of_file, in_family
 from skymart.sources.schemas import EPIDEMIC_DAILY
 from skymart.sources.tables import read_table
-from skymart.workspace import checkpoint_and_measure
+from skymart.workspace import checkpoint
 
 # The positions, from 1, that the monthly rollup reads from the epidemic file.
 ROLLUP_POSITIONS = tuple(EPIDEMIC_DAILY.names.index(column) + 1 for column in ("date", "state", *FIGURES))
@@ -44,7 +45,7 @@ def infer_column_types(landed_lines: DataFrame) -> DataFrame:
         .select("family", F.get("names", F.col("index")).alias("column_name"), kind.alias("kind"))
     )
 
-    def count_of(*kinds: str):
+    def count_of(*kinds: str) -> Column:
         return F.count_if(F.col("kind").isin(*kinds))
 
     inferred_type = (
@@ -69,9 +70,9 @@ def header_drift(landed_lines: DataFrame) -> DataFrame:
     ``affects_rollup`` warns that a read by position would now feed other values into the monthly sums.
     """
     headers = headers_of(landed_lines.where(in_family("series"))).withColumn("family", family_of_file())
-    headers, file_count = checkpoint_and_measure(headers.drop("header"), F.count("*"))
+    headers = checkpoint(headers.drop("header"))
     changed = (
-        OrderedGroups.of(headers, ["family"], ["modified_at", "file_path"], group_bound=file_count)
+        OrderedGroups.of(headers, ["family"], ["modified_at", "file_path"], sliced=has_hot_group(headers, ["family"]))
         .with_previous("before", ["names"])
         .rows()
         .where(F.col("before.names") != F.col("names"))

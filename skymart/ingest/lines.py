@@ -1,15 +1,15 @@
 """Reading landed lines as CSV records, each file by its own header."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymart.functions.cells import parse_cell, split_fields
-from skymart.functions.measures import any_of
+from skymart.functions.measures import added
 from skymart.operators.joins import lookup_join
-from skymart.sources.schemas import TEXT
+from skymart.operators.partitioning import spread
 
 LINE_KEY = ("file_path", "line_no")
 QUARANTINE_COLUMNS = (*LINE_KEY, "line", "status")
@@ -26,7 +26,8 @@ def headers_of(lines: DataFrame) -> DataFrame:
 
 def join_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
     """Give each line the ``headers`` row of its file, without bringing a large file's lines together."""
-    return lookup_join(lines, headers, ["file_path"], piece=F.floor(F.col("line_no") / _LINES_PER_PIECE), how=how)
+    piece = F.floor(F.col("line_no") / _LINES_PER_PIECE)
+    return lookup_join(spread(lines, LINE_KEY), headers, ["file_path"], piece, how)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -43,23 +44,14 @@ def is_record() -> Column:
     return (F.col("line") != "") & ~F.col("line").eqNullSafe(F.col("header"))
 
 
-def bind_by_name(headers: DataFrame, wanted: Sequence[str], normalise: Callable[[Column], Column] | None = None) -> DataFrame:
+def bind_by_name(headers: DataFrame, wanted: Sequence[str], ignore_case: bool = False) -> DataFrame:
     """Per file: its ``header``, its ``width`` and the ``positions`` of the wanted names, from 0; -1 if absent."""
-    if normalise is not None:
-        headers = headers.withColumn("names", F.transform("names", normalise))
+    if ignore_case:
+        headers, wanted = headers.withColumn("names", F.transform("names", F.lower)), [name.lower() for name in wanted]
     positions = F.transform(F.lit(list(wanted)), lambda name: (F.array_position("names", name) - 1).cast("int"))
     return headers.select("file_path", "header", F.size("names").alias("width"), positions.alias("positions"))
 
 
-def bound_cells(columns: Sequence[str]) -> dict[str, Column]:
-    """Each column's cell, given ``fields`` and the ``positions`` of these columns; null if it is absent."""
-    return {column: F.get("fields", F.col("positions")[index]) for index, column in enumerate(columns)}
-
-
-def typed_cells(cells: Mapping[str, Column], schema: T.StructType) -> dict[str, Column]:
-    return {column: parse_cell(cell, schema[column].dataType) for column, cell in cells.items()}
-
-
 def read_records(lines: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per record of the files in ``headers``, with its ``status`` and the columns of ``schema``.
 
@@ -67,14 +59,23 @@ def read_records(lines: DataFrame, headers: DataFrame, schema: T.StructType) ->
     line has more or fewer fields than its header, ``bad_value`` if a cell doesn't fit its type, else ``ok``.
     Faulty rows have null columns and keep their text in ``line``; sound rows don't carry it.
     """
-    bound = join_headers(lines, bind_by_name(headers, schema.names, normalise=F.lower))
-    cells = bound_cells(schema.names)
-    misfits = [(cells[field.name] != "") & F.isnull(field.name) for field in schema if field.dataType != TEXT]
-    status = F.when(F.size("fields") != F.col("width"), "field_count").when(any_of(misfits), "bad_value").otherwise("ok")
+    bound = join_headers(lines, bind_by_name(headers, schema.names, ignore_case=True))
+    cells = F.transform("positions", lambda position: F.get("fields", position))
+    values = {field.name: parse_cell(F.get("cells", index), field.dataType) for index, field in enumerate(schema)}
+    # Sharing a step with this lambda also keeps the values out of whole-stage code generation, where they
+    # would make one method too long for the JVM to compile and run several times slower.
+    filled_cells = F.size(F.filter("cells", lambda cell: cell != ""))
+    readable_cells = added(F.isnotnull(column).cast("int") for column in schema.names)
+    status = (
+        F.when(F.col("field_count") != F.col("width"), "field_count")
+        .when(readable_cells < F.col("filled_cells"), "bad_value")
+        .otherwise("ok")
+    )
     ok = F.col("status") == "ok"
     return (
         with_fields(bound.where(is_record()))
-        .withColumns(typed_cells(cells, schema))
+        .withColumns({"cells": cells, "field_count": F.size("fields")})
+        .withColumns({**values, "filled_cells": filled_cells})
         .withColumn("status", status)
         .select(
             *LINE_KEY,

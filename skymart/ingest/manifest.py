@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.joins import lookup_join
+from skymart.operators.rows import FINGERPRINT, fingerprint
 from skymart.sources.landing import family_of_file
 from skymart.sources.tables import read_table
 from skymart.workspace import checkpoint
 
 # Files are equal when they agree in these: their sizes and 128 bits hashed from their numbered lines.
-CONTENT_KEY = ("line_count", "byte_count", "hash_a", "hash_b")
+CONTENT_KEY = ("line_count", "byte_count", *FINGERPRINT)
 
 _PIECES_PER_CONTENT = 1024
 
@@ -20,7 +21,7 @@ def file_summaries(lines: DataFrame) -> DataFrame:
     Each line is hashed with its number and the hashes are combined by XOR, which needs no order. So the
     text is never shuffled, and a huge file is summarised by all the tasks that read it.
     """
-    hashes = [F.bit_xor(F.xxhash64(F.lit(name), "line_no", "line")).alias(name) for name in ("hash_a", "hash_b")]
+    hashes = [F.bit_xor(half).alias(name) for name, half in fingerprint(["line_no", "line"]).items()]
     return lines.groupBy("file_path").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("line") == "").alias("empty_lines"),

@@ -5,23 +5,15 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions.dates import parse_day
+from skymart.functions.cells import parse_cell
 from skymart.functions.measures import total
-from skymart.ingest.lines import (
-    LINE_KEY,
-    bind_by_name,
-    bound_cells,
-    headers_of,
-    is_record,
-    join_headers,
-    typed_cells,
-    with_fields,
-)
+from skymart.ingest.lines import LINE_KEY, bind_by_name, headers_of, is_record, join_headers, with_fields
 from skymart.operators.epidemic import FIGURES, state_days
-from skymart.operators.ordered import OrderedGroups, largest_group
+from skymart.operators.ordered import OrderedGroups
+from skymart.operators.partitioning import has_hot_group
 from skymart.operators.rows import latest_per_key
 from skymart.sources.landing import in_family
-from skymart.sources.schemas import EPIDEMIC_DAILY, EPIDEMIC_HEADER_NAMES
+from skymart.sources.schemas import DATE, EPIDEMIC_DAILY, EPIDEMIC_HEADER_NAMES, types_of
 from skymart.sources.tables import read_table, read_tables, write_table
 from skymart.sources.versioned import VersionedTable
 from skymart.workspace import checkpoint, checkpoint_and_measure, new_folder
@@ -56,9 +48,11 @@ def read_series_by_position(landed_lines: DataFrame) -> DataFrame:
     """
     lines = landed_lines.where(in_family("series"))
     records = join_headers(lines, headers_of(lines).select("file_path", "header"), "left").where(is_record())
-    cells = {column: F.get("fields", EPIDEMIC_DAILY.names.index(column)) for column in COLUMNS_OF_INTEREST}
-    typed = [value.alias(column) for column, value in typed_cells(cells, EPIDEMIC_DAILY).items()]
-    return with_fields(records).select(*LINE_KEY, F.size("fields").alias("field_count"), *typed)
+    values = [
+        parse_cell(F.get("fields", EPIDEMIC_DAILY.names.index(column)), EPIDEMIC_DAILY[column].dataType).alias(column)
+        for column in COLUMNS_OF_INTEREST
+    ]
+    return with_fields(records).select(*LINE_KEY, F.size("fields").alias("field_count"), *values)
 
 
 def fetched_lines(landed_lines: DataFrame) -> DataFrame:
@@ -67,13 +61,16 @@ def fetched_lines(landed_lines: DataFrame) -> DataFrame:
     A line is ``accepted`` if it has its header's number of fields, a state and a valid date.
     """
     lines = landed_lines.where(in_family("series"))
-    columns = (*STATE_DAY, *FIGURES)
+    columns, types = (*STATE_DAY, *FIGURES), types_of(EPIDEMIC_DAILY) | {"date": DATE}
     binding = bind_by_name(headers_of(lines), [EPIDEMIC_HEADER_NAMES[column] for column in columns])
+    values = {
+        column: parse_cell(F.get("fields", F.get("positions", index)), types[column])
+        for index, column in enumerate(columns)
+    }
     accepted = (F.size("fields") == F.col("width")) & F.isnotnull("date") & F.isnotnull("state")
     return (
         with_fields(join_headers(lines.where(F.col("line_no") != 1), binding))
-        .withColumns(typed_cells(bound_cells(columns), EPIDEMIC_DAILY))
-        .withColumn("date", parse_day(F.col("date")))
+        .withColumns(values)
         .select(*columns, *FETCH_ORDER, accepted.alias("accepted"))
     )
 
@@ -93,14 +90,15 @@ def store_current_series(landed_lines: DataFrame, table: VersionedTable) -> int:
     The rejected lines go through the same aggregation as a group of their own, so the text is parsed once.
     """
     accepted = F.col("accepted")
+    newest = F.max_by(F.struct(*FIGURES, "file_path"), F.struct(*FETCH_ORDER))
     groups = (
         fetched_lines(landed_lines)
         .groupBy(accepted, *[F.when(accepted, F.col(key)).alias(key) for key in STATE_DAY])
-        .agg(F.max_by(F.struct(*FIGURES, "file_path"), F.struct(*FETCH_ORDER)).alias("newest"), F.count("*").alias("lines"))
+        .agg(newest.alias("newest"), F.count("*").alias("lines"))
     )
     groups, rejected = checkpoint_and_measure(groups, total(F.col("lines"), where=~accepted))
     table.overwrite(groups.where(accepted).select(*STATE_DAY, "newest.*"), rejected_lines=rejected)
-    log.log(logging.WARNING if rejected else logging.INFO, "%d lines of the epidemic fetches were not accepted.", rejected)
+    log.log(logging.WARNING if rejected else logging.INFO, "%d fetched epidemic lines were not accepted.", rejected)
     return rejected
 
 
@@ -127,7 +125,7 @@ def revision_history(landed_lines: DataFrame) -> DataFrame:
     """Every version that a state's daily figures have had, with the time span in which it was current."""
     lines = checkpoint(accepted_lines(landed_lines))
     versions = (
-        OrderedGroups.of(lines, STATE_DAY, FETCH_ORDER, group_bound=largest_group(lines, STATE_DAY))
+        OrderedGroups.of(lines, STATE_DAY, FETCH_ORDER, sliced=has_hot_group(lines, STATE_DAY))
         .with_previous("before", FIGURES)
         .where(~F.col("before").eqNullSafe(_figures()))
         .with_position("version")
@@ -143,6 +141,21 @@ def revision_history(landed_lines: DataFrame) -> DataFrame:
     )
 
 
+def revision_impact(history: DataFrame) -> DataFrame:
+    """Per state and month of a `revision_history`: new cases and deaths as first published and as they stand."""
+    editions = {"first": F.col("version") == 1, "current": F.isnull("valid_to")}
+    sums = [
+        F.sum(F.when(in_edition, F.col(figure))).alias(f"{edition}_{figure}")
+        for figure in ("new_cases", "new_deaths")
+        for edition, in_edition in editions.items()
+    ]
+    return history.groupBy("state", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count_if(editions["first"]).alias("days_reported"),
+        F.count_if(F.col("version") == 2).alias("days_revised"),
+        *sums,
+    )
+
+
 def epidemic_csv_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed epidemic files read by the declared 41-field layout, twelve columns kept."""
     return read_series_by_position(read_table(spark, data_dir, "landed_lines"))
@@ -170,5 +183,10 @@ def epidemic_revision_history_query(spark: SparkSession, data_dir: str) -> DataF
     return write_table(history, new_folder(spark, "revision_history"))
 
 
+def epidemic_revision_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later fetches moved each state's monthly new cases and deaths from what was first published."""
+    return revision_impact(revision_history(read_table(spark, data_dir, "landed_lines")))
+
+
 def _figures() -> Column:
     return F.struct(*FIGURES)

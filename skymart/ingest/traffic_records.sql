@@ -31,4 +31,5 @@ SELECT file_path, line_no,
        cell['class'] AS class,
        cell['data_source'] AS data_source
 FROM report_records
-WHERE status = 'ok' AND file_path IN (SELECT first(file_path ORDER BY modified_at, file_path) FROM files GROUP BY content)
+WHERE status = 'ok'
+  AND file_path IN (SELECT first(file_path ORDER BY modified_at, file_path) FROM files GROUP BY content)

@@ -5,15 +5,16 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import total
+from skymart.functions.measures import or_zero
 from skymart.models.classifier import FIRST_SCORED_DAY, FlightClassifier
 from skymart.models.quality import Evaluated
+from skymart.operators.calendar import days_window
 from skymart.operators.epidemic import figure_in_force
 from skymart.operators.flights import is_cancelled
 from skymart.operators.joins import broadcast_if_small
 from skymart.operators.mart import ENDS
 from skymart.sources.tables import read_tables
-from skymart.workspace import checkpoint, new_folder
+from skymart.workspace import new_folder
 
 # Whose cancellations are looked back on, by what columns they are named, and over how many days.
 RECENT_OPERATIONS = {
@@ -43,20 +44,19 @@ def cancellation_examples(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
     Every look-back ends on the day before the flight, so nothing from that day or later leaks in.
     """
     known = flights.where(F.col("cancelled").isin(0, 1))
-    daily = checkpoint(
-        known.groupBy("op_unique_carrier", "origin", "fl_date").agg(
-            F.count("*").alias("flights"), F.count_if(is_cancelled()).alias("cancellations")
-        )
+    examples = known.withColumns(
+        {"was_cancelled": is_cancelled(), "thousand_miles": F.round(F.col("distance") / 1000, 1)}
     )
-    examples = known.withColumns({"was_cancelled": is_cancelled(), "thousand_miles": F.round(F.col("distance") / 1000, 1)})
+    risks = broadcast_if_small(_recent_risks(known))
     for scope, (keys, spans) in RECENT_OPERATIONS.items():
-        examples = examples.join(broadcast_if_small(_recent_risk(daily, scope, keys, spans)), [*keys, "fl_date"], "left")
-
-    densities = broadcast_if_small(
-        figure_in_force(epidemic, "case_density", DENSITY_LASTS_DAYS).select(
-            "state", F.date_add("date", 1).alias("date"), F.log1p(F.greatest("case_density", F.lit(0)) / 100).alias("density")
+        own_risks = risks.where(F.col("scope") == scope).select(
+            *[F.col("name").alias(key) for key in keys],
+            "fl_date",
+            *[F.col(f"risk_{days}d").alias(f"{scope}_{days}d") for days in spans],
         )
-    )
+        examples = examples.join(own_risks, [*keys, "fl_date"], "left")
+
+    densities = broadcast_if_small(_densities_known_by(epidemic))
     for end in ENDS:
         keys = [f"{end}_state_abr", "fl_date"]
         examples = examples.join(densities.toDF(*keys, f"{end}_density"), keys, "left")
@@ -76,18 +76,29 @@ def cancellation_risk_model_query(spark: SparkSession, data_dir: str) -> DataFra
     return run_cancellation_risk_model(*inputs, new_folder(spark, "cancellation_risk")).rows
 
 
-def _recent_risk(daily: DataFrame, scope: str, keys: tuple[str, ...], spans: tuple[int, ...]) -> DataFrame:
-    """Per key and ``fl_date``: the log of the cancellation rate in each span of days before, over the usual one."""
+def _recent_risks(flights: DataFrame) -> DataFrame:
+    """Per scope, name and day flown: the log of the cancellation rate in each span before, over the usual one."""
 
     def risk(days: int) -> Column:
-        in_span = F.col("days_later") <= days
-        cancellations, flights = total(F.col("cancellations"), in_span), total(F.col("flights"), in_span)
-        return F.log((cancellations / USUAL_RATE + PRIOR_FLIGHTS) / (flights + PRIOR_FLIGHTS)).alias(f"{scope}_{days}d")
-
+        before = days_window(["scope", "name"], "fl_date", -days, -1)
+        cancelled, scheduled = (or_zero(F.sum(count).over(before)) for count in ("cancelled", "scheduled"))
+        return F.log((cancelled / USUAL_RATE + PRIOR_FLIGHTS) / (scheduled + PRIOR_FLIGHTS)).alias(f"risk_{days}d")
+
+    members = [
+        F.struct(F.lit(scope).alias("scope"), F.concat_ws("", *keys).alias("name"))
+        for scope, (keys, _) in RECENT_OPERATIONS.items()
+    ]
+    all_spans = sorted({days for _, spans in RECENT_OPERATIONS.values() for days in spans})
     return (
-        daily.groupBy(*keys, "fl_date")
-        .agg(F.sum("flights").alias("flights"), F.sum("cancellations").alias("cancellations"))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(1), F.lit(max(spans)))))
-        .groupBy(*keys, F.date_add("fl_date", "days_later").alias("fl_date"))
-        .agg(*[risk(days) for days in spans])
+        flights.select(F.inline(F.array(*members)), "fl_date", "cancelled")
+        .groupBy("scope", "name", "fl_date")
+        .agg(F.count("*").alias("scheduled"), F.count_if(is_cancelled()).alias("cancelled"))
+        .select("scope", "name", "fl_date", *map(risk, all_spans))
     )
+
+
+def _densities_known_by(epidemic: DataFrame) -> DataFrame:
+    """Per state and day: the latest case density reported before that day, on a logarithmic scale."""
+    density = F.log1p(F.greatest("case_density", F.lit(0)) / 100)
+    in_force = figure_in_force(epidemic, "case_density", DENSITY_LASTS_DAYS)
+    return in_force.select("state", F.date_add("date", 1).alias("date"), density.alias("density"))

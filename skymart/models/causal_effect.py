@@ -34,6 +34,7 @@ MIN_STATES = 5
 _MODEL = ("design", "outcome")
 _FIT = LeastSquares(TREATMENTS, "change")
 _SETTLED = 1e-7
+_NOISE = 100 * _SETTLED
 
 
 def state_month_outcomes(flights: DataFrame, segments: DataFrame) -> DataFrame:
@@ -105,11 +106,12 @@ def two_way_effects(panel: DataFrame) -> DataFrame:
     fits = _FIT.solve(within.groupBy(*_MODEL).agg(*_FIT.cross_products(lambda a, b: F.sum(weight * a * b))))
 
     residual = F.col("change") - _FIT.prediction()
+    leverage = {name: added(_FIT.inverse(name, other) * F.col(other) for other in TREATMENTS) for name in TREATMENTS}
     per_treatment = [
         F.struct(
             F.lit(name).alias("treatment"),
             F.when(_FIT.is_unique(), _FIT.coefficient(name)).alias("effect"),
-            (weight * residual * added(_FIT.inverse(name, other) * F.col(other) for other in TREATMENTS)).alias("influence"),
+            (weight * residual * leverage[name]).alias("influence"),
             F.col(f"raw_{name}").alias("dose"),
         )
         for name in TREATMENTS
@@ -146,6 +148,7 @@ def two_way_effects(panel: DataFrame) -> DataFrame:
 
 
 def epidemic_causal_effect(flights: DataFrame, segments: DataFrame, epidemic: DataFrame) -> DataFrame:
+    """`two_way_effects` of case rates and vaccination on each state's passengers, loads, delays and cancellations."""
     return two_way_effects(change_panel(state_month_outcomes(flights, segments), state_month_treatments(epidemic)))
 
 
@@ -170,7 +173,8 @@ def _without_fixed_effects(panel: DataFrame) -> DataFrame:
 
     def means_over(*keys: str) -> dict[str, Column]:
         group = Window.partitionBy(*_MODEL, *keys)
-        return {name: F.sum(F.col("weight") * F.col(name)).over(group) / F.sum("weight").over(group) for name in variables}
+        weights = F.sum("weight").over(group)
+        return {name: F.sum(F.col("weight") * F.col(name)).over(group) / weights for name in variables}
 
     by_state, by_month = means_over("state"), means_over("year", "month")
     less_state = {name: F.col(name) - mean for name, mean in by_state.items()}
@@ -182,7 +186,7 @@ def _without_fixed_effects(panel: DataFrame) -> DataFrame:
 
     within = iterate(panel, step, unsettled=F.col("shift") > _SETTLED, steps_per_check=3)
     # What remains of a treatment that the fixed effects explain in full is noise from the stopping rule.
-    return within.withColumns({name: F.when(F.abs(name) > 100 * _SETTLED, F.col(name)).otherwise(0.0) for name in TREATMENTS})
+    return within.withColumns({name: or_zero(F.when(F.abs(name) > _NOISE, F.col(name))) for name in TREATMENTS})
 
 
 def _student_quantile(degrees: Column) -> Column:

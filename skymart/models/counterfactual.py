@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.dates import month_index, month_of, year_of
 from skymart.functions.measures import or_zero, ratio
-from skymart.models.quality import Evaluated, report_quality
+from skymart.models.quality import Evaluated, absolute_errors, report_quality
 from skymart.operators.calendar import fill_gaps
 from skymart.operators.traffic import monthly_passengers
 from skymart.sources.tables import read_table, write_table
@@ -45,8 +45,9 @@ def expected_passengers(segments: DataFrame) -> DataFrame:
     weight = F.when(learned & normal.isNotNull(), F.pow(F.lit(LEVEL_DECAY), FIRST_ESTIMATED - month))
     level = ratio(F.sum(weight * actual).over(state), F.sum(weight * normal).over(state))
     known_states = monthly.withColumn("known", F.bool_or(learned).over(state)).where("known")
+    span = (FIRST_ESTIMATED - TRAINING_MONTHS, LAST_ESTIMATED)
     return (
-        fill_gaps(known_states, ["origin_state_abr"], "month_index", (FIRST_ESTIMATED - TRAINING_MONTHS, LAST_ESTIMATED))
+        fill_gaps(known_states, ["origin_state_abr"], "month_index", span)
         .withColumn("actual", or_zero("passengers"))
         .withColumn("expected", F.greatest(level * normal, F.lit(0.0)))
         .withColumn("year_before", F.lag(actual, 12).over(state.orderBy(month)))
@@ -60,7 +61,7 @@ def run_counterfactual(segments: DataFrame, path: str) -> Evaluated:
     """Store the estimates, and report their total absolute error on the six months before the epidemic."""
     estimates = write_table(expected_passengers(segments), f"{path}/estimates")
     held_out = estimates.where(month_index() < FIRST_ESTIMATED + HELD_OUT_MONTHS)
-    errors = [F.sum(F.abs(F.col(rule) - F.col("actual"))).alias(f"{rule}_error") for rule in ("expected", "year_before")]
+    errors = absolute_errors("expected", "year_before")
     quality = held_out.agg(F.sum("actual").alias("held_out_passengers"), *errors).first().asDict()
     return Evaluated(estimates.drop("year_before"), report_quality(segments.sparkSession, path, quality))
 

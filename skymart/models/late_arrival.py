@@ -36,7 +36,9 @@ def late_arrival_examples(flights: DataFrame) -> DataFrame:
     )
 
 
-def run_late_arrival_model(flights: DataFrame, path: str, first_scored_day: datetime.date = FIRST_SCORED_DAY) -> Evaluated:
+def run_late_arrival_model(
+    flights: DataFrame, path: str, first_scored_day: datetime.date = FIRST_SCORED_DAY
+) -> Evaluated:
     """Learn from earlier flights and give each later one its ``probability`` of arriving 15 minutes late."""
     return CLASSIFIER.train_and_score(late_arrival_examples(flights), path, first_scored_day)
 

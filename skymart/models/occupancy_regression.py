@@ -9,7 +9,11 @@ from skymart.operators.least_squares import LeastSquares
 from skymart.operators.mart import MartInputs, distinct_mart
 
 # Each coefficient and the mart column whose logarithm it belongs to.
-REGRESSORS = {"origin_cases": "originstatenewcases", "dest_cases": "deststatenewcases", "vaccines": "originstatevaccadmin"}
+REGRESSORS = {
+    "origin_cases": "originstatenewcases",
+    "dest_cases": "deststatenewcases",
+    "vaccines": "originstatevaccadmin",
+}
 MIN_OBSERVATIONS = 20
 
 _TARGET = "occupancy_ratio"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.eras import ERAS
 from skymart.functions.dates import month_index, month_of, year_of
 from skymart.functions.measures import added, or_zero, ratio, total
-from skymart.models.quality import Evaluated, report_quality
+from skymart.models.quality import Evaluated, absolute_errors, report_quality
 from skymart.operators.calendar import fill_gaps
 from skymart.operators.epidemic import state_days
 from skymart.operators.least_squares import LeastSquares
@@ -55,9 +55,7 @@ def forecast_passengers(segments: DataFrame, epidemic: DataFrame, year: int = TE
 def run_passenger_forecast(segments: DataFrame, epidemic: DataFrame, path: str, year: int = TEST_YEAR) -> Evaluated:
     """Store the forecasts, and report their total absolute error beside that of the two simple rules."""
     forecasts = write_table(forecast_passengers(segments, epidemic, year), f"{path}/forecasts")
-    errors = [
-        F.sum(F.abs(F.col(rule) - F.col("actual"))).alias(f"{rule}_error") for rule in ("forecast", "last_month", "year_mean")
-    ]
+    errors = absolute_errors("forecast", "last_month", "year_mean")
     quality = forecasts.agg(F.count("*").alias("forecasts"), *errors).first().asDict()
     return Evaluated(forecasts.drop("last_month", "year_mean"), report_quality(segments.sparkSession, path, quality))
 
@@ -97,12 +95,13 @@ def _market_scales(monthly: DataFrame) -> DataFrame:
     ]
     season = F.coalesce(_mean_of_known(steps), F.lit(1.0))
     expected = total(market, where=ago == 1) * season
+    scales = {span: or_zero(ratio(expected, total(market, where=ago <= span))) for span in SHARE_MONTHS}
     return (
         monthly.groupBy(F.col("month_index").alias("source_month"))
         .agg(F.sum("passengers").alias("market"))
         .withColumn("months_ago", F.explode(F.sequence(F.lit(1), F.lit(12 * len(ERAS.years) + 1))))
         .groupBy((F.col("source_month") + ago).alias("month_index"))
-        .agg(*[or_zero(ratio(expected, total(market, where=ago <= span))).alias(f"scale_{span}") for span in SHARE_MONTHS])
+        .agg(*[scale.alias(f"scale_{span}") for span, scale in scales.items()])
     )
 
 

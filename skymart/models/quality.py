@@ -4,7 +4,8 @@ import json
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymart.sources.files import Folder
 
@@ -20,6 +21,11 @@ class Evaluated(NamedTuple):
     quality: Quality
 
 
+def absolute_errors(*estimates: str) -> list[Column]:
+    """Aggregates: how far each of these columns lies from the column ``actual`` in total."""
+    return [F.sum(F.abs(F.col(estimate) - F.col("actual"))).alias(f"{estimate}_error") for estimate in estimates]
+
+
 def report_quality(spark: SparkSession, path: str, quality: Quality) -> Quality:
     """Log the figures and keep them as ``quality.json`` beside the model's other output in ``path``."""
     text = json.dumps(quality)

@@ -60,8 +60,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*QUARTERS)))
     for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=300, tol=1e-9, predictionCol="cluster").fit(points)
-        assigned, used = checkpoint_and_measure(model.transform(points).drop("features"), F.collect_set("cluster"))
+        kmeans = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=300, tol=1e-9, predictionCol="cluster")
+        assigned = kmeans.fit(points).transform(points).drop("features")
+        assigned, used = checkpoint_and_measure(assigned, F.collect_set("cluster"))
         if len(used) == wanted:
             return assigned
     raise RuntimeError(f"k-means left one of {wanted} clusters empty with every seed.")

@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT t.year, t.month, t.airport, l.dest, t.legs + 1
     FROM trips t
     JOIN links l ON l.year = t.year AND l.month = t.month AND l.origin = t.reached
-    ANTI JOIN recurring.trips k ON k.year = t.year AND k.month = t.month AND k.airport = t.airport AND k.reached = l.dest
+    ANTI JOIN recurring.trips k
+        ON k.year = t.year AND k.month = t.month AND k.airport = t.airport AND k.reached = l.dest
     WHERE l.dest <> t.airport
 )
 SELECT year, month, airport, count(*) AS reachable, count(*) FILTER (legs = 1) AS nonstop,

@@ -6,7 +6,8 @@ WITH RECURSIVE links AS (
 ), connected AS (
     SELECT unique_carrier, year, month, here AS airport, here FROM links
     UNION
-    SELECT unique_carrier, year, month, airport, there FROM connected JOIN links USING (unique_carrier, year, month, here)
+    SELECT unique_carrier, year, month, airport, there
+    FROM connected JOIN links USING (unique_carrier, year, month, here)
 ), pieces AS (
     SELECT unique_carrier, year, month, airport, min(here) AS component, count(*) AS component_size
     FROM connected

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
             downhill.select(*network, F.inline(F.array(link(airport, neighbour), link(neighbour, airport))))
             .withColumn("smallest", F.least(airport, F.min(neighbour).over(around)))
             .where(neighbour > airport)
-            .select(*network, neighbour.alias("airport"), smallest.alias("neighbour"), (smallest != airport).alias("moved"))
+            .select(*network, neighbour, smallest, smallest != airport)
+            .toDF(*network, "airport", "neighbour", "moved")
         )
         return (
             larger_rewired.withColumn("smallest", F.min(neighbour).over(around))
@@ -39,13 +40,14 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
             .toDF(*network, "airport", "neighbour", "moved")
         )
 
-    start = links.select(*network, F.greatest("origin", "dest").alias("airport"), F.least("origin", "dest").alias("neighbour"))
-    stars = iterate(start.distinct(), step, unsettled=F.col("moved"))
-    return stars.select(*network, F.explode(F.array(airport, neighbour)).alias("airport"), neighbour.alias("component")).distinct()
+    ends = F.greatest("origin", "dest").alias("airport"), F.least("origin", "dest").alias("neighbour")
+    stars = iterate(links.select(*network, *ends).distinct(), step, unsettled=F.col("moved"))
+    members = F.explode(F.array(airport, neighbour)).alias("airport")
+    return stars.select(*network, members, neighbour.alias("component")).distinct()
 
 
 def carrier_network_components(segments: DataFrame) -> DataFrame:
-    """Per carrier, month and airport: its piece of the passenger network, that piece's size, and if it is the main one."""
+    """Per carrier, month and airport: its piece of the passenger network, its size, and if it is the main one."""
     network = Window.partitionBy(*CARRIER_MONTH)
     main_piece = F.first("component").over(network.orderBy(F.desc("component_size"), "component"))
     return (

@@ -28,7 +28,8 @@ def airport_rank(segments: DataFrame, damping: float = DAMPING, tolerance: float
     airport changes in a step by more than a share e of what jumps bring it, each is within a relative e of
     its limit; scaling the scores to add up to 1 at most doubles that. Steps go on until ``tolerance`` is met.
     """
-    links = checkpoint(passenger_legs(segments).groupBy("year", "origin", "dest").agg(F.sum("passengers").alias("weight")))
+    legs = passenger_legs(segments)
+    links = checkpoint(legs.groupBy("year", "origin", "dest").agg(F.sum("passengers").alias("weight")))
     airports = checkpoint(_airports(links))
     moves = broadcast_if_small(_moves(links, airports, damping))
 
@@ -40,7 +41,8 @@ def airport_rank(segments: DataFrame, damping: float = DAMPING, tolerance: float
     ]
 
     def step(state: DataFrame) -> DataFrame:
-        return state.join(moves, ["year", "node"]).groupBy("year", "target").agg(*totals).withColumnRenamed("target", "node")
+        moved = state.join(moves, ["year", "node"]).groupBy("year", "target").agg(*totals)
+        return moved.withColumnRenamed("target", "node")
 
     start = airports.select("year", _node("airport").alias("node"), F.col("traffic_share").alias("mass")).union(
         airports.select("year", F.lit(_ANYWHERE), F.lit(1 - damping)).distinct()
@@ -90,7 +92,8 @@ def _moves(links: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
         move(anywhere, here, 1 / F.col("airports")),
         move(here, here, F.lit(0.0)),
     )
-    return links.select("year", flights.alias("moves")).union(airports.select("year", jumps)).select("year", F.inline("moves"))
+    moves = links.select("year", flights.alias("moves")).union(airports.select("year", jumps))
+    return moves.select("year", F.inline("moves"))
 
 
 def _node(airport: str) -> Column:

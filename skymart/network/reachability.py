@@ -22,7 +22,8 @@ def airport_reachability(segments: DataFrame) -> DataFrame:
     far and ``fresh`` those that the last leg added. Only fresh bits travel, and they merge by OR before the
     shuffle, so no pair of airports ever gets a row of its own. The search ends when nothing is fresh.
     """
-    legs = broadcast_if_small(passenger_legs(segments).select(*_MONTH, "origin", F.col("dest").alias("airport")).distinct())
+    legs = passenger_legs(segments).select(*_MONTH, "origin", F.col("dest").alias("airport"))
+    legs = broadcast_if_small(legs.distinct())
     number = F.row_number().over(Window.partitionBy(*_MONTH).orderBy("airport")) - 1
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _BITS)
     start = (
@@ -45,7 +46,8 @@ def airport_reachability(segments: DataFrame) -> DataFrame:
         F.max("distance").alias("distance"),
         *[or_zero(F.max(column)).alias(column) for column in ("seen", *_TALLIES)],
     ]
-    bits = {"fresh": F.col("offered").bitwiseAND(F.bitwise_not("seen")), "seen": F.col("offered").bitwiseOR(F.col("seen"))}
+    offered = F.col("offered")
+    bits = {"fresh": offered.bitwiseAND(F.bitwise_not("seen")), "seen": offered.bitwiseOR(F.col("seen"))}
 
     def one_more_leg(state: DataFrame) -> DataFrame:
         offers = (

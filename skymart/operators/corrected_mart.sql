@@ -3,8 +3,10 @@ WITH punctuality AS (
     SELECT op_unique_carrier, year, month, origin_state_nm, dest_state_nm,
            avg(carrier_delay) AS carrier_delay, avg(weather_delay) AS weather_delay, avg(nas_delay) AS nas_delay,
            avg(security_delay) AS security_delay, avg(late_aircraft_delay) AS late_aircraft_delay,
-           avg(arr_minutes + CASE WHEN arr_minutes < -720 THEN 1440 WHEN arr_minutes > 719 THEN -1440 ELSE 0 END) AS arr_delay,
-           avg(dep_minutes + CASE WHEN dep_minutes < -720 THEN 1440 WHEN dep_minutes > 719 THEN -1440 ELSE 0 END) AS dep_delay
+           avg(arr_minutes + CASE WHEN arr_minutes < -720 THEN 1440 WHEN arr_minutes > 719 THEN -1440
+               ELSE 0 END) AS arr_delay,
+           avg(dep_minutes + CASE WHEN dep_minutes < -720 THEN 1440 WHEN dep_minutes > 719 THEN -1440
+               ELSE 0 END) AS dep_delay
     FROM clocked_flights
     GROUP BY ALL
 ), fact AS (

@@ -36,13 +36,12 @@ def figure_in_force(epidemic: DataFrame, figure: str, lasts_days: int) -> DataFr
 
     Spreading each report over the days it covers lets flights look back with a plain equality join.
     """
+    next_report = F.lead("date").over(Window.partitionBy("state").orderBy("date"))
     return (
         state_days(epidemic, [figure])
         .dropna()
-        .withColumnRenamed("date", "reported_on")
-        .withColumn("date", F.explode(F.sequence("reported_on", F.date_add("reported_on", lasts_days))))
-        .groupBy("state", "date")
-        .agg(F.max_by(figure, "reported_on").alias(figure))
+        .withColumn("until", F.least(F.date_add("date", lasts_days), F.date_sub(next_report, 1)))
+        .select("state", F.explode(F.sequence("date", "until")).alias("date"), figure)
     )
 
 

@@ -1,6 +1,7 @@
 -- uses: state_days
 WITH calendar AS (
-    SELECT state, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM state_days GROUP BY state
+    SELECT state, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM state_days GROUP BY state
 ), carried AS (
     SELECT c.state, c.day AS date, d.day IS NOT NULL AS reported,
            last_value(cases IGNORE NULLS) OVER so_far AS cases,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skymart.workspace import checkpoint_and_measure
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, steps_per_check: int = 1) -> DataFrame:
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column, steps_per_check: int = 1
+) -> DataFrame:
     """Apply ``step`` until no row is ``unsettled``, however many steps that takes.
 
     The state is checkpointed at every check, and the check rides on that same pass. So plans stay short, and

@@ -18,7 +18,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], piece: Column, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], piece: Column, how: str = "inner"
+) -> DataFrame:
     """Inner or left join of many ``rows`` to a ``lookup`` that has one row per key but grows with the data.
 
     The lookup is measured first. If it is small it is broadcast, and the rows aren't shuffled at all.

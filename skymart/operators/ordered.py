@@ -13,18 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skymart import settings
 from skymart.functions.measures import or_zero
+from skymart.operators.partitioning import many_groups
 from skymart.workspace import checkpoint
 
 _SLICE, _SUMMARY, _CARRIED = "_slice", "_summary", "_carried"
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the heaviest key; 0 without rows."""
-    return rows.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by non-null ``keys``, in an ``order`` without ties inside a group."""
@@ -35,11 +30,11 @@ class OrderedGroups:
     sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], group_bound: int) -> OrderedGroups:
-        """``group_bound`` is a number of rows that no group exceeds; it decides whether to slice."""
-        if group_bound <= settings.limit(rows.sparkSession, settings.GROUP_ROWS):
-            return cls(rows, keys, order, sliced=False)
-        return cls(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), keys, order, True)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sliced: bool) -> OrderedGroups:
+        """Ask for ``sliced`` groups unless all of them are known to be small; `has_hot_group` finds out."""
+        if sliced:
+            rows = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(rows, keys, order, sliced)
 
     def rows(self) -> DataFrame:
         return self.frame.drop(_SLICE)
@@ -94,7 +89,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Add ``within`` a slice, combined with what comes ``across`` from the other slices' ``summary``."""
         if not self.sliced:
-            whole_group = Window.partitionBy(*self.keys).orderBy(*self.order)
+            whole_group = many_groups(self.keys).orderBy(*self.order)
             return replace(self, frame=self.frame.withColumn(name, within(whole_group)))
         # Range bounds are sampled, so the slices must be pinned down before they are read twice.
         rows, piece = checkpoint(self.frame), [*self.keys, _SLICE]

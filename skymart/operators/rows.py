@@ -1,20 +1,32 @@
-"""Choosing among repeated rows, and repeating rows."""
+"""Recognising repeated rows, choosing among them, and repeating rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skymart.operators.partitioning import many_groups
+
+FINGERPRINT = ("hash_a", "hash_b")
+
+
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits hashed from ``columns``, as the two `FINGERPRINT` columns.
+
+    Spark's hash passes over a null, so which of the columns are null is hashed as well.
+    """
+    nulls = [F.isnull(column) for column in columns]
+    return {half: F.xxhash64(F.lit(half), *nulls, *columns) for half in FINGERPRINT}
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``, null being lowest.
 
-    This is an aggregate, so every task keeps one candidate per key before the shuffle and a key with very
-    many copies costs no more than another. All columns travel along: select the needed ones first.
+    Spark applies the limit of one row in every task before the shuffle, so a key with very many copies costs
+    no more than another. All columns travel along: select the needed ones first.
     """
-    others = [column for column in rows.columns if column not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
+    place = F.row_number().over(many_groups(keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

@@ -4,7 +4,8 @@ WITH ontime AS (
     FROM clocked_flights
     GROUP BY ALL
 ), traffic AS (
-    SELECT unique_carrier AS carrier, year, month, origin_state_nm, dest_state_nm, coalesce(sum(passengers), 0) AS carried
+    SELECT unique_carrier AS carrier,
+           year, month, origin_state_nm, dest_state_nm, coalesce(sum(passengers), 0) AS carried
     FROM domestic_segments
     GROUP BY ALL
 )

@@ -85,7 +85,9 @@ def clock_delay_reconciliation(flights: DataFrame) -> DataFrame:
     ``off_by_days`` counts the flights on which the narrow midnight wrap went wrong.
     """
     sides = [
-        F.struct(F.lit(side).alias("side"), F.col(f"{side}_minutes").alias("clock"), F.col(f"{side}_delay").alias("reported"))
+        F.struct(
+            F.lit(side).alias("side"), F.col(f"{side}_minutes").alias("clock"), F.col(f"{side}_delay").alias("reported")
+        )
         for side in ("dep", "arr")
     ]
     difference = F.col("clock") - F.col("reported")
@@ -148,6 +150,7 @@ def state_name_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _state_mentions(rows: DataFrame, source: str) -> DataFrame:
     ends = [
-        F.struct(F.col(f"{end}_state_abr").alias("state_abr"), F.col(f"{end}_state_nm").alias("state_nm")) for end in ENDS
+        F.struct(F.col(f"{end}_state_abr").alias("state_abr"), F.col(f"{end}_state_nm").alias("state_nm"))
+        for end in ENDS
     ]
     return rows.select(F.lit(source).alias("source"), F.inline(F.array(*ends))).dropna(subset="state_abr")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skymart.functions.measures import added, any_null, any_of, names_that_hold, or_zero, total
 from skymart.functions.names import DATA_SOURCE_LABELS
-from skymart.operators.flights import CLOCKS, DELAY_CAUSES, current_flights, has_invalid_clock
+from skymart.operators.flights import ARRIVAL_ORDER, CLOCKS, DELAY_CAUSES, FLIGHT_KEY, has_invalid_clock
+from skymart.operators.joins import lookup_join
 from skymart.operators.traffic import STATE_COLUMNS, is_domestic
 from skymart.sources.quarantine import Sifted, write_sifted
 from skymart.sources.schemas import TRAFFIC_REPORT
@@ -15,6 +16,8 @@ from skymart.workspace import new_folder
 CAUSE_TOLERANCE_MINUTES = 0.5
 TRAFFIC_MEASURES = ("passengers", "seats", "freight", "mail", "distance")
 
+_PIECES_PER_FLIGHT = 4096
+
 
 def flight_faults() -> dict[str, Column]:
     """The faults that an on-time record can have by itself."""
@@ -44,12 +47,12 @@ def traffic_faults() -> dict[str, Column]:
 def validate_flights(flights: DataFrame, path: str) -> Sifted:
     """Store the sound on-time records, and the others with an array of ``reasons``.
 
-    Besides `flight_faults`, a record is ``superseded`` once a later one for the same flight has landed. That
-    is looked up by ``record_id``, which is unique, so a flight with very many resends skews nothing.
+    Besides `flight_faults`, a record is ``superseded`` once a later one for the same flight has landed. Only
+    the few flights that were sent more than once have to be looked up for that.
     """
-    current = current_flights(flights, columns=()).select("record_id", F.lit(True).alias("is_current"))
-    faults = flight_faults() | {"superseded": F.isnull("is_current")}
-    marked = flights.join(current, "record_id", "left")
+    piece = F.pmod(F.xxhash64("record_id"), F.lit(_PIECES_PER_FLIGHT))
+    marked = lookup_join(flights, _resent_flights(flights), FLIGHT_KEY, piece, how="left")
+    faults = flight_faults() | {"superseded": F.col("record_id") != F.col("current_id")}
     return _write_by_reasons(marked.select(*flights.columns, names_that_hold(faults).alias("reasons")), path)
 
 
@@ -87,6 +90,16 @@ def traffic_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_scorecard(segments)
 
 
+def _resent_flights(flights: DataFrame) -> DataFrame:
+    """The key of each flight with several records, and ``current_id``, the record that landed last."""
+    return (
+        flights.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY)
+        .agg(F.max_by("record_id", F.struct(*ARRIVAL_ORDER)).alias("current_id"), F.count("*").alias("records"))
+        .where(F.col("records") > 1)
+        .select(*FLIGHT_KEY, "current_id")
+    )
+
+
 def _write_by_reasons(rows: DataFrame, path: str) -> Sifted:
     stored = write_sifted(rows, F.size("reasons") == 0, path)
     return stored._replace(clean=stored.clean.drop("reasons"))

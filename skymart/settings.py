@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# The largest lookup table that is broadcast, measured as JSON text.
 BROADCAST_BYTES = "spark.skymart.broadcastBytes"
+# The most rows of one key that are sent to one task.
 GROUP_ROWS = "spark.skymart.groupRows"
 
 _DEFAULTS = {
-    BROADCAST_BYTES: 32 * 1024 * 1024,
-    GROUP_ROWS: 1_000_000,
+    BROADCAST_BYTES: 64 * 1024 * 1024,
+    GROUP_ROWS: 500_000,
 }
 
 

@@ -25,7 +25,8 @@ from skymart.workspace import checkpoint_and_measure
 
 Partition = tuple[int, ...]
 
-_NO_COMMIT = {"version": 0, "folders": [], "notes": {}}
+_Commit = dict[str, Any]
+_NO_COMMIT: _Commit = {"version": 0, "folders": [], "notes": {}}
 
 
 class VersionedTable:
@@ -63,7 +64,8 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can go once no running job reads them."""
         used = set(self._last_commit()["folders"])
-        return [f"{self._data.path}/{name}" for name in self._folders_of("write=*") if name not in used]
+        levels = max((folder.count("/") for folder in used), default=0)
+        return [f"{self._data.path}/{name}" for name in self._folders_of("write=*", levels) if name not in used]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or only those of ``partitions``. Later changes don't affect the result."""
@@ -97,7 +99,9 @@ class VersionedTable:
         kept = [folder for folder in previous["folders"] if _partition_of(folder) not in partitions]
         self._commit(previous, rows.schema, kept + self.stage(rows), notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> set[Partition]:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
+    ) -> set[Partition]:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``, and return them.
 
         Where nothing is stored yet the changes are taken as they are, so they must be free of repeats.
@@ -115,20 +119,20 @@ class VersionedTable:
             # Rebalancing gives a small partition one file and splits a large one across tasks.
             rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_columns)
         rows.write.partitionBy(self._partition_columns).parquet(f"{self._data.path}/{write}")
-        return self._folders_of(write)
+        return self._folders_of(write, len(self._partition_columns))
 
-    def _commit(self, previous: dict[str, Any], schema: T.StructType, folders: list[str], notes: dict[str, Any]) -> None:
-        version = previous["version"] + 1
-        commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "notes": previous["notes"] | notes}
+    def _commit(self, previous: _Commit, schema: T.StructType, folders: list[str], notes: dict[str, Any]) -> None:
+        version, notes = previous["version"] + 1, previous["notes"] | notes
+        commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
         self._commits.create_text(f"{version:010d}.json", json.dumps(commit))
 
     def _partition_values(self) -> list[Column]:
         return [self._derived.get(name, F.col(name)).alias(name) for name in self._partition_columns]
 
-    def _folders_of(self, write: str) -> list[str]:
-        return self._data.glob("/".join([write, *[f"{name}=*" for name in self._partition_columns]]))
+    def _folders_of(self, write: str, levels: int) -> list[str]:
+        return self._data.glob(write + "/*=*" * levels)
 
-    def _last_commit(self) -> dict[str, Any]:
+    def _last_commit(self) -> _Commit:
         names = self._commits.glob("*.json")
         return json.loads(self._commits.read_text(names[-1])) if names else _NO_COMMIT
 

@@ -73,7 +73,9 @@ def maintain_monthly_ontime(flights: DataFrame, path: str, interval: str | None
     return keep_upserted(route_punctuality(flights).drop("invalid_clocks"), ROUTE_MONTH, table, path, interval)
 
 
-def maintain_route_month_join(flights: DataFrame, segments: DataFrame, path: str, interval: str | None = None) -> DataFrame:
+def maintain_route_month_join(
+    flights: DataFrame, segments: DataFrame, path: str, interval: str | None = None
+) -> DataFrame:
     """Keep `route_month_join` current while both kinds of report arrive on their own schedules."""
     table = VersionedTable(flights.sparkSession, f"{path}/table", ["year"])
     keys = ["carrier", "year", "month", "origin_state_nm", "dest_state_nm"]

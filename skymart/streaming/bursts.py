@@ -7,7 +7,7 @@ from skymart.functions.clocks import is_valid_clock, local_time
 from skymart.functions.dates import year_month
 from skymart.operators.flights import is_cancelled
 from skymart.sources.versioned import VersionedTable
-from skymart.streaming.runner import once_per_batch, run
+from skymart.streaming.runner import run_into_table
 from skymart.workspace import checkpoint_and_measure
 
 BURST_GAP_MINUTES = 180
@@ -72,8 +72,7 @@ def maintain_cancellation_bursts(flights: DataFrame, path: str, interval: str |
 
     arrivals = single_bursts(flights)
     table.create_if_missing(arrivals.schema)
-    run(arrivals.writeStream.foreachBatch(once_per_batch(table, absorb)), path, interval)
-    return table.read()
+    return run_into_table(arrivals, table, absorb, path, interval)
 
 
 def _shifted(moment: Column, minutes: int) -> Column:

@@ -8,13 +8,27 @@ from skymart.functions.dates import year_month
 from skymart.operators.epidemic import state_days
 from skymart.operators.joins import broadcast_if_small
 from skymart.operators.mart import ENDS
-from skymart.sources.schemas import ONTIME_REPORT
+from skymart.operators.rows import FINGERPRINT, fingerprint, latest_per_key
+from skymart.sources.schemas import LONG, ONTIME_REPORT, layout, types_of
 from skymart.sources.versioned import VersionedTable
-from skymart.streaming.runner import once_per_batch, run
+from skymart.streaming.runner import run, run_into_table
 
 # The epidemic figures that a flight is tagged with, and the ends of their column names.
 TAGS = {"new_cases": "new_cases", "case_density": "density", "cdc_transmission_level": "level"}
 
+_STORED_REPORT = layout(types_of(ONTIME_REPORT) | dict.fromkeys(FINGERPRINT, LONG))
+
+
+def unseen_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of ``reports`` once, with its fingerprint, unless ``stored`` has that fingerprint.
+
+    Both sides go through one shuffle, in which a stored fingerprint wins over the reports that share it. So
+    the rest of the stored rows is never read, and copies are thinned out before they travel.
+    """
+    seen = stored.select(*FINGERPRINT, F.lit(True).alias("seen"))
+    both = reports.withColumns(fingerprint(reports.columns)).unionByName(seen, allowMissingColumns=True)
+    return latest_per_key(both, FINGERPRINT, ["seen"]).where(F.isnull("seen")).drop("seen")
+
 
 def maintain_distinct_reports(flights: DataFrame, path: str, interval: str | None = None) -> DataFrame:
     """Append each arriving report once. An unchanged resend is dropped; a correction is a report of its own.
@@ -25,11 +39,10 @@ def maintain_distinct_reports(flights: DataFrame, path: str, interval: str | Non
     table = VersionedTable(flights.sparkSession, f"{path}/table", {"flight_month": year_month(F.col("fl_date"))})
 
     def append_new(reports: DataFrame, batch_id: int) -> None:
-        table.append(reports.subtract(table.read(table.partitions_of(reports))), batch_id=batch_id)
+        table.append(unseen_reports(reports, table.read(table.partitions_of(reports))), batch_id=batch_id)
 
-    table.create_if_missing(ONTIME_REPORT)
-    run(flights.select(*ONTIME_REPORT.names).writeStream.foreachBatch(once_per_batch(table, append_new)), path, interval)
-    return table.read()
+    table.create_if_missing(_STORED_REPORT)
+    return run_into_table(flights.select(*ONTIME_REPORT.names), table, append_new, path, interval).drop(*FINGERPRINT)
 
 
 def tag_with_epidemic(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
@@ -44,7 +57,9 @@ def tag_with_epidemic(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
     return tagged
 
 
-def maintain_tagged_flights(flights: DataFrame, epidemic: DataFrame, path: str, interval: str | None = None) -> DataFrame:
+def maintain_tagged_flights(
+    flights: DataFrame, epidemic: DataFrame, path: str, interval: str | None = None
+) -> DataFrame:
     """Append arriving flights to a table through `tag_with_epidemic`. Spark's file sink writes each one once."""
     tagged, table = tag_with_epidemic(flights, epidemic), f"{path}/table"
     run(tagged.writeStream.format("parquet").option("path", table), path, interval)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: the file source, saved progress and a sink that upserts.
+"""What the streaming jobs share: the file source, saved progress and sinks that take each batch once.
 
 Reports arrive weeks or months late and still count, so no job sets a watermark. A job's folder holds its
 tables and, in ``progress``, Spark's checkpoint; starting the job again on that folder resumes it.
@@ -15,7 +15,7 @@ from skymart.sources.versioned import VersionedTable
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``path`` as a stream with the declared schema of the input ``table``."""
+    """The Parquet files that arrive in ``path``, a folder or a pattern, with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -28,20 +28,27 @@ def run(writer: DataStreamWriter, path: str, interval: str | None) -> None:
     writer.option("checkpointLocation", f"{path}/progress").trigger(**trigger).start().awaitTermination()
 
 
-def once_per_batch(table: VersionedTable, apply: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that skips a batch which ``table`` has already taken in.
+def run_into_table(
+    stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None], path: str, interval: str | None
+) -> DataFrame:
+    """Hand the new or changed rows of each batch to ``apply`` exactly once, and return the stored ``table``.
 
-    Spark repeats the last batch after a stop. ``apply`` must commit its change with the note ``batch_id``.
+    Spark repeats the last batch after a stop. ``apply`` must commit its change with the note ``batch_id``, by
+    which a batch that the table has already taken in is recognised.
     """
 
-    def guarded(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
         last_id = table.notes().get("batch_id", -1)
         if batch_id < last_id:
             raise RuntimeError(f"The table holds batch {last_id}, but the saved progress is only at {batch_id}.")
         if batch_id > last_id:
             apply(batch, batch_id)
+        else:
+            # An aggregate's state only moves on when its batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    return guarded
+    run(stream.writeStream.outputMode("update").foreachBatch(apply_once), path, interval)
+    return table.read()
 
 
 def keep_upserted(
@@ -53,5 +60,4 @@ def keep_upserted(
         table.merge(changed, lambda stored, changes: upsert(stored, changes, keys), batch_id=batch_id)
 
     table.create_if_missing(aggregate.schema)
-    run(aggregate.writeStream.outputMode("update").foreachBatch(once_per_batch(table, apply)), path, interval)
-    return table.read()
+    return run_into_table(aggregate, table, apply, path, interval)

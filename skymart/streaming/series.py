@@ -8,7 +8,7 @@ from skymart.ingest.series import accepted_lines, newest_figures
 from skymart.operators.epidemic import MONTHLY_NAMES
 from skymart.sources.schemas import INT, LONG, TEXT, layout
 from skymart.sources.versioned import VersionedTable
-from skymart.streaming.runner import once_per_batch, run
+from skymart.streaming.runner import run_into_table
 
 _MONTHLY_SUMS = layout(
     {"state": TEXT, "year": INT, "month": INT, "days_reported": INT, **dict.fromkeys(MONTHLY_NAMES.values(), LONG)}
@@ -40,5 +40,4 @@ def maintain_monthly_epidemic(landed_lines: DataFrame, path: str, interval: str
         months.replace(monthly_sums(days.read(touched)), touched, batch_id=batch_id)
 
     months.create_if_missing(_MONTHLY_SUMS)
-    run(landed_lines.writeStream.foreachBatch(once_per_batch(months, revise)), path, interval)
-    return months.read()
+    return run_into_table(landed_lines, months, revise, path, interval)

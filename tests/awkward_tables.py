@@ -10,12 +10,11 @@ import random
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from skymart.sources import schemas
+from tests.made_up import arrow_table
 
 STATE_NAMES = {
     "AA": ["Alpha"] * 8 + ["ALPHA", "Alpha "],
@@ -27,7 +26,8 @@ STATE_NAMES = {
 AIRPORT_STATES = {"HUB": "AA", "AAX": "AA", "hub": "BB", "BBX": "BB", "ÇCX": "CC", "DDX": "DD", "": ""}
 CARRIERS = ["C1"] * 5 + ["C2", "C2", "c2", "C3", ""]
 LEGAL_NAMES = ["Plain, Inc.", "Legal dba Brand", "Other d/b/a Brand", 'A "B" fka C', "A dba ", "A (fka B) dba C"]
-MONTHS = [(2017, 12), (2018, 3), (2018, 12), (2019, 3), (2019, 12), (2020, 1), (2020, 3), (2020, 4), (2021, 3), (2022, 1)]
+MONTHS = [(2017, 12), (2018, 3), (2018, 12), (2019, 3), (2019, 12)]
+MONTHS += [(2020, 1), (2020, 3), (2020, 4), (2021, 3), (2022, 1)]
 ODD_CLOCKS = [0, 5, 59, 100, 130, 1959, 2000, 2350, 2359, 2400, 2401, 1260, -1]
 BAD_DATES = [None, "", "n/a", "2021-02-30", "07/14/2020", "2020-3-5", "2020-03-05 ", "2020-03-05T00:00", "0000-01-01"]
 ODD_CELLS = ["", '""', "N/A", '"1,204"', "12.5", " 7", "+7", "1e3", "7.", "-0", "2147483648", "9" * 400, '"a ""b"" c"']
@@ -36,9 +36,8 @@ ODD_CELLS = ["", '""', "N/A", '"1,204"', "12.5", " 7", "+7", "1e3", "7.", "-0",
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Write every input table to ``folder``; those that ``tables`` lacks are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in schemas.TABLES.items():
-        rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(schema))
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in schemas.TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -96,7 +95,7 @@ class _Maker(random.Random):
         return [{f"{end}_state": state, "latitude": north, "longitude": east} for state, north, east in listed]
 
     def landed_lines(self) -> list[dict]:
-        series = {name: schemas.EPIDEMIC_DAILY[column].dataType for column, name in schemas.EPIDEMIC_HEADER_NAMES.items()}
+        series = {schemas.EPIDEMIC_HEADER_NAMES[field.name]: field.dataType for field in schemas.EPIDEMIC_DAILY}
         layouts = {
             "delay": {f'"{field.name.upper()}"': field.dataType for field in schemas.ONTIME_REPORT} | {"": None},
             "passengers": {field.name.title(): field.dataType for field in schemas.TRAFFIC_REPORT} | {"": None},
@@ -106,14 +105,15 @@ class _Maker(random.Random):
         for family, layout in layouts.items():
             contents = [self._file(layout) for _ in range(12 if family == "series" else 5)]
             files |= {f"landing/{family}/{number}.csv": lines for number, lines in enumerate(contents)}
-            files |= {f"landing/{family}/{name}": contents[0] for name in ("0 (1).csv", "0.csv.tmp", "0.CSV", "old/0.csv")}
+            for name in ("0 (1).csv", "0.csv.tmp", "0.CSV", "old/0.csv"):
+                files[f"landing/{family}/{name}"] = contents[0]
             files[f"landing/{family}/no_header.csv"] = {number: contents[1][number] for number in (2, 3, 4)}
             files[f"landing/{family}/only_header.csv"] = {1: contents[2][1] + ",never_filled"}
             files[f"landing/{family}/swapped.csv"] = contents[0] | {2: contents[0][3], 3: contents[0][2]}
         rows = []
         for path, lines in files.items():
-            moment = datetime.datetime(2021, 3, 14, 2, self.randrange(4))
-            rows += [{"file_path": path, "line_no": no, "modified_at": moment, "line": line} for no, line in lines.items()]
+            file = {"file_path": path, "modified_at": datetime.datetime(2021, 3, 14, 2, self.randrange(4))}
+            rows += [file | {"line_no": number, "line": line} for number, line in lines.items()]
         self.shuffle(rows)
         return rows
 
@@ -137,6 +137,10 @@ class _Maker(random.Random):
             "arr_delay": delays[1] + self.choice([0.0, 0.0, 0.5, 0.75]),
             "cancelled": self.choice([0.0] * 12 + [1.0, 1.0, 2.0]),
             "cancellation_code": self.choice(["A", "B", "C", "D", "b", ""]),
+            "diverted": self.choice([0.0] * 9 + [1.0]),
+            "crs_elapsed_time": float(arrives - departs),
+            "taxi_out": self.choice([0.0, 12.0, 31.0]),
+            "air_time": self.choice([-1.0, 40.0, 170.0]),
             "distance": self.choice([0.0, 300.0, 2500.0]),
             **{cause: self.choice([0.0, 0.0, -1.0, 15.0, 30.0]) for cause in causes},
         }
@@ -158,6 +162,7 @@ class _Maker(random.Random):
             "seats": self.choice([0.0, 100.0, 100.0, 100.0, 128.0, -4.0]),
             "passengers": self.choice([0.0, 25.0, 50.0, 50.0, 75.0, 150.0, -3.0]),
             "payload": 1000.0,
+            "departures_performed": self.choice([0.0, 1.0, 2.0, 30.0]),
             "freight": self.choice([0.0, 10.0, -10.0]),
             "mail": self.choice([0.0, 5.0]),
             "distance": self.choice([0.0, 300.0, 2500.0]),

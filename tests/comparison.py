@@ -1,5 +1,7 @@
-"""Comparing results as multisets of rows, and running the SQL definitions in DuckDB."""
+"""Looking at results and plans, and running the SQL definitions in DuckDB."""
 
+import contextlib
+import io
 import math
 from collections import defaultdict
 from pathlib import Path
@@ -21,6 +23,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or only their ``columns``, as sorted tuples with nulls first."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and types in the same order, and the same rows in any order up to floating-point noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

@@ -1,5 +1,6 @@
 """One local Spark session, and the folders of input tables that the tests share."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skymart.session import build_session
+from skymart.sources.files import Folder
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -42,6 +44,32 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(setting, value)
 
 
+@pytest.fixture
+def stopped_before_commit(monkeypatch) -> Callable[..., contextlib.AbstractContextManager]:
+    """Gives a context whose job is stopped after it has written its files, once ``after`` commits have passed."""
+
+    @contextlib.contextmanager
+    def stopped(after: int = 0) -> Iterator[None]:
+        create_text, allowed = Folder.create_text, iter(range(after))
+
+        def commit(folder: Folder, name: str, text: str) -> None:
+            if next(allowed, None) is None:
+                raise OSError("stopped by the test")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "create_text", commit)
+            yield
+
+    return stopped
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    """Realistic tables with 3,000 flights."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 30,000 flights."""

@@ -1,10 +1,13 @@
 """Every report with an exact result equals its plain SQL definition."""
 
+import re
+
 import pytest
 
+from skymart import settings
 from skymart.definitions import definition
 from skymart.reports import all_reports
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 REPORTS = all_reports()
 
@@ -17,6 +20,7 @@ DEFINED_AS = {
     "epidemic_header_drift": "header_drift",
     "epidemic_landing_latest": "current_series",
     "epidemic_revision_history": "revision_history",
+    "epidemic_revision_impact": "revision_impact",
     "epidemic_series_merge": "merged_series",
     "flight_validation": "flight_faults",
     "landing_file_manifest": "file_manifest",
@@ -29,8 +33,8 @@ DEFINED_AS = {
     "traffic_validation": "traffic_scorecard",
 }
 
-# Estimates, samples and fitted models, which have tests of their own.
-ESTIMATED = {
+# Estimates, samples, fitted models and a chain of jobs, which have tests of their own.
+UNDEFINED = {
     "airport_rank",
     "airport_recovery_clusters",
     "approx_active_fleet",
@@ -38,19 +42,44 @@ ESTIMATED = {
     "epidemic_causal_effect",
     "late_arrival_model",
     "lost_passengers_counterfactual",
+    "mart_from_landing",
     "occupancy_case_regression",
     "passenger_forecast",
     "stratified_flight_sample",
 }
 
+# The reports that change their plan when a group is too large for a task or a lookup too large to broadcast.
+ADAPTIVE = (
+    "aircraft_turnarounds",
+    "delay_propagation_chains",
+    "epidemic_csv_positional",
+    "epidemic_header_drift",
+    "epidemic_revision_history",
+    "flight_validation",
+    "landing_file_manifest",
+    "mart_from_tables",
+    "missed_connections",
+    "traffic_csv_ingest",
+)
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in ESTIMATED])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in UNDEFINED])
 def test_report_equals_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(REPORTS[name](spark, data_dir), run_sql(definition(DEFINED_AS.get(name, name)), data_dir))
+    report = REPORTS[name](spark, data_dir)
+    assert_same_rows(report, run_sql(definition(DEFINED_AS.get(name, name)), data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(report))
+
+
+@pytest.mark.parametrize("name", ADAPTIVE)
+def test_plan_for_large_data_gives_the_same_rows(spark, configure, awkward_dir, name):
+    for setting in (settings.BROADCAST_BYTES, settings.GROUP_ROWS, "spark.sql.autoBroadcastJoinThreshold"):
+        configure(setting, -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(REPORTS[name](spark, awkward_dir), run_sql(definition(DEFINED_AS.get(name, name)), awkward_dir))
 
 
-@pytest.mark.parametrize("name", sorted(ESTIMATED))
-def test_estimate_from_empty_tables_is_empty(spark, empty_dir, name):
+@pytest.mark.parametrize("name", sorted(UNDEFINED))
+def test_empty_tables_give_an_empty_report(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).collect() == []
