@@ -26,6 +26,7 @@ from skymart.sources.csv_files import read_by_name, write_csv
 from skymart.sources.landing import read_landing_folder
 from skymart.sources.schemas import CODE_LOOKUP, FLIGHTS
 from skymart.sources.tables import read_tables, write_table
+from skymart.sources.versioned import VersionedTable
 from skymart.streaming import aggregates, bursts, records, series
 from skymart.streaming.runner import read_arrivals
 
@@ -58,6 +59,7 @@ _PATHS = {
     "delivery": "Parquet file or folder of on-time records",
     "output": "folder to create",
     "store": "folder that the job keeps between runs",
+    "table": "folder of a stored table: the one that holds 'commits'",
 }
 
 
@@ -104,7 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "data", "output", one_of=all_reports())
     sql = command("sql", _sql, "data", "output")
     sql.add_argument("statement", help="for example: SELECT year, sum(passengers) AS total FROM mart GROUP BY year")
-    for subparser in (report, sql):
+    export = command("export", _export, "table", "output")
+    command("unused", _unused, "table")
+    for subparser in (report, sql, export):
         subparser.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
     return parser
 
@@ -194,5 +198,16 @@ def _sql(data: str, output: str, statement: str, csv: bool) -> None:
     _write(spark.sql(statement), output, csv)
 
 
+def _export(table: str, output: str, csv: bool) -> None:
+    """Copy the current rows of a stored table to plain files."""
+    _write(VersionedTable(build_session(), table).read(), output, csv)
+
+
+def _unused(table: str) -> None:
+    """List the folders that a stored table no longer needs. They may be removed while no job is using it."""
+    for folder in VersionedTable(build_session(), table).unused_folders():
+        print(folder)
+
+
 def _write(rows: DataFrame, output: str, csv: bool) -> None:
     (write_csv if csv else write_table)(rows, output)

@@ -10,23 +10,19 @@ MINUTES_PER_DAY = 1440
 Wrap = Literal["edge_hours", "nearest"]
 OnInvalid = Literal["null", "error"]
 
-_FIRST_HOUR_END = 60
-_LATE_EVENING_START = 20 * 60
+_MIDNIGHT = 2400
+_FIRST_HOUR_END = 100
+_LATE_EVENING_START = 2000
 
 
 def is_valid_clock(clock: Column) -> Column:
     """Whether the number is a time of day; null for a null clock."""
-    return clock.between(0, 2400) & (clock % 100 < 60)
+    return clock.between(0, _MIDNIGHT) & (clock % 100 < 60)
 
 
-def minute_of_day(clock: Column, invalid: OnInvalid = "null") -> Column:
-    """Minutes since midnight, 0 to 1439. An invalid clock gives null, or fails the job if asked to."""
-    if invalid not in ("null", "error"):
-        raise ValueError(f"invalid must be 'null' or 'error', not {invalid!r}.")
-    minute = F.when(is_valid_clock(clock), ((clock / 100).cast("int") * 60 + clock % 100) % MINUTES_PER_DAY)
-    if invalid == "error":
-        return minute.when(clock.isNotNull(), F.raise_error(F.format_string("Invalid HHMM clock: %d", clock)))
-    return minute
+def minute_of_day(clock: Column) -> Column:
+    """Whole minutes since midnight, 0 to 1439; null for an invalid clock."""
+    return F.when(is_valid_clock(clock), _minutes(clock % _MIDNIGHT).cast("int"))
 
 
 def clock_delay(actual: Column, scheduled: Column, wrap: Wrap = "edge_hours", invalid: OnInvalid = "null") -> Column:
@@ -37,19 +33,18 @@ def clock_delay(actual: Column, scheduled: Column, wrap: Wrap = "edge_hours", in
     * ``edge_hours``: only if one is in hour 0 and the other in hours 20 to 23. The published mart is defined
       this way, although 01:30 against 23:50 then counts as 1340 minutes early.
     * ``nearest``: whenever that brings the result into -720 to 719.
+
+    An ``invalid`` clock gives null, or fails the job if asked to.
     """
-    happened, planned = minute_of_day(actual, invalid), minute_of_day(scheduled, invalid)
-    if wrap == "nearest":
-        half_day = MINUTES_PER_DAY // 2
-        return (F.pmod(happened - planned + half_day, F.lit(MINUTES_PER_DAY)) - half_day).cast("double")
-    if wrap == "edge_hours":
-        days_apart = (
-            F.when(_straddle_midnight(planned, happened), 1)
-            .when(_straddle_midnight(happened, planned), -1)
-            .otherwise(0)
-        )
-        return (happened - planned + days_apart * MINUTES_PER_DAY).cast("double")
-    raise ValueError(f"wrap must be 'edge_hours' or 'nearest', not {wrap!r}.")
+    delay = _difference(actual % _MIDNIGHT, scheduled % _MIDNIGHT, wrap)
+    checked = F.when(is_valid_clock(actual) & is_valid_clock(scheduled), delay)
+    if invalid == "error":
+        for clock in (actual, scheduled):
+            message = F.format_string("Invalid HHMM clock: %d", clock)
+            checked = checked.when(~is_valid_clock(clock), F.raise_error(message))
+    elif invalid != "null":
+        raise ValueError(f"invalid must be 'null' or 'error', not {invalid!r}.")
+    return checked
 
 
 def local_time(day: Column, clock: Column) -> Column:
@@ -57,5 +52,22 @@ def local_time(day: Column, clock: Column) -> Column:
     return F.timestamp_add("MINUTE", minute_of_day(clock), day.cast("timestamp_ntz"))
 
 
+def _difference(happened: Column, planned: Column, wrap: Wrap) -> Column:
+    same_day = _minutes(happened) - _minutes(planned)
+    if wrap == "nearest":
+        half_day = MINUTES_PER_DAY // 2
+        day_later, day_earlier = same_day < -half_day, same_day >= half_day
+    elif wrap == "edge_hours":
+        day_later, day_earlier = _straddle_midnight(planned, happened), _straddle_midnight(happened, planned)
+    else:
+        raise ValueError(f"wrap must be 'edge_hours' or 'nearest', not {wrap!r}.")
+    return same_day + F.when(day_later, MINUTES_PER_DAY).when(day_earlier, -MINUTES_PER_DAY).otherwise(0)
+
+
+def _minutes(clock: Column) -> Column:
+    """In doubles, which hold these numbers exactly and spare every row Spark's checks for overflow."""
+    return F.floor(clock / 100) * 60.0 + clock % 100
+
+
 def _straddle_midnight(before: Column, after: Column) -> Column:
     return (before >= _LATE_EVENING_START) & (after < _FIRST_HOUR_END)

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from skymart.functions.dates import year_month
 from skymart.operators.flights import current_flights
+from skymart.sources.tables import read_table
 from skymart.sources.versioned import VersionedTable
+from skymart.workspace import new_folder
+
+# Everything that landed up to this year counts as the first delivery.
+FIRST_DELIVERY_YEAR = 2019
 
 
 class CurrentFlights:
@@ -24,5 +29,20 @@ class CurrentFlights:
         that is stopped leaves the table as it was.
         """
         months = self._table.partitions_of(delivery)
-        records = self._table.read(months).unionByName(delivery) if self._table.exists() else delivery
+        records = delivery.unionByName(self._table.read(months)) if self._table.exists() else delivery
         self._table.replace(current_flights(records), months)
+
+    def merge_history(self, flights: DataFrame, first_year: int = FIRST_DELIVERY_YEAR) -> None:
+        """Merge the records of several years, one year of landing at a time, so that a stop loses little work."""
+        # Compared as text, the year stays out of the generated code, which all deliveries can then share.
+        delivery = F.greatest(F.year("landed_at"), F.lit(first_year)).cast("string")
+        (years,) = flights.agg(F.collect_set(delivery)).first()
+        for year in sorted({str(first_year), *years}):
+            self.merge(flights.where(delivery == year))
+
+
+def flight_corrections_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every flight, after all resends and corrections were merged into a stored table."""
+    table = CurrentFlights(spark, new_folder(spark, "current_flights"))
+    table.merge_history(read_table(spark, data_dir, "flights"))
+    return table.read()

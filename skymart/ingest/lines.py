@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymart.functions.cells import parse_cell, split_fields
-from skymart.functions.measures import added
 from skymart.operators.joins import lookup_join
 from skymart.operators.partitioning import spread
 
@@ -65,7 +64,7 @@ def read_records(lines: DataFrame, headers: DataFrame, schema: T.StructType) ->
     # Sharing a step with this lambda also keeps the values out of whole-stage code generation, where they
     # would make one method too long for the JVM to compile and run several times slower.
     filled_cells = F.size(F.filter("cells", lambda cell: cell != ""))
-    readable_cells = added(F.isnotnull(column).cast("int") for column in schema.names)
+    readable_cells = F.size(F.array_remove(F.array(*map(F.isnotnull, schema.names)), False))
     status = (
         F.when(F.col("field_count") != F.col("width"), "field_count")
         .when(readable_cells < F.col("filled_cells"), "bad_value")

@@ -14,15 +14,16 @@ baseline years by the epidemic that was still to come, and should find nothing.
 
 from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.eras import ERAS
+from skymart.functions.dates import month_index
 from skymart.functions.measures import added, or_zero, ratio
 from skymart.operators.epidemic import monthly_means
 from skymart.operators.flights import arrival_delay, departure_delay, is_cancelled, is_operated
-from skymart.operators.iteration import iterate
-from skymart.operators.least_squares import LeastSquares
 from skymart.operators.traffic import is_domestic
 from skymart.sources.tables import read_tables
 
@@ -32,9 +33,12 @@ CONFIDENCE = 0.95
 MIN_STATES = 5
 
 _MODEL = ("design", "outcome")
-_FIT = LeastSquares(TREATMENTS, "change")
-_SETTLED = 1e-7
-_NOISE = 100 * _SETTLED
+_FITTED = (
+    "design string, outcome string, treatment string, effect double, std_error double, mean_dose double, "
+    "observed_change double, observations long, states long"
+)
+# What the constants leave of a treatment is rounding noise if it is below this share of the largest value.
+_RANK_TOLERANCE = 1e-9
 
 
 def state_month_outcomes(flights: DataFrame, segments: DataFrame) -> DataFrame:
@@ -101,49 +105,21 @@ def two_way_effects(panel: DataFrame) -> DataFrame:
     is the effect times the mean treatment, to be set against the mean ``observed_change``. Estimates are null
     where the treatments can't be told apart or there are too few states.
     """
-    weight = F.col("weight")
-    within = _without_fixed_effects(panel.withColumns({f"raw_{name}": F.col(name) for name in (*TREATMENTS, "change")}))
-    fits = _FIT.solve(within.groupBy(*_MODEL).agg(*_FIT.cross_products(lambda a, b: F.sum(weight * a * b))))
-
-    residual = F.col("change") - _FIT.prediction()
-    leverage = {name: added(_FIT.inverse(name, other) * F.col(other) for other in TREATMENTS) for name in TREATMENTS}
-    per_treatment = [
-        F.struct(
-            F.lit(name).alias("treatment"),
-            F.when(_FIT.is_unique(), _FIT.coefficient(name)).alias("effect"),
-            (weight * residual * leverage[name]).alias("influence"),
-            F.col(f"raw_{name}").alias("dose"),
-        )
-        for name in TREATMENTS
-    ]
-    by_state = (
-        within.join(fits, list(_MODEL))
-        .select(*_MODEL, "state", "weight", "raw_change", F.inline(F.array(*per_treatment)))
-        .groupBy(*_MODEL, "treatment", "state")
-        .agg(
-            F.max("effect").alias("effect"),
-            F.sum("influence").alias("influence"),
-            F.count("*").alias("months"),
-            F.sum(weight).alias("weight"),
-            *[F.sum(weight * F.col(name)).alias(name) for name in ("dose", "raw_change")],
-        )
-    )
-    states = F.count("*")
-    effect = F.when(states >= MIN_STATES, F.max("effect"))
-    std_error = F.when(effect.isNotNull(), F.sqrt(F.sum(F.col("influence") ** 2) * F.try_divide(states, states - 1)))
-    margin = _student_quantile(states - 1) * std_error
-    mean_dose = F.sum("dose") / F.sum(weight)
-    return by_state.groupBy(*_MODEL, "treatment").agg(
-        effect.alias("effect"),
-        std_error.alias("std_error"),
+    effect, dose = F.col("effect"), F.col("mean_dose")
+    margin = _student_quantile(F.col("states") - 1) * F.col("std_error")
+    return _fit_models(panel).select(
+        *_MODEL,
+        "treatment",
+        effect,
+        "std_error",
         (effect - margin).alias("ci_low"),
         (effect + margin).alias("ci_high"),
-        (F.sum("raw_change") / F.sum(weight)).alias("observed_change"),
-        (effect * mean_dose).alias("attributed_change"),
-        ((effect - margin) * mean_dose).alias("attributed_low"),
-        ((effect + margin) * mean_dose).alias("attributed_high"),
-        F.sum("months").alias("observations"),
-        states.alias("states"),
+        "observed_change",
+        (effect * dose).alias("attributed_change"),
+        (effect * dose - margin * F.abs(dose)).alias("attributed_low"),
+        (effect * dose + margin * F.abs(dose)).alias("attributed_high"),
+        "observations",
+        "states",
     )
 
 
@@ -167,26 +143,37 @@ def _outcomes(records: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
     )
 
 
-def _without_fixed_effects(panel: DataFrame) -> DataFrame:
-    """Subtract weighted state means and month means in turn until both are 0, which also suits a panel with holes."""
-    variables = (*TREATMENTS, "change")
+def _fit_models(panel: DataFrame) -> DataFrame:
+    """Weighted least squares with a constant for each state and each month, solved exactly.
 
-    def means_over(*keys: str) -> dict[str, Column]:
-        group = Window.partitionBy(*_MODEL, *keys)
-        weights = F.sum("weight").over(group)
-        return {name: F.sum(F.col("weight") * F.col(name)).over(group) / weights for name in variables}
-
-    by_state, by_month = means_over("state"), means_over("year", "month")
-    less_state = {name: F.col(name) - mean for name, mean in by_state.items()}
-    less_month = {name: F.col(name) - mean for name, mean in by_month.items()}
-    shift = F.greatest(*map(F.abs, by_month.values()))
-
-    def step(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(less_state).withColumns({**less_month, "shift": shift})
+    A model has one row per state and month however many reports lie behind it, so it always fits in a task.
+    The functions are nested so that they travel with the job, and the executors needn't import this package.
+    """
 
-    within = iterate(panel, step, unsettled=F.col("shift") > _SETTLED, steps_per_check=3)
-    # What remains of a treatment that the fixed effects explain in full is noise from the stopping rule.
-    return within.withColumns({name: or_zero(F.when(F.abs(name) > _NOISE, F.col(name))) for name in TREATMENTS})
+    def effects_and_errors(rows: pd.DataFrame, states: int) -> tuple[np.ndarray, np.ndarray] | None:
+        scale = np.sqrt(rows[["weight"]].to_numpy(float))
+        variables = rows[[*TREATMENTS, "change"]].to_numpy() * scale
+        if states < MIN_STATES or not np.isfinite(variables**2).all():
+            return None
+        constants = np.hstack([pd.get_dummies(rows["state"]), pd.get_dummies(rows["month_index"])]) * scale
+        within = variables - constants @ np.linalg.lstsq(constants, variables)[0]
+        treatments, change = within[:, :-1], within[:, -1]
+        if np.linalg.matrix_rank(treatments, tol=_RANK_TOLERANCE * np.abs(variables).max()) < len(TREATMENTS):
+            return None
+        projection = np.linalg.pinv(treatments)
+        effects = projection @ change
+        influence = pd.DataFrame((projection * (change - treatments @ effects)).T).groupby(rows["state"]).sum()
+        return effects, np.linalg.norm(influence, axis=0) * np.sqrt(states / (states - 1))
+
+    def fit(model: tuple[str, str], rows: pd.DataFrame) -> pd.DataFrame:
+        states = rows["state"].nunique()
+        effects, errors = effects_and_errors(rows, states) or (np.nan, np.nan)
+        *doses, change = np.average(rows[[*TREATMENTS, "change"]], axis=0, weights=rows["weight"])
+        fitted = {"treatment": TREATMENTS, "effect": effects, "std_error": errors, "mean_dose": doses}
+        shared = {**dict(zip(_MODEL, model)), "observed_change": change, "observations": len(rows), "states": states}
+        return pd.DataFrame(fitted | shared)
+
+    return panel.withColumn("month_index", month_index()).groupBy(*_MODEL).applyInPandas(fit, _FITTED)
 
 
 def _student_quantile(degrees: Column) -> Column:

@@ -51,13 +51,9 @@ class LeastSquares:
         """The cross product of the residual with itself."""
         return self._at(self.target, self.target)
 
-    def inverse(self, a: str, b: str) -> Column:
-        """An entry of the inverse of the regressors' cross products."""
-        return -self._at(a, b)
-
     def is_unique(self) -> Column:
-        """Whether no regressor was redundant."""
-        return all_of(self.inverse(name, name) > 0 for name in self.regressors)
+        """Whether no regressor was redundant: sweeping leaves 0 on the diagonal for those, and less for others."""
+        return all_of(self._at(name, name) < 0 for name in self.regressors)
 
     def _swept(self, a: str, b: str, pivot: str) -> Column:
         inverse = F.col("_inverse")

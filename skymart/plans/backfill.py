@@ -26,15 +26,16 @@ class Backfill:
     def run(self, inputs: MartInputs, years: Sequence[int] = ERAS.years) -> list[int]:
         """Build those of ``years`` that aren't finished, and return them.
 
-        What a stopped run wrote for a year was never committed, so the new output takes its place.
+        Each year reads only its own reports. What a stopped run wrote for a year was never committed, so the
+        new output takes its place.
         """
         finished = self.finished_years()
         run_no = max(finished.values(), default=0) + 1
         pending = [year for year in years if year not in finished]
+        mart = build_mart(inputs)
         for year in pending:
             finished[year] = run_no
-            mart = build_mart(inputs.where(F.col("year") == year))
-            self.table.replace(mart, [(year,)], finished_years=list(finished.items()))
+            self.table.replace(mart.where(F.col("year") == year), [(year,)], finished_years=list(finished.items()))
             log.info("Run %d finished the mart for %d.", run_no, year)
         return pending
 

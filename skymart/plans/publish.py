@@ -1,8 +1,8 @@
 """Handing the mart to its readers: catalog tables, the map feed and the corrected edition."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skymart.operators.joins import broadcast_if_small
 from skymart.operators.mart import ENDS, MartInputs, build_mart, corrected_mart
 from skymart.sources.catalog import declare_csv_table, from_files_like
 from skymart.sources.csv_files import add_csv_files, write_csv
@@ -29,7 +29,7 @@ def add_positions(mart: DataFrame, origin_states: DataFrame, dest_states: DataFr
     for end, states in zip(ENDS, (origin_states, dest_states)):
         coordinates = {axis: f"{end}_state_{axis}" for axis in ("latitude", "longitude")}
         positions = states.withColumnsRenamed({f"{end}_state": f"{end}_state_abr", **coordinates})
-        mart = mart.join(positions, f"{end}_state_abr").select(*mart.columns, *coordinates.values())
+        mart = mart.join(broadcast_if_small(positions), f"{end}_state_abr").select(*mart.columns, *coordinates.values())
     return mart
 
 

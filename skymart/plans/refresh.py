@@ -10,9 +10,12 @@ from skymart.eras import ERAS
 from skymart.functions.measures import any_of
 from skymart.operators.mart import MartInputs, build_mart
 from skymart.sources.versioned import Partition, VersionedTable
+from skymart.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+FIRST_BUILD_BEFORE = datetime.datetime(2021, 7, 1)
+
 
 class MonthlyMart:
     """The mart stored by year and month, with a 37th column ``refreshed`` that marks rebuilt months.
@@ -49,6 +52,14 @@ class MonthlyMart:
         return months
 
 
+def mart_incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart as first built in mid-2021 and then refreshed, marking the months that later reports touched."""
+    inputs, mart = MartInputs.read(spark, data_dir), MonthlyMart(spark, new_folder(spark, "monthly_mart"))
+    mart.build(inputs, FIRST_BUILD_BEFORE)
+    mart.refresh(inputs)
+    return mart.read()
+
+
 def _newest_landing_per_month(inputs: MartInputs, since: str) -> dict[Partition, datetime.datetime]:
     """Has an entry per month of the mart's years at most."""
     new = inputs.where((F.col("landed_at") >= _moment(since)) & F.col("year").isin(*ERAS.years))

@@ -62,7 +62,7 @@ class VersionedTable:
         return {tuple(row) for row in rows.select(*self._partition_values()).distinct().collect()}
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which can go once no running job reads them."""
+        """Folders of replaced or unfinished writes, which can go while no job is using the table."""
         used = set(self._last_commit()["folders"])
         levels = max((folder.count("/") for folder in used), default=0)
         return [f"{self._data.path}/{name}" for name in self._folders_of("write=*", levels) if name not in used]

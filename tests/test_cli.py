@@ -17,7 +17,8 @@ from tests.made_up import arrow_table, flight, segment
 _FILES = {
     "delay/a.csv": "YEAR,MONTH,OP_UNIQUE_CARRIER,ORIGIN_STATE_NM,DEST_STATE_NM,CANCELLED,"
     "CRS_DEP_TIME,DEP_TIME,CRS_ARR_TIME,ARR_TIME\n2019,3,C1,Alpha,Bravo,0.00,2200,2200,2350,0130\n",
-    "passengers/a.csv": "YEAR,MONTH,UNIQUE_CARRIER,ORIGIN_STATE_NM,DEST_STATE_NM,DATA_SOURCE\n2019,3,C1,Alpha,Bravo,DU\n",
+    "passengers/a.csv": "YEAR,MONTH,UNIQUE_CARRIER,ORIGIN_STATE_NM,DEST_STATE_NM,DATA_SOURCE\n"
+    "2019,3,C1,Alpha,Bravo,DU\n",
     "series/a.csv": "date,country,state\n2020-03-01,XU,AA\n",
     "carriers.csv": "Code,Description\nC1,One\n",
 }
@@ -76,10 +77,14 @@ def test_stored_marts(spark, data, output, command):
     assert values(VersionedTable(spark, str(output)).read(), "year", "passengers") == [(2019, 50)]
 
 
-def test_validate_then_upsert(spark, data, output):
+def test_validate_upsert_twice_and_export(data, output, capsys):
     run("validate", data, output)
-    run("upsert", output / "flights/verdict=clean", output / "current")
-    assert values(VersionedTable(spark, str(output / "current")).read(), "record_id") == [(1,)]
+    for _ in range(2):
+        run("upsert", output / "flights/verdict=clean", output / "current")
+    run("export", output / "current", output / "plain")
+    assert list(pd.read_parquet(output / "plain").record_id) == [1]
+    run("unused", output / "current")
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_dashboard(data, output):

@@ -22,12 +22,14 @@ DEFINED_AS = {
     "epidemic_revision_history": "revision_history",
     "epidemic_revision_impact": "revision_impact",
     "epidemic_series_merge": "merged_series",
+    "flight_corrections_upsert": "current_flights",
     "flight_validation": "flight_faults",
     "landing_file_manifest": "file_manifest",
     "mart_corrected_publish": "corrected_mart",
     "mart_external_table": "dashboard_mart",
     "mart_from_extracts": "published_mart",
     "mart_from_tables": "published_mart",
+    "mart_incremental_refresh": "refreshed_mart",
     "ontime_csv_ingest": "ontime_records",
     "traffic_csv_ingest": "traffic_records",
     "traffic_validation": "traffic_scorecard",

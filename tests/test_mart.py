@@ -22,9 +22,11 @@ def write_download(path: Path, name: str, rows: list[dict]) -> None:
     """A file in the publisher's style: quoted capitals, clocks like "0005" and a comma ending every line."""
 
     def cell(column: str, value: object) -> str:
+        if value is None:
+            return ""
         if isinstance(value, int) and column.endswith("_time"):
             value = f"{value:04d}"
-        return '"{}"'.format(value.replace('"', '""')) if isinstance(value, str) else "" if value is None else f"{value}"
+        return '"{}"'.format(value.replace('"', '""')) if isinstance(value, str) else str(value)
 
     columns = [column for column in TABLES[name].names if column not in ("record_id", "landed_at")]
     header = {column: column.upper() for column in columns}
@@ -72,8 +74,8 @@ def downloads(tmp_path_factory) -> list[str]:
         series_day("BB", "2020-03-31", cases=300),
         series_day("CC", "n/a", cases=1),
     ]
-    lines = [",".join(str(day.get(name, "")) for name in EPIDEMIC_DAILY.names) for day in (EPIDEMIC_HEADER_NAMES, *days)]
-    (folder / "series.csv").write_text("\n".join(lines))
+    lines = [[str(day.get(name, "")) for name in EPIDEMIC_DAILY.names] for day in (EPIDEMIC_HEADER_NAMES, *days)]
+    (folder / "series.csv").write_text("\n".join(map(",".join, lines)))
     return [str(folder / name) for name in ("ontime-*.csv", "carriers.csv", "traffic-*.csv", "series.csv")]
 
 
@@ -160,17 +162,21 @@ def test_other_years_can_be_compared(spark, small_sample_dir):
     assert set(values(mart, "year", "covidyear")) == {(2020, None), (2021, 2021)}
 
 
-def test_mart_scans_each_large_table_once_and_only_what_it_needs(spark, sample_dir):
-    plan = plan_of(build_mart(MartInputs.read(spark, sample_dir)), "formatted")
+@pytest.mark.parametrize(
+    ("wanted", "scanned"), [("true", "In(year, [2018,2019,2020,2021])"), ("year = 2020", "EqualTo(year,2020)")]
+)
+def test_mart_scans_each_large_table_once_and_only_what_it_needs(spark, sample_dir, wanted, scanned):
+    plan = plan_of(build_mart(MartInputs.read(spark, sample_dir)).where(wanted), "formatted")
     for name, unused in (("flights", "tail_num"), ("segments", "payload")):
         ((pushed, read),) = re.findall(rf"{name}\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
-        assert "In(year, [2018,2019,2020,2021])" in pushed
+        assert scanned in pushed
         assert unused not in read
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "b", c', "back\\slash\\", "two\nlines", "Côte", "#hash", "description"]
-    rows = frame(spark, "code string, description string", [("code", text) for text in texts])
+    texts = [None, "", " padded ", 'a "b", c', "back\\slash\\", "a\nb", "a\r\nb", "end\r", "Côte", "#hash", "code"]
+    pairs = [pair for text in texts for pair in (("code", text), (text, "description"))]
+    rows = frame(spark, "code string, description string", pairs)
     path = str(tmp_path / "lookup")
     csv_files.write_csv(rows, path)
     assert_same_rows(csv_files.read_by_name(spark, path, CODE_LOOKUP, csv_files.LOSSLESS), rows)

@@ -139,7 +139,8 @@ def test_occupancy_regression_is_null_where_it_says_nothing(spark):
     too_few = [("few", 2021, n / 20, n, n % 5, n % 3) for n in range(19)]
     figures = ", ".join(f"{figure} long" for figure in REGRESSORS.values())
     columns = f"op_unique_carrier string, year int, occupancy_ratio double, {figures}"
-    pooled, *carriers = values(occupancy_case_regression(frame(spark, columns, within_one_state + always_half_full + too_few)))
+    mart = frame(spark, columns, within_one_state + always_half_full + too_few)
+    pooled, *carriers = values(occupancy_case_regression(mart))
     assert carriers == [("flat", 20, *[None] * 5), ("same", 20, *[None] * 5)]
     assert pooled[1] == 59 and None not in pooled[2:]
 
@@ -178,7 +179,7 @@ def test_planted_effects_are_found_as_a_regression_on_dummies_finds_them(spark):
     treatments = dice.normal(size=(len(state), 2)) + (state / 10 + month / 4)[:, None]
     change = treatments @ [-0.5, 0.2] + np.sin(state) + month + dice.normal(scale=0.1, size=len(state))
     columns = "state int, month int, weight long, case_rate double, vaccination double, change double"
-    panel = frame(spark, columns, list(zip(*[array.tolist() for array in (state, month, weight, *treatments.T, change)])))
+    panel = frame(spark, columns, list(zip(state, month, weight, *treatments.T, change)))
     panel = panel.withColumns({"design": F.lit("planted"), "outcome": F.lit("made_up"), "year": F.lit(2020)})
     found = causal_effect.two_way_effects(panel).toPandas().sort_values("treatment")
 
@@ -199,6 +200,13 @@ def test_every_outcome_gets_an_interval_and_a_placebo(spark, sample_dir):
     assert ((effects.ci_low < effects.effect) & (effects.effect < effects.ci_high)).all()
 
 
+@pytest.mark.parametrize("absurd", [1e18, 1.7e308])
+def test_an_absurd_case_density_does_not_keep_the_fit_from_ending(spark, awkward_dir, absurd):
+    flights, segments, epidemic = read_tables(spark, awkward_dir, "flights", "segments", "epidemic_daily")
+    density = F.when(F.expr("state = 'AA' AND date LIKE '2020-04-%'"), absurd).otherwise(F.col("case_density"))
+    assert causal_effect.epidemic_causal_effect(flights, segments, epidemic.withColumn("case_density", density)).head()
+
+
 @pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
 def test_fleet_estimates_are_near_the_exact_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

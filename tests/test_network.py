@@ -44,12 +44,14 @@ def test_a_long_chain_is_one_piece(spark):
     random.Random(4).shuffle(codes)
     links = [segment(origin=origin, dest=dest) for origin, dest in [*zip(codes, codes[1:]), ("B", "A")]]
     pieces = carrier_network_components(table(spark, "segments", links))
-    assert values(pieces, "component", "component_size", "is_main") == [("A", 2, False)] * 2 + [("K000", 200, True)] * 200
+    expected = [("A", 2, False)] * 2 + [("K000", 200, True)] * 200
+    assert values(pieces, "component", "component_size", "is_main") == expected
 
 
 def test_reach_along_a_chain_into_a_hub_with_many_spokes(spark):
     links = [("A", "B"), ("B", "C"), ("C", "HUB"), ("HUB", "C"), *[("HUB", f"S{number}") for number in range(150)]]
-    reach = airport_reachability(table(spark, "segments", [segment(origin=origin, dest=dest) for origin, dest in links]))
+    legs = [segment(origin=origin, dest=dest) for origin, dest in links]
+    reach = airport_reachability(table(spark, "segments", legs))
     assert values(reach, "airport", "reachable", "nonstop", "within_two", "mean_legs", "max_legs") == [
         ("A", 153, 1, 2, (1 + 2 + 3 + 4 * 150) / 153, 4),
         ("B", 152, 1, 2, (1 + 2 + 3 * 150) / 152, 3),
@@ -62,8 +64,9 @@ def test_an_outbreak_takes_one_leg_a_day_and_the_quickest_detour(spark):
     def leg(origin: str, dest: str, day: int, **columns) -> dict:
         return flight(day, f"2020-03-{day:02d}", origin=origin, dest=dest, origin_state_abr=origin * 2, **columns)
 
-    flown = [leg("A", "B", 1), leg("A", "B", 2), leg("B", "C", 2), leg("B", "C", 5), leg("A", "C", 20), leg("C", "D", 6)]
-    flights = table(spark, "flights", [*flown, leg("A", "E", 3, cancelled=1.0), leg("D", "F", 4)])
+    carrying = [leg("A", "B", 2), leg("B", "C", 5), leg("C", "D", 6)]
+    too_early = [leg("A", "B", 1), leg("B", "C", 2), leg("D", "F", 4)]
+    flights = table(spark, "flights", [*carrying, *too_early, leg("A", "C", 20), leg("A", "E", 3, cancelled=1.0)])
     days = [series_day("AA", "2020-02-01", cases=0), series_day("AA", "2020-03-01", cases=1)]
     reached = outbreak_earliest_arrival(flights, table(spark, "epidemic_daily", days))
     expected = {"A": 1, "B": 2, "C": 5, "D": 6}
