@@ -1,18 +1,22 @@
 """Summaries that the dashboard shows as they are: the map layer, the era comparison and the filter cube."""
 
+from collections.abc import Iterable
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.eras import ERAS
 from skymart.functions.cells import parse_cell
-from skymart.functions.measures import total
+from skymart.functions.measures import added, total
 from skymart.operators.mart import ENDS, MartInputs, distinct_mart
 from skymart.operators.traffic import is_domestic
 from skymart.sources.schemas import DOUBLE
 from skymart.sources.tables import read_table, write_table
 from skymart.workspace import new_folder
 
-CUBE_FILTERS = ("year", "month", "unique_carrier", "origin_state_abr")
+# The dashboard's filters, and what each adds to ``rolled_up`` when it is left out.
+CUBE_FILTERS = {"year": 8, "month": 4, "unique_carrier": 2, "origin_state_abr": 1}
 CUBE_SUMS = ("passengers", "seats", "freight", "mail")
 
 
@@ -77,22 +81,23 @@ def traffic_cube(segments: DataFrame) -> DataFrame:
     """Domestic totals for all 16 combinations of the dashboard's four filters.
 
     ``rolled_up`` has a bit for each filter that is left out, which tells a subtotal from a real null. The
-    reports are summed per route first, so it is those sums that are expanded sixteenfold.
+    reports are summed per cell first, so it is only those sums that are expanded sixteenfold.
     """
+    domestic = segments.where(is_domestic())
     occupancy = F.try_divide("passengers", "seats")
     sums = [F.sum(measure).alias(measure) for measure in CUBE_SUMS]
-    routes = (
-        segments.where(is_domestic())
-        .groupBy(*CUBE_FILTERS, "origin", "dest")
+    mean_occupancy = F.try_divide(F.sum("occupancy_sum"), F.sum("occupancy_rows"))
+    totals = (
+        domestic.groupBy(*CUBE_FILTERS)
         .agg(*sums, F.sum(occupancy).alias("occupancy_sum"), F.count(occupancy).alias("occupancy_rows"))
+        .cube(*CUBE_FILTERS)
+        .agg(_rolled_up(CUBE_FILTERS), *sums, mean_occupancy.alias("occupancy_ratio"))
     )
-    cube = routes.cube(*CUBE_FILTERS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        *sums,
-        F.count_distinct("origin", "dest").alias("routes"),
-        F.try_divide(F.sum("occupancy_sum"), F.sum("occupancy_rows")).alias("occupancy_ratio"),
+    return (
+        totals.unionByName(_routes_per_cell(domestic), allowMissingColumns=True)
+        .groupBy("rolled_up", *CUBE_FILTERS)
+        .agg(*[F.max(measure).alias(measure) for measure in (*CUBE_SUMS, "routes", "occupancy_ratio")])
     )
-    return cube.select("rolled_up", *CUBE_FILTERS, *CUBE_SUMS, "routes", "occupancy_ratio")
 
 
 def state_month_map_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +114,29 @@ def carrier_era_comparison_query(spark: SparkSession, data_dir: str) -> DataFram
 def traffic_cube_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic totals for every combination of year, month, carrier and origin state, as stored."""
     return write_table(traffic_cube(read_table(spark, data_dir, "segments")), new_folder(spark, "traffic_cube"))
+
+
+def _routes_per_cell(segments: DataFrame) -> DataFrame:
+    """The exact number of distinct ``routes`` in each cell of the cube.
+
+    Distinct counts don't add up, so a route has to be shuffled once for every combination of filters. Its
+    months travel as the bits of one number instead of as twelve rows.
+    """
+    filters, route = [name for name in CUBE_FILTERS if name != "month"], ["origin", "dest"]
+    kept = [[*subset, *route] for size in range(len(filters) + 1) for subset in combinations(filters, size)]
+    month, all_months = F.col("month"), F.isnull("month")
+    return (
+        segments.groupBy(*filters, *route)
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), month)).alias("months"))
+        .groupingSets(kept, *filters, *route)
+        .agg(_rolled_up(filters), F.bit_or("months").alias("months"))
+        .withColumn("month", F.explode(F.lit([None, *range(1, 13)])))
+        .where(all_months | (F.bit_get("months", month) == 1))
+        .withColumn("rolled_up", F.col("rolled_up") + all_months.cast("int") * CUBE_FILTERS["month"])
+        .groupBy("rolled_up", *CUBE_FILTERS)
+        .agg(F.count("*").alias("routes"))
+    )
+
+
+def _rolled_up(filters: Iterable[str]) -> Column:
+    return added(F.grouping(name) * CUBE_FILTERS[name] for name in filters).alias("rolled_up")

@@ -121,7 +121,9 @@ def _mart(ontime: str, carriers: str, traffic: str, epidemic: str, output: str,
 def _ingest(landing: str, carriers: str, output: str) -> None:
     """Load a landing folder into typed tables, quarantine what is unreadable, and build the mart from the rest."""
     spark = build_session()
-    run_landing_job(read_landing_folder(spark, landing), read_by_name(spark, carriers, CODE_LOOKUP), output)
+    lookup = read_by_name(spark, carriers, CODE_LOOKUP)
+    landed_lines = write_table(read_landing_folder(spark, landing), f"{output}/landed_lines.parquet")
+    run_landing_job(landed_lines, lookup, output)
 
 
 def _validate(data: str, output: str) -> None:

@@ -34,10 +34,9 @@ class CurrentFlights:
 
     def merge_history(self, flights: DataFrame, first_year: int = FIRST_DELIVERY_YEAR) -> None:
         """Merge the records of several years, one year of landing at a time, so that a stop loses little work."""
-        # Compared as text, the year stays out of the generated code, which all deliveries can then share.
-        delivery = F.greatest(F.year("landed_at"), F.lit(first_year)).cast("string")
+        delivery = F.greatest(F.year("landed_at"), F.lit(first_year))
         (years,) = flights.agg(F.collect_set(delivery)).first()
-        for year in sorted({str(first_year), *years}):
+        for year in sorted({first_year, *years}):
             self.merge(flights.where(delivery == year))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.eras import ERAS
-from skymart.functions.measures import added, all_of
+from skymart.functions.measures import all_of
 from skymart.operators.least_squares import LeastSquares
 from skymart.operators.mart import MartInputs, distinct_mart
 

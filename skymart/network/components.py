@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.iteration import iterate
+from skymart.operators.partitioning import across_cores, has_hot_group
 from skymart.operators.traffic import passenger_legs
 from skymart.sources.tables import read_table
+from skymart.workspace import checkpoint
 
 CARRIER_MONTH = ("unique_carrier", "year", "month")
 
@@ -17,8 +19,12 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
 
     Links are rewired towards smaller codes until each piece is a star around its smallest one (Kiveris et
     al., "Connected Components in MapReduce and Beyond", 2014). The links never grow in number, and a long
-    chain takes a logarithmic number of passes. All networks are worked on together.
+    chain takes a logarithmic number of passes. All networks are worked on together. A pass shuffles by airport
+    three times, or just once by network if none of them is too large for that.
     """
+    ends = F.greatest("origin", "dest").alias("airport"), F.least("origin", "dest").alias("neighbour")
+    start = checkpoint(links.select(*network, *ends).distinct())
+    networks_are_small = not has_hot_group(start, network)
     around = Window.partitionBy(*network, "airport")
     airport, neighbour, smallest = F.col("airport"), F.col("neighbour"), F.col("smallest")
 
@@ -26,6 +32,8 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
         return F.struct(start.alias("airport"), end.alias("neighbour"))
 
     def step(downhill: DataFrame) -> DataFrame:
+        if networks_are_small:
+            downhill = across_cores(downhill, network)
         larger_rewired = (
             downhill.select(*network, F.inline(F.array(link(airport, neighbour), link(neighbour, airport))))
             .withColumn("smallest", F.least(airport, F.min(neighbour).over(around)))
@@ -40,8 +48,7 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
             .toDF(*network, "airport", "neighbour", "moved")
         )
 
-    ends = F.greatest("origin", "dest").alias("airport"), F.least("origin", "dest").alias("neighbour")
-    stars = iterate(links.select(*network, *ends).distinct(), step, unsettled=F.col("moved"))
+    stars = iterate(start, step, unsettled=F.col("moved"))
     members = F.explode(F.array(airport, neighbour)).alias("airport")
     return stars.select(*network, members, neighbour.alias("component")).distinct()
 

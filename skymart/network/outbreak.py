@@ -1,6 +1,6 @@
 """How soon each state's first cases could have reached each airport along flights that really operated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.epidemic import state_days
@@ -9,6 +9,9 @@ from skymart.operators.joins import broadcast_if_small
 from skymart.sources.tables import read_tables
 from skymart.workspace import checkpoint
 
+_FLOWN, _IDLE = "x", "."
+_LEGS_PER_CHECK = 4
+
 
 def outbreak_earliest_arrival(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
     """Per source state and airport that is ever reached: the earliest day, and its distance from the start.
@@ -16,18 +19,15 @@ def outbreak_earliest_arrival(flights: DataFrame, epidemic: DataFrame) -> DataFr
     A state's own airports are reached on the day of its first cases. From there a chain takes at most one leg
     a day, may wait for any time and may be of any length.
 
-    The flights are reduced once to a timetable, which lists the days on which each route was flown and is
-    bounded by the calendar. Then the airports whose day has just improved offer their next departure on every
-    route, until no day improves.
+    The flights are reduced once to a timetable with a row per route. Then the airports whose day has just
+    improved offer their next departure on every route, until no day improves.
     """
-    routes = checkpoint(
-        flights.where(F.col("cancelled") == 0)
-        .select("origin", "dest", "origin_state_abr", "fl_date")
-        .distinct()
-        .groupBy(F.col("origin").alias("airport"), "dest")
-        .agg(F.collect_set("fl_date").alias("days"), F.collect_set("origin_state_abr").alias("states"))
-    )
-    timetable = broadcast_if_small(routes.drop("states"))
+    routes = checkpoint(_timetable(flights))
+    # A move from an airport to itself carries its day over to the next step.
+    stays = routes.select(F.explode(F.array("airport", "dest")).alias("airport")).distinct()
+    stays = stays.withColumn("dest", F.col("airport"))
+    moves = broadcast_if_small(routes.drop("states").unionByName(stays, allowMissingColumns=True))
+
     first_cases = (
         state_days(epidemic, ["cases"])
         .where(F.col("cases") > 0)
@@ -41,24 +41,20 @@ def outbreak_earliest_arrival(flights: DataFrame, epidemic: DataFrame) -> DataFr
         .withColumns({"reached_on": F.col("start"), "improved": F.lit(True)})
     )
 
-    next_departure = F.array_min(F.filter("days", lambda day: day > F.col("reached_on")))
-    earliest = F.least(F.min("reached_on"), F.min("offered"))
-    merged = [earliest.alias("reached_on"), (~earliest.eqNullSafe(F.min("reached_on"))).alias("improved")]
+    is_stay = F.isnull("calendar")
+    known = F.min(F.when(is_stay, F.col("reached_on")))
+    earliest = F.least(known, F.min(_next_departure(after="reached_on")))
 
     def one_more_leg(reached: DataFrame) -> DataFrame:
-        offers = (
-            reached.where("improved")
-            .join(timetable, "airport")
-            .select("source_state", "start", F.col("dest").alias("airport"), next_departure.alias("offered"))
-        )
         return (
-            reached.unionByName(offers, allowMissingColumns=True)
-            .groupBy("source_state", "start", "airport")
-            .agg(*merged)
+            reached.join(moves, "airport")
+            .where(is_stay | F.col("improved"))
+            .groupBy("source_state", "start", F.col("dest").alias("airport"))
+            .agg(earliest.alias("reached_on"), (~earliest.eqNullSafe(known)).alias("improved"))
             .dropna(subset="reached_on")
         )
 
-    return iterate(checkpoint(start), one_more_leg, unsettled=F.col("improved")).select(
+    return iterate(start, one_more_leg, F.col("improved"), _LEGS_PER_CHECK).select(
         "source_state", "airport", "reached_on", F.datediff("reached_on", "start").alias("days_after")
     )
 
@@ -66,3 +62,31 @@ def outbreak_earliest_arrival(flights: DataFrame, epidemic: DataFrame) -> DataFr
 def outbreak_earliest_arrival_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest day on which each state's first cases could have reached each airport."""
     return outbreak_earliest_arrival(*read_tables(spark, data_dir, "flights", "epidemic_daily"))
+
+
+def _timetable(flights: DataFrame) -> DataFrame:
+    """Per route from ``airport`` to ``dest``: the ``states`` it left from and the days on which it was flown.
+
+    ``calendar`` has a character for each day after ``eve``, as in "x..xx", so the next departure is found by
+    a text search instead of a pass over a list of days.
+    """
+    eve = F.date_sub(F.get("days", 0), 1)
+
+    def up_to(day: Column, index: Column) -> Column:
+        return F.lpad(F.lit(_FLOWN), F.datediff(day, F.coalesce(F.get("days", index - 1), eve)), _IDLE)
+
+    calendar = F.array_join(F.transform("days", up_to), "")
+    return (
+        flights.where(F.col("cancelled") == 0)
+        .select("origin", "dest", "origin_state_abr", "fl_date")
+        .distinct()
+        .groupBy(F.col("origin").alias("airport"), "dest")
+        .agg(F.sort_array(F.collect_set("fl_date")).alias("days"), F.collect_set("origin_state_abr").alias("states"))
+        .select("airport", "dest", "states", eve.alias("eve"), calendar.alias("calendar"))
+    )
+
+
+def _next_departure(after: str) -> Column:
+    """The first day of a `_timetable` row that is later than the column ``after``; null if there is none."""
+    position = F.position(F.lit(_FLOWN), "calendar", F.greatest(F.datediff(after, "eve"), F.lit(0)) + 1)
+    return F.date_add("eve", F.nullifzero(position))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from skymart.functions.measures import or_zero
 from skymart.operators.iteration import iterate
 from skymart.operators.joins import broadcast_if_small
+from skymart.operators.partitioning import across_cores
 from skymart.operators.traffic import passenger_legs
 from skymart.sources.tables import read_table
+from skymart.workspace import checkpoint
 
 _MONTH = ("year", "month")
 _BITS = 64
+_LEGS_PER_CHECK = 3
 _TALLIES = ("reachable", "nonstop", "within_two", "total_legs", "max_legs")
 
 
@@ -19,21 +22,21 @@ def airport_reachability(segments: DataFrame) -> DataFrame:
 
     This is a breadth-first search towards all airports at once (Then et al., "The More the Merrier", 2014).
     A row stands for one airport and a block of 64 destinations, held as bits: ``seen`` are those reached so
-    far and ``fresh`` those that the last leg added. Only fresh bits travel, and they merge by OR before the
-    shuffle, so no pair of airports ever gets a row of its own. The search ends when nothing is fresh.
+    far and ``fresh`` those that the last leg added. Only fresh bits travel, and they merge by OR, so no
+    pair of airports ever gets a row of its own. Each block of a month is a separate search with at most one row
+    per airport, and all end when nothing is fresh.
     """
-    legs = passenger_legs(segments).select(*_MONTH, "origin", F.col("dest").alias("airport"))
-    legs = broadcast_if_small(legs.distinct())
+    moves, is_stay = broadcast_if_small(_moves(segments)), F.col("origin") == F.col("airport")
     number = F.row_number().over(Window.partitionBy(*_MONTH).orderBy("airport")) - 1
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _BITS)
-    start = (
-        legs.select(*_MONTH, F.explode(F.array("origin", "airport")).alias("airport"))
-        .distinct()
+    start = checkpoint(
+        moves.where(is_stay)
+        .drop("origin")
         .withColumns({"block": F.floor(number / _BITS), "seen": own_bit, "fresh": own_bit})
         .withColumns({tally: F.lit(0).cast("long") for tally in _TALLIES})
     )
 
-    found, distance = F.bit_count("fresh"), F.col("distance")
+    is_fresh, found, distance = F.col("fresh") != 0, F.bit_count("fresh"), F.col("distance")
     tallies = {
         "reachable": F.col("reachable") + found,
         "nonstop": F.col("nonstop") + F.when(distance == 1, found).otherwise(0),
@@ -42,31 +45,28 @@ def airport_reachability(segments: DataFrame) -> DataFrame:
         "max_legs": F.when(found > 0, distance).otherwise(F.col("max_legs")),
     }
     merged = [
-        or_zero(F.bit_or("offered")).alias("offered"),
-        F.max("distance").alias("distance"),
-        *[or_zero(F.max(column)).alias(column) for column in ("seen", *_TALLIES)],
+        F.bit_or("fresh").alias("offered"),
+        (F.max("max_legs") + 1).alias("distance"),
+        *[or_zero(F.max(F.when(is_stay, F.col(column)))).alias(column) for column in ("seen", *_TALLIES)],
     ]
     offered = F.col("offered")
     bits = {"fresh": offered.bitwiseAND(F.bitwise_not("seen")), "seen": offered.bitwiseOR(F.col("seen"))}
 
     def one_more_leg(state: DataFrame) -> DataFrame:
-        offers = (
-            state.where(F.col("fresh") != 0)
-            .join(legs, [*_MONTH, "airport"])
-            .select(*_MONTH, "origin", "block", "fresh", F.col("max_legs") + 1)
-            .toDF(*_MONTH, "airport", "block", "offered", "distance")
-        )
         return (
-            state.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*_MONTH, "airport", "block")
+            across_cores(state, [*_MONTH, "block"])
+            .join(moves, [*_MONTH, "airport"])
+            .where(is_stay | is_fresh)
+            .groupBy(*_MONTH, "origin", "block")
             .agg(*merged)
+            .withColumnRenamed("origin", "airport")
             .withColumns(bits)
             .withColumns(tallies)
             .drop("offered", "distance")
         )
 
     return (
-        iterate(start, one_more_leg, unsettled=F.col("fresh") != 0)
+        iterate(start, one_more_leg, is_fresh, _LEGS_PER_CHECK)
         .where(F.col("reachable") > 0)
         .groupBy(*_MONTH, "airport")
         .agg(
@@ -80,3 +80,10 @@ def airport_reachability(segments: DataFrame) -> DataFrame:
 def airport_reachability_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how many airports can be reached from each airport and in how few legs."""
     return airport_reachability(read_table(spark, data_dir, "segments"))
+
+
+def _moves(segments: DataFrame) -> DataFrame:
+    """Each month's legs from ``origin`` to ``airport``, and a stay at each airport that carries its row along."""
+    pairs = (("origin", "dest"), ("origin", "origin"), ("dest", "dest"))
+    moves = [F.struct(F.col(start).alias("origin"), F.col(end).alias("airport")) for start, end in pairs]
+    return passenger_legs(segments).select(*_MONTH, F.inline(F.array(*moves))).distinct()

@@ -26,14 +26,21 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
     Only counts per hash are shuffled, and a collision can only make a group look heavier.
     """
-    spark = rows.sparkSession
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
     largest, all_rows = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-    fair_share = max(all_rows / spark.sparkContext.defaultParallelism, _TRIVIAL_ROWS)
-    return largest > min(fair_share, settings.limit(spark, settings.GROUP_ROWS))
+    fair_share = max(all_rows / _cores(rows), _TRIVIAL_ROWS)
+    return largest > min(fair_share, settings.limit(rows.sparkSession, settings.GROUP_ROWS))
+
+
+def across_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every core a share of the keys. Spark sizes tasks by their bytes, which misleads if rows are costly."""
+    return rows.repartition(_cores(rows), *keys)
 
 
 def spread(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Deal a scan's rows out to all cores ahead of costly work. One with splits to spare is left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *row_key) if rows.rdd.getNumPartitions() <= cores else rows
+    """A scan's rows `across_cores`, unless it has splits to spare and so needs no shuffle."""
+    return across_cores(rows, row_key) if rows.rdd.getNumPartitions() <= _cores(rows) else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -53,6 +53,8 @@ UNDEFINED = {
 # The reports that change their plan when a group is too large for a task or a lookup too large to broadcast.
 ADAPTIVE = (
     "aircraft_turnarounds",
+    "airport_reachability",
+    "carrier_network_components",
     "delay_propagation_chains",
     "epidemic_csv_positional",
     "epidemic_header_drift",
@@ -61,6 +63,7 @@ ADAPTIVE = (
     "landing_file_manifest",
     "mart_from_tables",
     "missed_connections",
+    "outbreak_earliest_arrival",
     "traffic_csv_ingest",
 )
 

@@ -60,6 +60,16 @@ def test_reach_along_a_chain_into_a_hub_with_many_spokes(spark):
     ]
 
 
+def test_searches_follow_a_chain_of_any_length(spark):
+    legs = [{"origin": f"K{number}", "dest": f"K{number + 1}"} for number in range(30)]
+    reach = airport_reachability(table(spark, "segments", [segment(**leg) for leg in legs]))
+    assert values(reach.where("airport = 'K0'"), "reachable", "max_legs") == [(30, 30)]
+    flights = [flight(n, f"2020-03-{n + 2:02d}", origin_state_abr=leg["origin"], **leg) for n, leg in enumerate(legs)]
+    epidemic = table(spark, "epidemic_daily", [series_day("K0", "2020-03-01", cases=1)])
+    reached = outbreak_earliest_arrival(table(spark, "flights", flights), epidemic)
+    assert values(reached, "days_after") == [(days,) for days in range(31)]
+
+
 def test_an_outbreak_takes_one_leg_a_day_and_the_quickest_detour(spark):
     def leg(origin: str, dest: str, day: int, **columns) -> dict:
         return flight(day, f"2020-03-{day:02d}", origin=origin, dest=dest, origin_state_abr=origin * 2, **columns)
