@@ -13,7 +13,7 @@ from skymart.operators.partitioning import spread
 LINE_KEY = ("file_path", "line_no")
 QUARANTINE_COLUMNS = (*LINE_KEY, "line", "status")
 
-_LINES_PER_PIECE = 100_000
+_LINES_PER_PIECE = 5_000
 
 
 def headers_of(lines: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
     three times, or just once by network if none of them is too large for that.
     """
     ends = F.greatest("origin", "dest").alias("airport"), F.least("origin", "dest").alias("neighbour")
-    start = checkpoint(links.select(*network, *ends).distinct())
-    networks_are_small = not has_hot_group(start, network)
+    distinct_links = checkpoint(links.select(*network, *ends).distinct())
+    networks_are_small = not has_hot_group(distinct_links, network)
     around = Window.partitionBy(*network, "airport")
     airport, neighbour, smallest = F.col("airport"), F.col("neighbour"), F.col("smallest")
 
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, network: Sequence[str]) -> DataFrame:
             .toDF(*network, "airport", "neighbour", "moved")
         )
 
-    stars = iterate(start, step, unsettled=F.col("moved"))
+    stars = iterate(distinct_links, step, unsettled=F.col("moved"))
     members = F.explode(F.array(airport, neighbour)).alias("airport")
     return stars.select(*network, members, neighbour.alias("component")).distinct()
 
