@@ -9,7 +9,7 @@ from skymart import settings
 from skymart.functions.measures import all_of, or_zero, total
 from skymart.workspace import checkpoint_and_measure
 
-_PIECE = "_piece"
+_PIECE, _PIECES = "_piece", "_pieces"
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -35,6 +35,24 @@ def lookup_join(
     return rows.join(copies.hint("merge"), [*keys, _PIECE], how).drop(_PIECE)
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str, salt: Column, how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` for a lookup whose column ``count`` tells how many of the rows have each key.
+
+    If the lookup is too large to broadcast, the rows are shuffled once, and only a key that is too heavy for
+    one task is cut into pieces, by the hash ``salt``.
+    """
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    pieces = F.ceil(F.greatest(count, F.lit(1)) / max(settings.limit(rows.sparkSession, settings.GROUP_ROWS), 1))
+    heavy = broadcast_if_small(lookup.where(pieces > 1).select(*keys, pieces.alias(_PIECES)))
+    cut = rows.join(heavy, list(keys), "left").withColumn(_PIECE, or_zero(F.pmod(salt, F.col(_PIECES))))
+    copies = lookup.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return cut.drop(_PIECES).join(copies.hint("merge"), [*keys, _PIECE], how).drop(_PIECE)
+
+
 def null_as_zero_join(left: DataFrame, right: DataFrame, keys: Sequence[str], zero_keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys``, where null matches nothing, and on ``zero_keys``, where null counts as 0.
 

@@ -1,7 +1,7 @@
 """The reports that can be run by name on a folder of input tables.
 
-A function ``<name>_query(spark, data_dir)`` anywhere in the package is the report ``<name>``, and the first
-line of its docstring is its description.
+A function ``<name>_query(spark, data_dir)`` in one of the air traffic packages is the report ``<name>``, and
+the first line of its docstring is its description.
 """
 
 import importlib
@@ -10,18 +10,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import skymart
-
 Report = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("analytics", "ingest", "models", "network", "operators", "plans", "quality")
 _SUFFIX = "_query"
 
 
 def all_reports() -> dict[str, Report]:
     """Every report by its name, in the order of the packages and modules that define them."""
     reports = {}
-    for module in pkgutil.walk_packages(skymart.__path__, "skymart."):
-        if module.name.count(".") > 1:
+    for package in (importlib.import_module(f"skymart.{name}") for name in _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(module.name))
             reports |= {name.removesuffix(_SUFFIX): members[name] for name in members if name.endswith(_SUFFIX)}
     return reports

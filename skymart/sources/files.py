@@ -16,6 +16,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files in or below it."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def depth(self) -> int:
         """How many levels the folder lies below the root of its file system."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).depth()
