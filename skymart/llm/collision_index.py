@@ -26,7 +26,7 @@ class CollisionSettings:
     often. The radius widens by at most the factor ``growth`` at a time.
     """
 
-    projections: int = 64
+    projections: int = 128
     miss_probability: float = 0.1
     growth: float = 1.5
     seed: int = 0
