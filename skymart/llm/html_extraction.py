@@ -1,22 +1,26 @@
 """The main text of web pages, found by text-to-tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
 Each line of a page gets the ratio of its prose to its tags. The ratios are smoothed with a Gaussian, so that a line
-is judged with its neighbours, and clustered into a dense and a sparse class. The dense lines mark the content
-region, which is then widened to the element around them: an article's headings and short lines belong to it too.
+is judged with its neighbours, and clustered into a dense and a sparse class. The element with the most dense text
+marks the content region, which is then widened: an article's headings and short lines belong to it too.
 """
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.html_lines import HEADINGS, Element, Line, parse_page
+from skymart.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, parse_page
 from skymart.llm.text import decoded
 
 SMOOTHING_LINES = 1.0
 
-# The share of the dense text that an element must hold to count as the content's container.
-_CONTAINER_SHARE = 0.8
+# Dense text counts this many times as much under a headline, and again inside an article element.
+_LANDMARK_FACTOR = 4
+_BYLINES = 2
+_MAX_LINK_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
@@ -43,8 +47,8 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     ratios = np.log1p(prose / np.maximum([line.tags for line in lines], 1))
     smoothed = smooth(ratios, sigma)
     dense = smoothed >= min(cluster_threshold(smoothed), smoothed[prose > 0].max())
-    region = _content_region(lines, blocks, prose * dense)
-    return "\n".join(lines[at].text for at in region if eligible[at] and not _is_link_list(lines[at], dense[at]))
+    eligible &= [not _is_link_list(line, is_dense) for line, is_dense in zip(lines, dense)]
+    return "\n".join(lines[at].text for at in _content_region(lines, blocks, prose * dense, eligible) if eligible[at])
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -76,7 +80,6 @@ def _furniture_lines(lines: list[Line], blocks: list[Element], prose: np.ndarray
     """Which lines lie in a menu, advert, comment or the like. Their text counts for no more than markup."""
     is_heading = np.array([line.holder in HEADINGS for line in lines], bool)
     titles, text = _running([line.holder == "h1" for line in lines]), _running(prose * ~is_heading)
-    in_article = _covered([block for block in blocks if block.tag in ("article", "main")], len(lines))
 
     def wraps_page(block: Element) -> bool:
         """Some sites put everything into one form, or name a wrapper after the sidebar it makes room for."""
@@ -85,36 +88,67 @@ def _furniture_lines(lines: list[Line], blocks: list[Element], prose: np.ndarray
     furniture = [block for block in blocks if block.is_furniture and not wraps_page(block)]
     in_header = _covered([block for block in furniture if block.tag == "header"], len(lines))
     in_other = _covered([block for block in furniture if block.tag != "header"], len(lines))
-    return in_other | (in_header & ~(in_article & is_heading))
-
-
-def _content_region(lines: list[Line], blocks: list[Element], dense_text: np.ndarray) -> range:
-    """The lines of the article that holds most of the dense text, or else of the innermost element that does."""
-    held = _running(dense_text)
-    shares = [(block, (held[block.stop] - held[block.start]) / held[-1]) for block in blocks if block.is_container]
-    for block, share in shares:
-        if block.tag in ("article", "main") and share > 0.5:
-            return range(block.start, block.stop)
-    container = next(block for block, share in shares if share >= _CONTAINER_SHARE)
-    start, stop = container.start, container.stop
-    if container.tag == "body":
-        start, stop = np.flatnonzero(dense_text)[[0, -1]] + (0, 1)
-        while start > 0 and lines[start - 1].holder == "p":
-            start -= 1
-        while stop < len(lines) and lines[stop].holder == "p":
-            stop += 1
-    while start > 0 and lines[start - 1].holder in HEADINGS:
+    return in_other | (in_header & ~(_in_article(lines, blocks) & is_heading))
+
+
+def _content_region(lines: list[Line], blocks: list[Element], dense_text: np.ndarray, eligible: np.ndarray) -> range:
+    """The article around the container that holds the most dense text itself; or that container and its like."""
+    held = Counter()
+    for line, characters in zip(lines, dense_text.tolist()):
+        held[_shared_container(line)] += 0 if line.holder in HEADINGS else characters
+    titles, in_article = _running(eligible & [line.holder == "h1" for line in lines]), _in_article(lines, blocks)
+
+    def merit(container: Element) -> tuple[int, int]:
+        has_title = titles[container.stop] > titles[max(container.start - 1 - _BYLINES, 0)]
+        landmarks = (has_title and container.tag != "body") + int(in_article[container.start])
+        return held[container] * _LANDMARK_FACTOR**landmarks, landmarks
+
+    core = around = max(held, key=merit)
+    while around:
+        if around.tag == "article":
+            return range(around.start, around.stop)
+        around = around.parent
+    kind = (core.parent, core.tag, core.classes)
+    parts = [core, *(other for other in +held if (other.parent, other.tag, other.classes) == kind)]
+    span = range(min(part.start for part in parts), max(part.stop for part in parts))
+    return _fitted(span, lines, dense_text, eligible)
+
+
+def _fitted(span: range, lines: list[Line], dense_text: np.ndarray, eligible: np.ndarray) -> range:
+    """From the first to the last dense line, with the text blocks that adjoin them and the headings above."""
+    by_holder = Counter()
+    for at in span:
+        by_holder[lines[at].holder] += dense_text[at]
+    holders = TEXT_BLOCKS | {"td", "th", max(by_holder, key=by_holder.get)}
+    fitting = {at for at in span if eligible[at] and lines[at].holder in holders}
+    anchors = [at for at in fitting if dense_text[at] or lines[at].holder == "h1"] or span
+    start, stop = min(anchors), max(anchors) + 1
+    while start - 1 in fitting or (start > 0 and lines[start - 1].holder in HEADINGS):
         start -= 1
+    while stop in fitting:
+        stop += 1
     return range(start, stop)
 
 
+def _shared_container(line: Line) -> Element:
+    """A container that holds only this line is no more than its paragraph."""
+    container = line.container
+    while container.stop - container.start == 1 and container.parent and container.tag != "article":
+        container = container.parent
+    return container
+
+
+def _in_article(lines: list[Line], blocks: list[Element]) -> np.ndarray:
+    return _covered([block for block in blocks if block.tag in ("article", "main")], len(lines))
+
+
 def _is_link_list(line: Line, is_dense: bool) -> bool:
     """Mostly links, and neither a heading nor a paragraph in the thick of the article."""
     is_prose = line.holder in HEADINGS or (line.holder == "p" and is_dense)
-    return not is_prose and line.link_characters > _CONTAINER_SHARE * len(line.text)
+    return not is_prose and line.link_characters > _MAX_LINK_SHARE * len(line.text)
 
 
-def _running(values) -> list:
+def _running(values: np.ndarray | list[bool]) -> list[int]:
     return [0, *np.cumsum(values).tolist()]
 
 

@@ -1,4 +1,4 @@
-"""Cutting a page into lines of text from the events of the standard library's HTML parser. No tree is built."""
+"""Cutting a page into lines of text from the events of the standard library's HTML parser."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that hold one block of text or are part of a list or table row, and elements that lay out a page.
-_TEXT_BLOCKS = HEADINGS | set("p pre blockquote address ul ol li dl dt dd caption figure figcaption summary".split())
+# Elements that hold one block of text or are part of a list, and elements that lay out a page.
+TEXT_BLOCKS = HEADINGS | set("p pre blockquote address ul ol li dl dt dd caption figure figcaption summary".split())
 _CONTAINERS = frozenset("body main article section div center table tr td th details hgroup fieldset".split())
 # Elements that surround an article rather than belong to it, and elements whose text a reader doesn't see as prose.
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _SILENT = frozenset("title script style noscript template svg iframe object canvas button select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _FURNITURE | {"hr"}
+_BLOCKS = TEXT_BLOCKS | _CONTAINERS | _FURNITURE | {"hr"}
 # The open elements that a start tag ends, as their end tags are optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
@@ -29,38 +29,46 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Such a number is no character, and Python refuses to parse one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 _CHUNK_CHARACTERS = 1 << 20
 
 
-@dataclass(slots=True)
-class Line:
-    """A block's text, the element that holds it, how much of it is in links, and the tags since the last line."""
-
-    text: str
-    holder: str
-    link_characters: int
-    tags: int
-
-
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element and the lines from ``start`` up to ``stop`` that it encloses."""
+    """An element and the lines from ``start`` up to ``stop`` that it encloses.
+
+    ``holder`` is the tag of the innermost block that it is or lies in, and ``parent`` the container around it.
+    """
 
     tag: str
+    classes: str
     holder: str
+    parent: Element | None
     start: int
     stop: int = 0
     is_furniture: bool = False
     is_silent: bool = False
 
     @property
-    def is_container(self) -> bool:
-        return self.tag not in _TEXT_BLOCKS
+    def container(self) -> Element:
+        return self if self.tag in _CONTAINERS else self.parent
+
+
+@dataclass(slots=True)
+class Line:
+    """A block's text, where it stands, how much of it is in links, and the tags since the last line."""
+
+    text: str
+    holder: str
+    container: Element
+    link_characters: int
+    tags: int
 
 
 def parse_page(html: str) -> tuple[list[Line], list[Element]]:
     """The page's visible lines in order, and the block elements that enclose any, inner ones first."""
-    parser = _LineParser()
+    parser, html = _LineParser(), _OVERLONG_REFERENCE.sub("&#xFFFD", html)
     for start in range(0, len(html), _CHUNK_CHARACTERS):
         parser.feed(html[start : start + _CHUNK_CHARACTERS])
     parser.close()
@@ -74,7 +82,7 @@ class _LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
-        self._open = [Element("body", "body", 0)]
+        self._open = [Element("body", "", "body", None, 0)]
         self._open_by_tag = defaultdict(int)
         self._pieces: list[str] = []
         self._link_characters = self._tags = 0
@@ -89,11 +97,13 @@ class _LineParser(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         around, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        is_furniture = tag in _FURNITURE or _is_named_furniture(attributes)
-        is_inline_furniture = is_furniture and tag not in _BLOCKS and not self._open_by_tag["pre"]
-        is_silent = around.is_silent or tag in _SILENT or is_inline_furniture or _is_hidden(attributes)
         holder = tag if tag in _BLOCKS else around.holder
-        self._open.append(Element(tag, holder, len(self.lines), is_furniture=is_furniture, is_silent=is_silent))
+        element = Element(tag, attributes.get("class", ""), holder, around.container, len(self.lines))
+        # In a code listing, a class such as comment only picks a colour.
+        element.is_furniture = tag in _FURNITURE or (holder != "pre" and _is_named_furniture(attributes))
+        is_inline_furniture = element.is_furniture and tag not in _BLOCKS
+        element.is_silent = around.is_silent or tag in _SILENT or is_inline_furniture or _is_hidden(attributes)
+        self._open.append(element)
         self._open_by_tag[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,7 +145,8 @@ class _LineParser(HTMLParser):
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._open[-1].holder, min(self._link_characters, len(text)), self._tags))
+            around, in_links = self._open[-1], min(self._link_characters, len(text))
+            self.lines.append(Line(text, around.holder, around.container, in_links, self._tags))
             self._tags = 0
         self._pieces, self._link_characters = [], 0
 
