@@ -3,6 +3,8 @@
 It follows query-aware hashing (Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Nearest
 Neighbor Search", 2015). One added coordinate puts all vectors on the unit sphere, where the nearest one has the
 largest inner product (Neyshabur and Srebro, "On Symmetric and Asymmetric LSHs for Inner Product Search", 2015).
+That blurs short vectors beside long ones, so each band of lengths has its own arrays (Yan et al., "Norm-Ranging LSH
+for Maximum Inner Product Search", 2018).
 """
 
 import math
@@ -16,6 +18,9 @@ import numpy as np
 _HALF_WINDOW = 1.5
 _SMALLEST_RADIUS = 1 / 64
 _PILOT_ROWS = 16
+# A band reaches down to this share of its longest vector, or further until it has this many rows.
+_BAND_SHARE = 0.8
+_BAND_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,24 @@ class Neighbours(NamedTuple):
 
 
 class CollisionIndex:
+    """Non-zero vectors in bands of similar length, the longest first."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionSettings):
+        norms = np.linalg.norm(vectors, axis=1)
+        left, self._bands = np.lexsort((ids, -norms)), []
+        while len(left):
+            rows, left = np.split(left, [max((norms[left] >= _BAND_SHARE * norms[left[0]]).sum(), _BAND_ROWS)])
+            self._bands.append(_Band(ids[rows], vectors[rows], settings))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Neighbours]:
+        """Each query's ``k`` best among the vectors with another id."""
+        found = [Neighbours(np.empty(0, np.int64), np.empty(0), 0)] * len(queries)
+        for band in self._bands:
+            found = band.improve(found, query_ids, queries, k)
+        return found
+
+
+class _Band:
     """For each random direction, the vectors' projections in a sorted array, and each vector's place in it."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionSettings):
@@ -61,35 +84,39 @@ class CollisionIndex:
         self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
         np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Neighbours]:
-        """Each query's ``k`` best among the vectors with another id.
+    def improve(self, known: list[Neighbours], query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Neighbours]:
+        """The best of the neighbours ``known`` so far and of this band's vectors.
 
         Windows centred on the query widen over the same arrays, which stands in for hashing anew with wider
-        buckets. A query is done when its radius reaches its k-th verified vector, or none is left unverified.
+        buckets. A query is done when its radius reaches its k-th best vector, or none is left unverified.
         """
-        norms = np.linalg.norm(queries, axis=1)
+        norms, found, threshold = np.linalg.norm(queries, axis=1), list(known), self._settings.threshold()
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        radii = np.full(len(queries), self._first_radius(k))
-        threshold, found, pending = self._settings.threshold(), [None] * len(queries), list(range(len(queries)))
+
+        def needed(query: int) -> float:
+            scores = found[query].scores
+            return self._distance(scores[-1] / norms[query]) if len(scores) == k else math.inf
+
+        radii = np.minimum([needed(query) for query in range(len(queries))], self._first_radius(k))
+        pending = list(range(len(queries)))
         while pending:
-            starts, widths = self._windows(centres[:, pending], radii[pending])
+            starts, widths = self._windows(centres[:, pending], np.maximum(radii[pending], _SMALLEST_RADIUS))
             widening = []
             for query, start, width in zip(pending, starts, widths):
                 candidates = np.flatnonzero(self._collisions(start, width) >= threshold)
-                best = found[query] = self._verify(candidates, query_ids[query], queries[query], k)
-                needed = self._distance(best.scores[-1] / norms[query]) if len(best.ids) == k else math.inf
-                if needed > radii[query] and len(candidates) < len(self._ids):
-                    radii[query] = min(needed, radii[query] * self._settings.growth)
+                found[query] = self._verify(candidates, known[query], query_ids[query], queries[query], k)
+                if needed(query) > radii[query] and len(candidates) < len(self._ids):
+                    radii[query] = min(needed(query), max(radii[query], _SMALLEST_RADIUS) * self._settings.growth)
                     widening.append(query)
             pending = widening
         return found
 
     def _first_radius(self, k: int) -> float:
-        """How far a few of the shard's own vectors are from their k-th neighbour; narrower windows stay empty."""
+        """How far a few of the band's own vectors are from their k-th neighbour; narrower windows stay empty."""
         pilots = self._vectors[:: math.ceil(len(self._ids) / _PILOT_ROWS)]
         products = pilots / np.linalg.norm(pilots, axis=1, keepdims=True) @ self._vectors.T
         kth = max(len(self._ids) - 1 - k, 0)
-        return max(self._distance(np.median(np.partition(products, kth)[:, kth])), _SMALLEST_RADIUS)
+        return self._distance(np.median(np.partition(products, kth)[:, kth]))
 
     def _distance(self, product: float) -> float:
         """The distance on the sphere that an inner product with a unit query stands for."""
@@ -107,12 +134,13 @@ class CollisionIndex:
         inside = self._places - starts[:, None] < widths[:, None]
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
-    def _verify(self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int) -> Neighbours:
-        candidates = candidates[self._ids[candidates] != query_id]
+    def _verify(self, rows: np.ndarray, known: Neighbours, query_id: int, query: np.ndarray, k: int) -> Neighbours:
+        rows = rows[self._ids[rows] != query_id]
         # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-        ids, scores = self._ids[candidates], (self._vectors[candidates] * query).sum(axis=1)
+        scores = np.concatenate([known.scores, (self._vectors[rows] * query).sum(axis=1)])
+        ids = np.concatenate([known.ids, self._ids[rows]])
         best = np.lexsort((ids, -scores))[:k]
-        return Neighbours(ids[best], scores[best], len(candidates))
+        return Neighbours(ids[best], scores[best], known.verified + len(rows))
 
 
 def _directions(dimensions: int, settings: CollisionSettings) -> np.ndarray:
