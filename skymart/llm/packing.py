@@ -3,7 +3,7 @@
 import bisect
 import itertools
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -51,7 +51,7 @@ def pack_documents(
     A piece also names its ``doc_id``, ``source``, ``cluster``, ``doc_size`` and ``copy``. By default tokens are
     words and a cluster is a set of equal texts; pass a tokenizer's count as ``size`` or near-duplicate components
     as ``cluster``. Pieces are dealt by hash into shards of about ``shard_pieces``, whatever their source or
-    cluster, and each shard is packed longest first. Ties go by id, so the result is the same in every run.
+    cluster, and each shard packs its hardest pieces first. Ties go by id, so every run gives the same result.
 
     Only a document longer than a bin is cut, into full pieces and a rest. One without tokens has one row of size
     0 and no bin. Repeated rows are all packed, as ``copy`` 0, 1 and so on. Null is an id and a source like any
@@ -132,14 +132,24 @@ def _pack_shard(pieces: pa.Table, rules: PackingRules) -> pa.Table:
 
     bins, first_bin = _BestFit(rules), pieces["shard"][0].as_py() << 32
     bin_ids, offsets = [None] * len(pieces), [None] * len(pieces)
-    for row, (size, source, cluster) in enumerate(zip(sizes, sources, clusters)):
-        if size:
-            number, offsets[row] = bins.place(size, source_bits[source], rivals[source], cluster_bits[cluster])
-            bin_ids[row] = first_bin + number
+    for row in _hardest_first(sizes, clusters, rules.capacity):
+        source, cluster = sources[row], clusters[row]
+        number, offsets[row] = bins.place(sizes[row], source_bits[source], rivals[source], cluster_bits[cluster])
+        bin_ids[row] = first_bin + number
     placed = pieces.drop_columns("shard").append_column("bin_id", pa.array(bin_ids, pa.int64()))
     return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
 
+def _hardest_first(sizes: list[int], clusters: list, capacity: int) -> list[int]:
+    """The rows that need a place, by the share of a bin they fill plus the share of bins their cluster closes.
+
+    So a large cluster of short pieces opens its many bins early, while other pieces can still fill them up.
+    """
+    members, least_bins = {**Counter(clusters), None: 1}, sum(sizes) / capacity
+    rows = [row for row, size in enumerate(sizes) if size]
+    return sorted(rows, key=lambda row: -(sizes[row] / capacity + (members[clusters[row]] - 1) / least_bins))
+
+
 def _bit_per_value(values: list) -> dict:
     """Bits are handed out within a shard, so the bitmaps are exact and no longer than the shard."""
     return {value: 1 << place for place, value in enumerate(dict.fromkeys(values))}
