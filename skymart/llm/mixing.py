@@ -83,8 +83,9 @@ class SourceMixer:
         weighted = weighting(sources.withColumn("source", F.col("key.source")))
         size, target = F.col("source_size"), F.col("target")
         passes = or_zero(F.floor(F.try_divide(target, size)))
+        missing = F.nullif(target - passes * size, F.lit(0.0))
         targets = _with_targets(weighted, budget, max_repeats).withColumns(
-            {"passes": passes, "missing": target - passes * size, "threshold": F.lit(0).cast("long")}
+            {"passes": passes, "missing": missing, "threshold": F.lit(0).cast("long")}
         )
         return self._with_thresholds(targets).select("source", "source_size", "target", "passes", "threshold")
 
@@ -145,7 +146,8 @@ def _advance_to_boundary(plan: DataFrame, histogram: DataFrame) -> DataFrame:
     the target. The window runs over one source's buckets, whose number is fixed.
     """
     tokens, before, missing = F.col("tokens"), F.col("before"), F.col("missing")
-    cumulative = histogram.withColumn("before", F.sum(tokens).over(Window.partitionBy("key").orderBy("bucket")) - tokens)
+    running = F.sum(tokens).over(Window.partitionBy("key").orderBy("bucket"))
+    cumulative = histogram.withColumn("before", running - tokens)
     on_boundary = (F.col("key") == F.col("bucket_key")) & (before <= missing) & (missing < before + tokens)
     single, still_missing = F.col("lowest") == F.col("highest"), missing - before
     threshold = F.col("lowest") + (single & (2 * still_missing >= tokens)).cast("long")
