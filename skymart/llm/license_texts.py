@@ -91,7 +91,7 @@ _LICENSES = {
     "CC-BY-ND-4.0": (RESTRICTED, "Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
 
-# A notice is one of these openings, one of these articles and a licence's name.
+# A notice is one of these openings and a licence's name, with or without an article.
 _OPENINGS = (
     "Licensed under",
     "Released under",
@@ -101,15 +101,16 @@ _OPENINGS = (
     "License:",
     "SPDX-License-Identifier:",
 )
-_ARTICLES = ("", "the ", "a ")
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Each known wording as (license, category, text)."""
     yield "All-Rights-Reserved", RESTRICTED, _RESERVED
     for identifier, (category, *names) in _LICENSES.items():
+        # Only Creative Commons words its notices with "a"; elsewhere "a GPL" would read as "AGPL".
+        articles = ("", "the", "a") if identifier.startswith("CC") else ("", "the")
         for name in (identifier, *names):
-            notices = (f"{opening} {article}{name}" for opening in _OPENINGS for article in _ARTICLES)
+            notices = (f"{opening} {article} {name}" for opening in _OPENINGS for article in articles)
             yield from ((identifier, category, notice) for notice in notices)
         if identifier in FULL_TEXTS:
             for title in ("", names[0], f"The {names[0]}", f"The {names[0]} ({identifier})"):
