@@ -69,7 +69,7 @@ def near_duplicate_groups(
         F.count("*"),
     )
     shards = min(shard_count(docs.sparkSession, count, shard_rows), _MAX_SHARDS)
-    links = _spanning_links(distinct.select("fingerprint"), count, shards, max_bits)
+    links = spanning_links(distinct.select("fingerprint"), count, shards, max_bits)
     grouped = _with_components(distinct, connected_components(links))
     return counted_join(signed, grouped, ["fingerprint"], "copies", F.xxhash64("doc_id"), "left").select(
         "doc_id",
@@ -127,7 +127,7 @@ def _with_components(distinct: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _spanning_links(fingerprints: DataFrame, count: int, shards: int, max_bits: int) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, count: int, shards: int, max_bits: int) -> DataFrame:
     """Links that connect the ``count`` distinct fingerprints just as all pairs within ``max_bits`` would."""
     sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1))) < shards * _SAMPLE_PER_SHARD
     top = build_tree(np.sort(_unsigned(fingerprints.where(sampled).toArrow())), shards)
