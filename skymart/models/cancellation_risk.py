@@ -11,10 +11,10 @@ from skymart.models.quality import Evaluated
 from skymart.operators.calendar import days_window
 from skymart.operators.epidemic import figure_in_force
 from skymart.operators.flights import is_cancelled
-from skymart.operators.joins import broadcast_if_small
+from skymart.operators.joins import broadcast_if_small, counted_join
 from skymart.operators.mart import ENDS
 from skymart.sources.tables import read_tables
-from skymart.workspace import new_folder
+from skymart.workspace import checkpoint, new_folder
 
 # Whose cancellations are looked back on, by what columns they are named, and over how many days.
 RECENT_OPERATIONS = {
@@ -41,20 +41,23 @@ CLASSIFIER = FlightClassifier(
 def cancellation_examples(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
     """The flights with a known outcome, their label ``was_cancelled`` and what was known the day before.
 
-    Every look-back ends on the day before the flight, so nothing from that day or later leaks in.
+    Every look-back ends on the day before the flight, so nothing from that day or later leaks in. Each
+    scope's table is measured by itself, so the many airport-days don't cost the small tables their broadcast.
     """
     known = flights.where(F.col("cancelled").isin(0, 1))
     examples = known.withColumns(
         {"was_cancelled": is_cancelled(), "thousand_miles": F.round(F.col("distance") / 1000, 1)}
     )
-    risks = broadcast_if_small(_recent_risks(known))
+    risks = checkpoint(_recent_risks(known))
     for scope, (keys, spans) in RECENT_OPERATIONS.items():
         own_risks = risks.where(F.col("scope") == scope).select(
             *[F.col("name").alias(key) for key in keys],
             "fl_date",
+            "scheduled",
             *[F.col(f"risk_{days}d").alias(f"{scope}_{days}d") for days in spans],
         )
-        examples = examples.join(own_risks, [*keys, "fl_date"], "left")
+        joined = counted_join(examples, own_risks, [*keys, "fl_date"], "scheduled", F.xxhash64("record_id"), "left")
+        examples = joined.drop("scheduled")
 
     densities = broadcast_if_small(_densities_known_by(epidemic))
     for end in ENDS:
@@ -93,7 +96,7 @@ def _recent_risks(flights: DataFrame) -> DataFrame:
         flights.select(F.inline(F.array(*members)), "fl_date", "cancelled")
         .groupBy("scope", "name", "fl_date")
         .agg(F.count("*").alias("scheduled"), F.count_if(is_cancelled()).alias("cancelled"))
-        .select("scope", "name", "fl_date", *map(risk, all_spans))
+        .select("scope", "name", "fl_date", "scheduled", *map(risk, all_spans))
     )
 
 

@@ -9,9 +9,11 @@ The design is a difference in differences on a panel of states and months:
 
 The effects are causal as far as states would otherwise have moved in parallel and a month's flying doesn't
 itself drive that month's cases. A placebo probes the former: it explains the change between the last two
-baseline years by the epidemic that was still to come, and should find nothing.
+baseline years by the epidemic that was still to come, and should find nothing. Where it finds something, the
+states that were to be hit harder were drifting apart already, and the effect is flagged as ``placebo_failed``.
 """
 
+import math
 from statistics import NormalDist
 
 import numpy as np
@@ -30,7 +32,6 @@ from skymart.sources.tables import read_tables
 # One unit is ten more daily cases per 100,000 people, or ten more percent of the people fully vaccinated.
 TREATMENTS = ("case_rate", "vaccination")
 CONFIDENCE = 0.95
-MIN_STATES = 5
 
 _MODEL = ("design", "outcome")
 _FITTED = (
@@ -103,10 +104,12 @@ def two_way_effects(panel: DataFrame) -> DataFrame:
 
     Standard errors are clustered by state, because a state's months are not independent. ``attributed_change``
     is the effect times the mean treatment, to be set against the mean ``observed_change``. Estimates are null
-    where the treatments can't be told apart or there are too few states.
+    only where the treatments can't be told apart or no freedom is left to measure an error. ``placebo_failed``
+    tells whether the placebo's interval for the same outcome and treatment excludes 0.
     """
     effect, dose = F.col("effect"), F.col("mean_dose")
     margin = _student_quantile(F.col("states") - 1) * F.col("std_error")
+    placebo_fails = F.when(F.col("design") == "placebo", F.abs(effect) > margin)
     return _fit_models(panel).select(
         *_MODEL,
         "treatment",
@@ -120,6 +123,7 @@ def two_way_effects(panel: DataFrame) -> DataFrame:
         (effect * dose + margin * F.abs(dose)).alias("attributed_high"),
         "observations",
         "states",
+        F.bool_or(placebo_fails).over(Window.partitionBy("outcome", "treatment")).alias("placebo_failed"),
     )
 
 
@@ -153,10 +157,14 @@ def _fit_models(panel: DataFrame) -> DataFrame:
     def effects_and_errors(rows: pd.DataFrame, states: int) -> tuple[np.ndarray, np.ndarray] | None:
         scale = np.sqrt(rows[["weight"]].to_numpy(float))
         variables = rows[[*TREATMENTS, "change"]].to_numpy() * scale
-        if states < MIN_STATES or not np.isfinite(variables**2).all():
+        if not np.isfinite(variables**2).all():
             return None
         constants = np.hstack([pd.get_dummies(rows["state"]), pd.get_dummies(rows["month_index"])]) * scale
-        within = variables - constants @ np.linalg.lstsq(constants, variables)[0]
+        absorbed, _, constants_rank, _ = np.linalg.lstsq(constants, variables)
+        # The month constants tie one state's residuals to the others', and a spread needs two that are free.
+        if len(rows) <= constants_rank + len(TREATMENTS) or states - 1 < 2:
+            return None
+        within = variables - constants @ absorbed
         treatments, change = within[:, :-1], within[:, -1]
         if np.linalg.matrix_rank(treatments, tol=_RANK_TOLERANCE * np.abs(variables).max()) < len(TREATMENTS):
             return None
@@ -177,7 +185,14 @@ def _fit_models(panel: DataFrame) -> DataFrame:
 
 
 def _student_quantile(degrees: Column) -> Column:
-    """The two-sided critical value of Student's t, by its expansion around the normal one."""
+    """The two-sided critical value of Student's t: exact for two degrees, else expanded around the normal one."""
     z = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
-    terms = (z, (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384)
-    return added(term * F.pow(degrees, -power) for power, term in enumerate(terms))
+    terms = (
+        z,
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    )
+    expanded = added(term * F.pow(degrees, -power) for power, term in enumerate(terms))
+    return F.when(degrees == 2, CONFIDENCE * math.sqrt(2 / (1 - CONFIDENCE**2))).otherwise(expanded)

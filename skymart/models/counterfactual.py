@@ -1,7 +1,6 @@
 """The passengers that each state would have had without the epidemic."""
 
-import statistics
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,25 +18,21 @@ FIRST_ESTIMATED = 2019 * 12 + 8
 LAST_ESTIMATED = 2021 * 12 + 11
 HELD_OUT_MONTHS = 6
 
-TRAINING_MONTHS = 60
-# A month counts this much less towards a state's level than the month after it.
+# A month counts this much less towards the season and a state's level than the month after it.
 LEVEL_DECAY = 0.95
-# Less than two years of history can suggest any growth; carried over years, it has to stay believable.
-YEARLY_GROWTH_RANGE = (0.93, 1.15)
 
 
 def expected_passengers(segments: DataFrame) -> DataFrame:
     """Per state and month from September 2019 to December 2021: ``actual``, ``expected`` and ``lost`` passengers.
 
     The estimate is the state's own level times a curve of season and growth. A state has only one or two
-    noisy sightings of each calendar month, so the curve is learned from all states together. Only months up
-    to August 2019 are used. ``year_before`` is the simple rule to beat.
+    noisy sightings of each calendar month, so the curve is learned from all states together. All months up
+    to August 2019 are used, and no later one. ``year_before`` is the simple rule to beat.
     """
     month, actual = F.col("month_index"), F.col("actual")
     learned = month < FIRST_ESTIMATED
     monthly = checkpoint(monthly_passengers(segments, "origin_state_abr"))
-    recent = monthly.where(learned & (month >= FIRST_ESTIMATED - TRAINING_MONTHS))
-    national = dict(recent.groupBy(month).agg(F.sum("passengers")).collect())
+    national = dict(monthly.where(learned).groupBy(month).agg(F.sum("passengers")).collect())
     curve = F.create_map(*[F.lit(number) for point in _normal_curve(national).items() for number in point])
     normal = F.try_element_at(curve, month)
 
@@ -45,7 +40,7 @@ def expected_passengers(segments: DataFrame) -> DataFrame:
     weight = F.when(learned & normal.isNotNull(), F.pow(F.lit(LEVEL_DECAY), FIRST_ESTIMATED - month))
     level = ratio(F.sum(weight * actual).over(state), F.sum(weight * normal).over(state))
     known_states = monthly.withColumn("known", F.bool_or(learned).over(state)).where("known")
-    span = (FIRST_ESTIMATED - TRAINING_MONTHS, LAST_ESTIMATED)
+    span = (min([*national, FIRST_ESTIMATED - 12]), LAST_ESTIMATED)
     return (
         fill_gaps(known_states, ["origin_state_abr"], "month_index", span)
         .withColumn("actual", or_zero("passengers"))
@@ -72,19 +67,22 @@ def lost_passengers_counterfactual_query(spark: SparkSession, data_dir: str) ->
 
 
 def _normal_curve(national: Mapping[int, float]) -> dict[int, float]:
-    """Season times growth for every month from the first ``national`` total to the last estimated month."""
-    history = range(min(national, default=FIRST_ESTIMATED - 1), FIRST_ESTIMATED)
-    totals = [national.get(month, 0.0) for month in history]
-    later, earlier = sum(totals[12:]), sum(totals[:-12])
-    lowest, highest = YEARLY_GROWTH_RANGE
-    growth = min(max(later / earlier, lowest), highest) if earlier > 0 else 1.0
+    """Season times growth for the months with a ``national`` total and for those to be estimated.
+
+    A month in which nobody reported says nothing about either, so growth compares reported months a year apart.
+    """
+    repeated = [month for month in national if month - 12 in national]
+    later, earlier = (sum(national[month - lag] for month in repeated) for lag in (0, 12))
+    growth = later / earlier if min(later, earlier) > 0 else 1.0
 
     def trend(month: int) -> float:
         return growth ** ((month - FIRST_ESTIMATED) / 12)
 
-    flat = {month: passengers / trend(month) for month, passengers in zip(history, totals)}
-    season = [
-        statistics.fmean([value for month, value in flat.items() if month % 12 == calendar_month] or flat.values())
-        for calendar_month in range(12)
-    ]
-    return {month: season[month % 12] * trend(month) for month in range(history.start, LAST_ESTIMATED + 1)}
+    def level(months: Collection[int]) -> float:
+        weights = {month: LEVEL_DECAY ** (max(months) - month) for month in months}
+        along_trend = sum(weight * trend(month) for month, weight in weights.items())
+        return sum(weight * national[month] for month, weight in weights.items()) / along_trend if along_trend else 0.0
+
+    season = [level([month for month in national if month % 12 == place] or national) for place in range(12)]
+    estimated = range(FIRST_ESTIMATED, LAST_ESTIMATED + 1)
+    return {month: season[month % 12] * trend(month) for month in (*national, *estimated)}

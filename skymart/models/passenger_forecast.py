@@ -1,48 +1,50 @@
 """Next month's passengers per carrier and origin state, tested month by month over one year."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymart.eras import ERAS
 from skymart.functions.dates import month_index, month_of, year_of
-from skymart.functions.measures import added, or_zero, ratio, total
+from skymart.functions.measures import or_zero, ratio, total
 from skymart.models.quality import Evaluated, absolute_errors, report_quality
 from skymart.operators.calendar import fill_gaps
 from skymart.operators.epidemic import state_days
 from skymart.operators.least_squares import LeastSquares
 from skymart.operators.traffic import monthly_passengers
 from skymart.sources.tables import read_tables, write_table
-from skymart.workspace import checkpoint, new_folder
+from skymart.workspace import checkpoint, checkpoint_and_measure, new_folder
 
 SERIES = ("unique_carrier", "origin_state_abr")
 TEST_YEAR = 2021
-TRAINING_MONTHS = 6
+# A month counts this much less in a fit than the month after it.
+FIT_DECAY = 0.7
 SHARE_MONTHS = (1, 3, 12)
 
 _FIT = LeastSquares([*[f"guess_{months}" for months in SHARE_MONTHS], "epidemic_drag"], "actual")
 
 
-def forecast_passengers(segments: DataFrame, epidemic: DataFrame, year: int = TEST_YEAR) -> DataFrame:
+def forecast_passengers(
+    segments: DataFrame, epidemic: DataFrame, year: int = TEST_YEAR, decay: float = FIT_DECAY
+) -> DataFrame:
     """A ``forecast`` for each month of ``year`` and each series that had passengers in the twelve months before.
 
     Single series are noisy, while the whole market moves fast in a recovery. So each guess takes the series'
     share of the market over the last 1, 3 or 12 months, times last month's market, times the usual seasonal
     step. A regression over all series blends the guesses and a term for rising cases in the state. It is
-    fitted anew for every month on the six months before, and so never sees the month it forecasts.
+    fitted anew for every month on all months before, which fade by ``decay``, and never sees the month it forecasts.
 
     ``last_month`` and ``year_mean`` are the two simple rules to beat.
     """
     first, last = year * 12, year * 12 + 11
-    monthly = checkpoint(monthly_passengers(segments, *SERIES))
-    examples = checkpoint(_examples(monthly, epidemic, first - TRAINING_MONTHS, last))
+    month = F.col("month_index")
+    monthly, start = checkpoint_and_measure(monthly_passengers(segments, *SERIES), F.least(F.min(month), F.lit(first)))
+    examples = checkpoint(_examples(monthly, epidemic, start, last))
     # Errors grow with a series' size, so this weight keeps the large ones from deciding alone.
     weight = 1 / (1 + F.greatest(*[F.abs(f"guess_{months}") for months in SHARE_MONTHS]))
-    month = F.col("month_index")
-    fits = _FIT.solve(
-        examples.withColumn("month_index", F.explode(F.sequence(month + 1, month + TRAINING_MONTHS)))
-        .groupBy("month_index")
-        .agg(*_FIT.cross_products(lambda a, b: F.sum(weight * a * b)))
-    )
+    by_month = examples.groupBy(month.alias("source_month"))
+    products = by_month.agg(*_FIT.cross_products(lambda a, b: F.sum(weight * a * b)))
+    faded = [F.sum(F.pow(F.lit(decay), "months_ago") * products[cell]).alias(cell) for cell in products.columns[1:]]
+    fits = _FIT.solve(_seen_from_later_months(products, first, last).agg(*faded))
     forecast = F.greatest(F.coalesce(_FIT.prediction(), "last_month"), F.lit(0.0))
     return (
         examples.where(month >= first)
@@ -72,11 +74,11 @@ def _examples(monthly: DataFrame, epidemic: DataFrame, first: int, last: int) ->
     own = {f"own_{months}": F.sum("actual").over(in_order.rowsBetween(-months, -1)) for months in SHARE_MONTHS}
     guesses = {f"guess_{months}": F.col(f"own_{months}") * F.col(f"scale_{months}") for months in SHARE_MONTHS}
     return (
-        fill_gaps(monthly, SERIES, "month_index", span=(first - 12, last))
+        fill_gaps(monthly, SERIES, "month_index", span=(first, last))
         .withColumn("actual", or_zero("passengers"))
         .withColumns({**own, "peak": F.max("actual").over(in_order.rowsBetween(-12, -1))})
-        .where((F.col("month_index") >= first) & (F.col("peak") > 0))
-        .join(_market_scales(monthly), "month_index")
+        .where(F.col("peak") > 0)
+        .join(_market_scales(monthly, first, last), "month_index")
         .join(_case_trends(epidemic), ["origin_state_abr", "month_index"], "left")
         .withColumns({**guesses, "last_month": F.col("own_1"), "year_mean": F.col("own_12") / 12})
         .withColumn("epidemic_drag", F.col("last_month") * or_zero("case_trend"))
@@ -84,24 +86,28 @@ def _examples(monthly: DataFrame, epidemic: DataFrame, first: int, last: int) ->
     )
 
 
-def _market_scales(monthly: DataFrame) -> DataFrame:
+def _market_scales(monthly: DataFrame, first: int, last: int) -> DataFrame:
     """Per month: the market expected in it, divided by the market's total over each span of months before."""
     ago, market = F.col("months_ago"), F.col("market")
     usual = F.col("source_month") < ERAS.affected[0] * 12
-    # The step into a month is taken from the normal years that have both it and the month before.
-    steps = [
-        ratio(*[F.sum(F.when(usual & (ago == 12 * years + back), market)) for back in (0, 1)])
-        for years in range(1, len(ERAS.years) + 1)
-    ]
-    season = F.coalesce(_mean_of_known(steps), F.lit(1.0))
+    # The step into a month is taken from all normal years that have both it and the month before.
+    season = F.coalesce(F.avg(F.when(usual & (ago % 12 == 0), ratio(market, F.col("market_before")))), F.lit(1.0))
     expected = total(market, where=ago == 1) * season
     scales = {span: or_zero(ratio(expected, total(market, where=ago <= span))) for span in SHARE_MONTHS}
+    markets = monthly.groupBy(F.col("month_index").alias("source_month")).agg(F.sum("passengers").alias("market"))
+    before = markets.select(F.col("source_month") + 1, market).toDF("source_month", "market_before")
+    history = _seen_from_later_months(markets.join(before, "source_month", "left"), first, last)
+    return history.agg(*[scale.alias(f"scale_{span}") for span, scale in scales.items()])
+
+
+def _seen_from_later_months(totals: DataFrame, first: int, last: int) -> GroupedData:
+    """For each month from ``first`` to ``last``, the one row of every earlier ``source_month``, with ``months_ago``."""
+    source = F.col("source_month")
     return (
-        monthly.groupBy(F.col("month_index").alias("source_month"))
-        .agg(F.sum("passengers").alias("market"))
-        .withColumn("months_ago", F.explode(F.sequence(F.lit(1), F.lit(12 * len(ERAS.years) + 1))))
-        .groupBy((F.col("source_month") + ago).alias("month_index"))
-        .agg(*[scale.alias(f"scale_{span}") for span, scale in scales.items()])
+        totals.where(source < last)
+        .withColumn("month_index", F.explode(F.sequence(F.greatest(source + 1, F.lit(first)), F.lit(last))))
+        .withColumn("months_ago", F.col("month_index") - source)
+        .groupBy("month_index")
     )
 
 
@@ -115,7 +121,3 @@ def _case_trends(epidemic: DataFrame) -> DataFrame:
         .groupBy(F.col("state").alias("origin_state_abr"), (month_index() + 1).alias("month_index"))
         .agg((F.log1p(F.max_by(density, "date")) - F.log1p(F.avg(density))).alias("case_trend"))
     )
-
-
-def _mean_of_known(values: list[Column]) -> Column:
-    return ratio(added(map(or_zero, values)), added(value.isNotNull().cast("int") for value in values))

@@ -2,20 +2,22 @@
 
 import json
 import math
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skymart import settings
 from skymart.analytics import summaries
 from skymart.definitions import with_dependencies
 from skymart.models import cancellation_risk, causal_effect, counterfactual, late_arrival, passenger_forecast
 from skymart.models.occupancy_regression import REGRESSORS, occupancy_case_regression, occupancy_case_regression_query
 from skymart.models.recovery_clusters import QUARTERS, cluster_airports, recovery_profiles
 from skymart.sources.tables import read_table, read_tables
-from tests.comparison import assert_same_rows, run_sql, values
-from tests.made_up import frame
+from tests.comparison import assert_same_rows, plan_of, run_sql, values
+from tests.made_up import flight, frame, segment, series_day, table
 
 
 def area_under_roc(labels: pd.Series, probabilities: pd.Series) -> float:
@@ -35,6 +37,18 @@ def test_late_arrivals_are_ranked_and_calibrated(spark, large_sample_dir, tmp_pa
     assert json.loads((tmp_path / "quality.json").read_text()) == quality
 
 
+def test_outcomes_of_the_scored_years_affect_no_probability(spark, small_sample_dir, tmp_path):
+    has_valid_arrival = "arr_time % 100 < 60 AND arr_time BETWEEN 0 AND 2400"
+    flights = read_table(spark, small_sample_dir, "flights").where(has_valid_arrival)
+    on_time = flights.withColumn("arr_time", F.expr("if(fl_date >= '2021-01-01', crs_arr_time, arr_time)"))
+    real, altered = (
+        late_arrival.run_late_arrival_model(rows, str(tmp_path / name)).rows
+        for name, rows in (("real", flights), ("altered", on_time))
+    )
+    assert real.where("late").count() > altered.where("late").count() == 0
+    assert_same_rows(altered.drop("late"), real.drop("late"))
+
+
 def test_cancellations_are_ranked_and_calibrated(spark, large_sample_dir, tmp_path):
     inputs = read_tables(spark, large_sample_dir, "flights", "epidemic_daily")
     scored = cancellation_risk.run_cancellation_risk_model(*inputs, str(tmp_path)).rows.toPandas()
@@ -63,6 +77,22 @@ def test_cancellation_features_end_the_day_before(spark, awkward_dir):
     assert_same_rows(features(flipped, epidemic.where(F.col("date") < day)), features(flights, epidemic))
 
 
+def test_only_the_airport_days_cost_the_flights_a_shuffle(spark, sample_dir, configure):
+    flights, epidemic = read_tables(spark, sample_dir, "flights", "epidemic_daily")
+    flights = flights.withColumn("op_unique_carrier", F.when(F.col("record_id") % 2 == 0, "C1").otherwise("C2"))
+    epidemic = epidemic.where("date LIKE '2020-04-%'")
+    broadcast = cancellation_risk.cancellation_examples(flights, epidemic)
+    configure(settings.BROADCAST_BYTES, 500_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = cancellation_risk.cancellation_examples(flights, epidemic)
+    plan = plan_of(shuffled)
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#\d+, (\w+)", plan)
+    assert shuffle_keys == [("origin", "fl_date", "_piece")] * 2
+    assert plan.count("Exchange hashpartitioning") == 2
+    features = ["record_id", *cancellation_risk.CLASSIFIER.numbers]
+    assert_same_rows(shuffled.select(*features), broadcast.select(*features))
+
+
 def test_forecast_beats_the_simple_rules(spark, large_sample_dir, tmp_path):
     inputs = read_tables(spark, large_sample_dir, "segments", "epidemic_daily")
     forecasts, quality = passenger_forecast.run_passenger_forecast(*inputs, str(tmp_path))
@@ -96,6 +126,42 @@ def test_forecast_ignores_its_own_and_later_months(spark, awkward_dir):
     assert_same_rows(march(*known_by_then), march(segments, epidemic))
 
 
+def test_forecast_is_fitted_on_all_earlier_months(spark):
+    def january(early_swing: int) -> float:
+        """Two carriers share a constant market, and swap passengers back and forth in 2015 only."""
+        rows = [
+            segment(year, month, unique_carrier=f"C{side}", passengers=100.0 + side * (year - 2010 + swing))
+            for year in range(2015, 2021)
+            for month in range(1, 13)
+            for swing in [early_swing * (-1) ** month if year == 2015 else month % 3]
+            for side in (-1, 1)
+        ]
+        inputs = table(spark, "segments", rows), table(spark, "epidemic_daily", [])
+        return values(passenger_forecast.forecast_passengers(*inputs, decay=0.95).where("month = 1"), "forecast")[0][0]
+
+    assert abs(january(40) - january(0)) > 0.01
+
+
+@pytest.mark.parametrize("growth", [1.3, 0.8])
+def test_counterfactual_recovers_a_planted_growth_and_season(spark, growth):
+    def normal(year: int, month: int) -> float:
+        return (1000 + 50 * month) * growth ** (year - 2015)
+
+    history = [(year, month) for year in range(2015, 2020) for month in range(1, 13)]
+    segments = table(spark, "segments", [segment(*month, passengers=normal(*month)) for month in history])
+    estimates = values(counterfactual.expected_passengers(segments), "year", "month", "expected")
+    assert [expected for *_, expected in estimates] == pytest.approx([normal(*month) for *month, _ in estimates])
+
+
+def test_counterfactual_learns_from_a_month_of_seven_years_before(spark):
+    def last_estimate(oldest: float) -> float:
+        rows = [segment(year, month) for year in range(2013, 2020) for month in range(1, 13)]
+        segments = table(spark, "segments", [*rows, segment(2012, 12, passengers=oldest)])
+        return values(counterfactual.expected_passengers(segments), "year", "month", "expected")[-1][-1]
+
+    assert last_estimate(50.0) == pytest.approx(50) and last_estimate(10.0) > 50.5
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
 def test_counterfactual_beats_the_year_before_and_stays_believable(spark, request, tmp_path, tables):
     segments = read_table(spark, request.getfixturevalue(tables), "segments")
@@ -194,6 +260,52 @@ def test_planted_effects_are_found_as_a_regression_on_dummies_finds_them(spark):
     assert list(found.effect) == pytest.approx([-0.5, 0.2], abs=0.03)
 
 
+def planted_world(spark, states: int, drift: float = 0.0) -> pd.DataFrame:
+    """The estimates for made-up tables in which ten more cases cost 5 percent of the passengers and delay
+    departures by 2 minutes, while vaccination does nothing. Every state has its own season and every month its
+    own shock. With ``drift``, the passengers of 2019 already fall where the cases of 2021 will be high.
+    """
+    dice, flights, segments, days = np.random.default_rng(7), [], [], []
+    cases, shocks = dice.uniform(0, 60, (states, 4, 12)), dice.normal(size=(4, 12))
+    seasons = dice.normal(size=(states, 12))
+    for state, step, place in np.ndindex(cases.shape):
+        year, month, where = 2018 + step, place + 1, {"origin_state_abr": f"S{state}"}
+        dose, usual = cases[state, step, place] / 10 * (year >= 2020), seasons[state, place] + shocks[step, place]
+        early = drift * cases[state, 3, place] / 10 * (year == 2019)
+        passengers = math.exp(8 + 0.2 * usual - 0.05 * dose + early + dice.normal(scale=0.02))
+        delay, day = round(20 + usual + 2 * dose + dice.normal()), f"{year}-{month:02d}-15"
+        segments.append(segment(year, month, passengers=passengers, **where))
+        flights.append(flight(len(flights), day, dep_time=900 + delay, **where))
+        if year >= 2020:
+            figures = {"case_density": 10 * dose, "vaccinations_completed_ratio": dice.random()}
+            days.append(series_day(f"S{state}", day, **figures))
+    tables = {"flights": flights, "segments": segments, "epidemic_daily": days}
+    effects = causal_effect.epidemic_causal_effect(*[table(spark, name, rows) for name, rows in tables.items()])
+    return effects.toPandas().set_index(["design", "outcome", "treatment"])
+
+
+@pytest.mark.parametrize("states", [4, 30])
+def test_effects_planted_in_the_input_tables_lie_in_their_intervals(spark, states):
+    effects = planted_world(spark, states)
+    for outcome, planted in (("log_passengers", -0.05), ("dep_delay_minutes", 2)):
+        cases, vaccination = (effects.loc["epidemic", outcome, treatment] for treatment in causal_effect.TREATMENTS)
+        assert cases.ci_low < planted < cases.ci_high and cases.ci_low * cases.ci_high > 0
+        assert vaccination.ci_low < 0 < vaccination.ci_high
+        # One sound placebo in twenty excludes 0 by chance, but it is never near the planted effect.
+        placebo = effects.loc["placebo", outcome, "case_rate"]
+        assert abs(placebo.effect) < 0.15 * abs(planted)
+        assert cases.placebo_failed == (placebo.ci_low * placebo.ci_high > 0)
+
+
+def test_an_effect_is_flagged_if_states_were_drifting_apart_before(spark):
+    flagged = planted_world(spark, 30, drift=-0.03).placebo_failed["epidemic"]
+    assert flagged["log_passengers", "case_rate"] and not flagged["dep_delay_minutes", "case_rate"]
+
+
+def test_two_states_leave_no_freedom_to_measure_an_error(spark):
+    assert planted_world(spark, 2).effect.isna().all()
+
+
 def test_every_outcome_gets_an_interval_and_a_placebo(spark, sample_dir):
     effects = causal_effect.epidemic_causal_effect_query(spark, sample_dir).toPandas()
     assert len(effects.groupby(["design", "outcome", "treatment"])) == len(effects) == 2 * 5 * 2
