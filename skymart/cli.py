@@ -18,7 +18,7 @@ from skymart.plans.backfill import Backfill
 from skymart.plans.csv_mart import run_mart_job
 from skymart.plans.landing_mart import run_landing_job
 from skymart.plans.refresh import MonthlyMart
-from skymart.plans.views import register_views
+from skymart.plans.views import select_from_views
 from skymart.quality.validation import validate_flights, validate_traffic
 from skymart.reports import all_reports
 from skymart.session import build_session
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     mart = command("mart", _mart, "ontime", "carriers", "traffic", "epidemic", "output")
     mart.add_argument("--parallel", action="store_true", help="write many files instead of one")
     mart.add_argument("--wrap", choices=get_args(Wrap), default="edge_hours", help="when a delay spans midnight")
+    mart.add_argument("--infer", action="store_true", help="guess the files' types first, to accept 5.0 for 5")
     command("ingest", _ingest, "landing", "carriers", "output")
     command("validate", _validate, "data", "output")
     command("upsert", _upsert, "delivery", "store")
@@ -97,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("backfill", _backfill, "data", "store")
     corrected = command("corrected", _corrected, "data", "output")
-    corrected.add_argument("--overwrite", action="store_true", help="replace a table that exists")
+    corrected.add_argument("--overwrite", action="store_true", help="replace a table, keeping the old one beside it")
     command("dashboard", _dashboard, "data", "output")
     stream = command("stream", _stream, "data", "store", one_of=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '5 minutes'")
@@ -113,9 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _mart(ontime: str, carriers: str, traffic: str, epidemic: str, output: str, parallel: bool, wrap: Wrap) -> None:
+def _mart(parallel: bool, wrap: Wrap, infer: bool, epidemic: str, **paths: str) -> None:
     """Build the mart from CSV downloads and write it as CSV."""
-    run_mart_job(build_session(), ontime, carriers, traffic, epidemic, output, single_file=not parallel, wrap=wrap)
+    run_mart_job(build_session(), series=epidemic, **paths, single_file=not parallel, wrap=wrap, infer=infer)
 
 
 def _ingest(landing: str, carriers: str, output: str) -> None:
@@ -195,9 +196,7 @@ def _report(data: str, output: str, name: str, csv: bool) -> None:
 
 def _sql(data: str, output: str, statement: str, csv: bool) -> None:
     """Write the result of a SQL query over the mart, its stages and its inputs."""
-    spark = build_session()
-    register_views(spark, data)
-    _write(spark.sql(statement), output, csv)
+    _write(select_from_views(build_session(), data, statement), output, csv)
 
 
 def _export(table: str, output: str, csv: bool) -> None:

@@ -179,10 +179,5 @@ def route_month_fact_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_month_fact(*read_tables(spark, data_dir, "flights", "carriers", "segments"))
 
 
-def mart_from_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 36-column mart, straight from the typed tables."""
-    return build_mart(MartInputs.read(spark, data_dir))
-
-
 def _attach_both_ends(fact: DataFrame, series: DataFrame, eras: Eras) -> DataFrame:
     return attach_series(attach_series(fact, series, "origin", eras), series, "dest", eras)

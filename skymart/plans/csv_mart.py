@@ -28,14 +28,19 @@ def monthly_epidemic_from_csv(spark: SparkSession, series: str, dialect: Dialect
     return monthly_epidemic(csv_files.read_epidemic_csv(spark, series, dialect))
 
 
-def monthly_traffic_from_csv(spark: SparkSession, traffic: str, dialect: Dialect = DOWNLOADED) -> DataFrame:
+def monthly_traffic_from_csv(
+    spark: SparkSession, traffic: str, dialect: Dialect = DOWNLOADED, infer: bool = False
+) -> DataFrame:
     """Monthly domestic totals from the traffic files that match a path pattern."""
-    return monthly_traffic(csv_files.read_by_name(spark, traffic, TRAFFIC_REPORT, dialect))
+    return monthly_traffic(csv_files.read_by_name(spark, traffic, TRAFFIC_REPORT, dialect, infer))
 
 
-def monthly_ontime_from_csv(spark: SparkSession, ontime: str, carriers: str, dialect: Dialect = DOWNLOADED) -> Built:
+def monthly_ontime_from_csv(
+    spark: SparkSession, ontime: str, carriers: str, dialect: Dialect = DOWNLOADED, infer: bool = False
+) -> Built:
     """Monthly delay means from the on-time files that match a path pattern, named by the carrier lookup."""
-    punctuality, invalid_clocks = checked_punctuality(csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect))
+    flights = csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect, infer)
+    punctuality, invalid_clocks = checked_punctuality(flights)
     lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect)
     return Built(monthly_ontime(punctuality, lookup), invalid_clocks)
 
@@ -52,18 +57,19 @@ def run_mart_job(
     wrap: Wrap = "edge_hours",
     eras: Eras = ERAS,
     dialect: Dialect = DOWNLOADED,
+    infer: bool = False,
 ) -> Built:
     """Build the mart from four CSV inputs, write it to ``output`` and return it as written.
 
     The mart has a row per carrier, month and state pair, not per flight, and dashboard tools want it as one
     file; pass ``single_file=False`` to write it in parallel. If ``output`` exists the job fails before it
-    reads anything.
+    reads anything. ``infer`` guesses the types in the on-time and traffic files, see `csv_files.read_by_name`.
     """
     if Folder(spark, output).exists():
         raise FileExistsError(f"The output folder {output} exists.")
-    flights = csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect)
+    flights = csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect, infer)
     lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect)
-    traffic_months = monthly_traffic_from_csv(spark, traffic, dialect)
+    traffic_months = monthly_traffic_from_csv(spark, traffic, dialect, infer)
     series_months = monthly_epidemic_from_csv(spark, series, dialect)
 
     punctuality, invalid_clocks = checked_punctuality(flights, wrap)

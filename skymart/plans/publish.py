@@ -7,8 +7,7 @@ from skymart.operators.mart import ENDS, MartInputs, build_mart, corrected_mart
 from skymart.sources.catalog import declare_csv_table, from_files_like
 from skymart.sources.csv_files import add_csv_files, write_csv
 from skymart.sources.schemas import DASHBOARD_MART, DEST_STATES, ORIGIN_STATES
-from skymart.sources.tables import read_tables
-from skymart.sources.versioned import VersionedTable
+from skymart.sources.tables import publish_table, read_tables
 from skymart.workspace import new_folder
 
 # The tables of a dashboard folder. Each one's files begin with its name.
@@ -55,12 +54,8 @@ def dashboard_feed(spark: SparkSession, path: str, table_prefix: str) -> DataFra
 def publish_corrected_mart(
     flights: DataFrame, segments: DataFrame, epidemic: DataFrame, path: str, overwrite: bool = False
 ) -> DataFrame:
-    """Store `corrected_mart` as a typed table with one folder per year and return it as stored."""
-    table = VersionedTable(flights.sparkSession, path, ["year"])
-    if table.exists() and not overwrite:
-        raise FileExistsError(f"{path} holds a table, and overwriting it was not asked for.")
-    table.overwrite(corrected_mart(flights, segments, epidemic))
-    return table.read()
+    """Store `corrected_mart` as a plain Parquet table with one folder per year and return it as stored."""
+    return publish_table(corrected_mart(flights, segments, epidemic), path, ["year"], overwrite)
 
 
 def mart_external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,40 @@
 """The mart, its inputs and its stages as named relations for ad-hoc SQL."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Callable, Iterable
+from operator import attrgetter
+
+from pyspark.sql import DataFrame, SparkSession
 
 from skymart.operators.flights import monthly_ontime, route_punctuality
 from skymart.operators.mart import MartInputs, build_mart, corrected_mart, distinct_mart, route_month_fact
 from skymart.operators.traffic import monthly_traffic
 
+VIEWS: dict[str, Callable[[MartInputs], DataFrame]] = {
+    **{table: attrgetter(table) for table in MartInputs._fields},
+    "monthly_epidemic": MartInputs.series,
+    "monthly_ontime": lambda inputs: monthly_ontime(route_punctuality(inputs.flights), inputs.carriers),
+    "monthly_traffic": lambda inputs: monthly_traffic(inputs.segments),
+    "route_month_fact": lambda inputs: route_month_fact(inputs.flights, inputs.carriers, inputs.segments),
+    "mart": build_mart,
+    "distinct_mart": distinct_mart,
+    "corrected_mart": lambda inputs: corrected_mart(inputs.flights, inputs.segments, inputs.epidemic_daily),
+}
+
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Create the session's temporary views and return their names. Nothing is computed until one is queried."""
+def register_views(spark: SparkSession, data_dir: str, names: Iterable[str] = VIEWS) -> None:
+    """Create or replace the session's temporary views. Nothing is computed until one is queried."""
     inputs = MartInputs.read(spark, data_dir)
-    flights, carriers, segments, epidemic = inputs
-    views = inputs._asdict() | {
-        "monthly_epidemic": inputs.series(),
-        "monthly_ontime": monthly_ontime(route_punctuality(flights), carriers),
-        "monthly_traffic": monthly_traffic(segments),
-        "route_month_fact": route_month_fact(flights, carriers, segments),
-        "mart": build_mart(inputs),
-        "distinct_mart": distinct_mart(inputs),
-        "corrected_mart": corrected_mart(flights, segments, epidemic),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    for name in names:
+        VIEWS[name](inputs).createOrReplaceTempView(name)
+
+
+def select_from_views(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement, after registering those of the `VIEWS` that it mentions."""
+    register_views(spark, data_dir, VIEWS.keys() & re.findall(r"\w+", statement.lower()))
+    return spark.sql(statement)
+
+
+def mart_from_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 36-column mart, straight from the typed tables, as SQL users see it."""
+    return select_from_views(spark, data_dir, "SELECT * FROM mart")

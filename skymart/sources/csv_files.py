@@ -27,19 +27,28 @@ def read_by_position(spark: SparkSession, path: str, schema: T.StructType, diale
     return spark.read.options(**dialect).schema(schema).csv(path)
 
 
-def read_by_name(spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect = DOWNLOADED) -> DataFrame:
+def read_by_name(
+    spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect = DOWNLOADED, infer: bool = False
+) -> DataFrame:
     """Bind fields to ``schema`` by header name, ignoring case; ``path`` may be a pattern.
 
     Undeclared fields, such as the unnamed one after a trailing comma, are dropped, and absent ones are null.
     All files must share one layout: a file whose fields stand elsewhere fails the job instead of being
     misread. The jobs in `skymart.ingest` load files of mixed layouts.
+
+    With ``infer``, cells are read as the types that they look like and then converted to the declared ones. That
+    costs a pass, and accepts files that write whole numbers as 5.0.
     """
     declared = {name.lower(): data_type for name, data_type in types_of(schema).items()}
-    header = [name.lower() for name in spark.read.options(**dialect).csv(path).columns]
-    layout = T.StructType([T.StructField(name, declared.get(name, TEXT)) for name in header])
-    rows = read_by_position(spark, path, layout, {**dialect, "enforceSchema": "false"})
-    absent = {name: F.lit(None).cast(data_type) for name, data_type in declared.items() if name not in header}
-    return rows.withColumns(absent).select(*[f"`{name}`" for name in schema.names])
+    checked = {**dialect, "enforceSchema": "false"}
+    if infer:
+        rows = read_inferred(spark, path, checked)
+    else:
+        header = [name.lower() for name in spark.read.options(**dialect).csv(path).columns]
+        layout = T.StructType([T.StructField(name, declared.get(name, TEXT)) for name in header])
+        rows = read_by_position(spark, path, layout, checked)
+    cells = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
+    return rows.select(*[cells.get(f.name.lower(), F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect = DOWNLOADED) -> DataFrame:

@@ -10,12 +10,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path))
 
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
+    def parent_and_name(self) -> tuple["Folder", str]:
+        """The folder around this one, and what this one is called in it."""
+        path = self._file_system.makeQualified(self._hadoop_path(self.path))
+        return Folder(self._spark, path.getParent().toString()), path.getName()
+
     def size(self) -> int:
         """The bytes of all files in or below it."""
         return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
@@ -48,7 +57,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a file, never replacing another."""
+        """Rename a file or folder, never replacing another."""
         target = self._child(new_name)
         if self._file_system.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")

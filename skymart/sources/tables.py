@@ -1,7 +1,11 @@
 """The typed Parquet tables: one ``<name>.parquet`` file or folder each in a data folder."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skymart.sources.files import Folder
 from skymart.sources.schemas import TABLES
 
 
@@ -18,3 +22,23 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as stored. Fails if ``path`` exists."""
     rows.write.parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_table(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: bool = False) -> DataFrame:
+    """Write ``rows`` as a plain partitioned Parquet table that any tool can read, and return them as stored.
+
+    A table that exists is replaced only with ``overwrite``. The new one is then finished beside it before the two
+    change places, so a failing job leaves the old one in place. The old one is kept as ``<path>.replaced-<id>``.
+    """
+    folder, edition = Folder(rows.sparkSession, path), uuid.uuid4().hex
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    if not folder.glob("*"):
+        writer.parquet(path, mode="append")
+    elif overwrite:
+        parent, name = folder.parent_and_name()
+        writer.parquet(f"{parent.path}/{name}.new-{edition}")
+        parent.rename(name, f"{name}.replaced-{edition}")
+        parent.rename(f"{name}.new-{edition}", name)
+    else:
+        raise FileExistsError(f"{path} holds a table, and overwriting it was not asked for.")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -71,12 +71,17 @@ def test_ingest(landing, output):
     assert list(pd.read_parquet(output / "mart").arr_delay) == [-1340]
 
 
-@pytest.mark.parametrize("command", [["backfill"], ["corrected"], ["refresh", "--build-before", "2021-07-01"]])
+@pytest.mark.parametrize("command", [["backfill"], ["refresh", "--build-before", "2021-07-01"]])
 def test_stored_marts(spark, data, output, command):
     run(*command, data, output)
     assert values(VersionedTable(spark, str(output)).read(), "year", "passengers") == [(2019, 50)]
 
 
+def test_corrected_mart_is_a_plain_table(spark, data, output):
+    run("corrected", data, output)
+    assert values(spark.read.parquet(str(output)), "year", "passengers") == [(2019, 50)]
+
+
 def test_validate_upsert_twice_and_export(data, output, capsys):
     run("validate", data, output)
     for _ in range(2):

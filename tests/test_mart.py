@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from skymart.definitions import definition
 from skymart.eras import Eras
-from skymart.operators.mart import MartInputs, build_mart
+from skymart.operators.mart import MartInputs, build_mart, corrected_mart
 from skymart.plans import csv_mart, publish
 from skymart.plans.views import register_views
 from skymart.sources import csv_files
 from skymart.sources.schemas import CODE_LOOKUP, EPIDEMIC_DAILY, EPIDEMIC_HEADER_NAMES, MART, TABLES
-from skymart.sources.tables import read_tables
+from skymart.sources.tables import publish_table, read_tables
 from tests.comparison import assert_same_rows, plan_of, run_sql, values
 from tests.made_up import flight, frame, segment, series_day, table
 
@@ -141,12 +141,20 @@ def test_dashboard_tables_share_a_folder_whatever_it_is_called(spark, published,
 
 def test_corrected_mart_is_overwritten_only_on_request(spark, small_sample_dir, tmp_path):
     flights, *others = read_tables(spark, small_sample_dir, "flights", "segments", "epidemic_daily")
-    publish.publish_corrected_mart(flights, *others, str(tmp_path))
-    assert sorted(path.name for path in tmp_path.rglob("year=*")) == [f"year={year}" for year in range(2018, 2022)]
+    path = tmp_path / "corrected"
+    publish.publish_corrected_mart(flights, *others, str(path))
     with pytest.raises(FileExistsError):
-        publish.publish_corrected_mart(flights, *others, str(tmp_path))
-    replaced = publish.publish_corrected_mart(flights.where("year = 2021"), *others, str(tmp_path), overwrite=True)
-    assert set(values(replaced, "year")) == {(2021,)}
+        publish.publish_corrected_mart(flights, *others, str(path))
+    failing = spark.range(1).selectExpr("id", "int(raise_error('stopped by the test')) AS n")
+    with pytest.raises(Exception, match="stopped by the test"):
+        publish_table(failing, str(path), ["id"], overwrite=True)
+    assert sorted(folder.name for folder in path.rglob("year=*")) == [f"year={year}" for year in range(2018, 2022)]
+
+    latest = flights.where("year >= 2021")
+    publish.publish_corrected_mart(latest, *others, str(path), overwrite=True)
+    assert list(path.rglob("year=*")) == [path / "year=2021"]
+    expected = corrected_mart(latest, *others)
+    assert_same_rows(spark.read.parquet(str(path)).select(*expected.columns), expected)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -200,3 +208,12 @@ def test_inferred_layout(spark, downloads):
     inferred = csv_files.read_inferred(spark, downloads[0])
     assert inferred.columns[-1] == "_c38"
     assert inferred.agg(F.min("dep_time")).first()[0] == 5
+
+
+def test_inference_builds_the_same_mart_and_accepts_whole_numbers_with_decimals(spark, downloads, published, tmp_path):
+    inferred = csv_mart.run_mart_job(spark, *downloads, str(tmp_path / "mart"), infer=True)
+    assert_same_rows(inferred.rows, published[1].rows)
+    (tmp_path / "traffic.csv").write_text("YEAR,DATA_SOURCE\n2020.0,DU\n")
+    for infer, year in ((False, None), (True, 2020)):
+        traffic = csv_mart.monthly_traffic_from_csv(spark, str(tmp_path / "traffic.csv"), infer=infer)
+        assert values(traffic, "year") == [(year,)]
