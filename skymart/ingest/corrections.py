@@ -1,12 +1,14 @@
 """One current row per flight, kept up to date as carriers resend and correct their records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import year_month
 from skymart.operators.flights import current_flights
 from skymart.sources.tables import read_table
-from skymart.sources.versioned import VersionedTable
+from skymart.sources.versioned import Partition, VersionedTable
 from skymart.workspace import new_folder
 
 # Everything that landed up to this year counts as the first delivery.
@@ -17,7 +19,7 @@ class CurrentFlights:
     """A table stored by the month of ``fl_date``, which is part of a flight's key and so never corrected."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, {"flight_month": year_month(F.col("fl_date"))})
+        self._table = VersionedTable(spark, path, {"flight_month": _flight_month()})
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -28,16 +30,33 @@ class CurrentFlights:
         The record that landed last wins, so deliveries may be merged in any order and more than once. A merge
         that is stopped leaves the table as it was.
         """
-        months = self._table.partitions_of(delivery)
-        records = delivery.unionByName(self._table.read(months)) if self._table.exists() else delivery
-        self._table.replace(current_flights(records), months)
+        self._merge(delivery, self._table.partitions_of(delivery))
 
     def merge_history(self, flights: DataFrame, first_year: int = FIRST_DELIVERY_YEAR) -> None:
         """Merge the records of several years, one year of landing at a time, so that a stop loses little work."""
-        delivery = F.greatest(F.year("landed_at"), F.lit(first_year))
-        (years,) = flights.agg(F.collect_set(delivery)).first()
-        for year in sorted({first_year, *years}):
-            self.merge(flights.where(delivery == year))
+        for delivery, months in yearly_deliveries(flights, first_year):
+            self._merge(delivery, months)
+
+    def _merge(self, delivery: DataFrame, months: Collection[Partition]) -> None:
+        records = delivery.unionByName(self._table.read(months)) if self._table.exists() else delivery
+        self._table.replace(current_flights(records), months)
+
+
+def yearly_deliveries(flights: DataFrame, first_year: int) -> list[tuple[DataFrame, set[Partition]]]:
+    """The records that landed up to ``first_year`` and in each later year, with the months they were flown in.
+
+    One pass over two columns finds all the months. A delivery is a range of the bare ``landed_at``, which
+    reaches the scan.
+    """
+    landed_at = F.col("landed_at")
+    found = flights.groupBy(F.greatest(F.year(landed_at), F.lit(first_year))).agg(F.collect_set(_flight_month()))
+
+    def landed_in(year: int) -> Column:
+        start, end = (F.lit(f"{year}-{moment}").cast("timestamp_ntz") for moment in ("01-01", "12-31 23:59:59.999999"))
+        return (landed_at <= end) | landed_at.isNull() if year == first_year else landed_at.between(start, end)
+
+    months = {first_year: []} | dict(found.collect())
+    return [(flights.where(landed_in(year)), {(month,) for month in months[year]}) for year in sorted(months)]
 
 
 def flight_corrections_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +64,7 @@ def flight_corrections_upsert_query(spark: SparkSession, data_dir: str) -> DataF
     table = CurrentFlights(spark, new_folder(spark, "current_flights"))
     table.merge_history(read_table(spark, data_dir, "flights"))
     return table.read()
+
+
+def _flight_month() -> Column:
+    return year_month(F.col("fl_date"))

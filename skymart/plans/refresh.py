@@ -20,7 +20,8 @@ FIRST_BUILD_BEFORE = datetime.datetime(2021, 7, 1)
 class MonthlyMart:
     """The mart stored by year and month, with a 37th column ``refreshed`` that marks rebuilt months.
 
-    The store remembers the moment up to which it has taken in reports, so a refresh needs no dates.
+    For each input table and month, the store remembers how many reports it has taken in and when the newest one
+    landed. So a refresh needs no dates, and notices a new report whatever its stamp.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,23 +32,22 @@ class MonthlyMart:
 
     def build(self, inputs: MartInputs, landed_before: datetime.datetime) -> None:
         """Store the whole mart from the reports that landed before the given moment."""
-        mart = build_mart(inputs.where(F.col("landed_at") < _moment(landed_before.isoformat())))
-        self._table.overwrite(mart.withColumn("refreshed", F.lit(False)), landed_before=landed_before.isoformat())
+        landed = inputs.where(F.col("landed_at") < F.lit(landed_before.isoformat()).cast("timestamp_ntz"))
+        self._table.overwrite(build_mart(landed).withColumn("refreshed", F.lit(False)), tallies=_tallies(landed))
 
     def refresh(self, inputs: MartInputs) -> list[Partition]:
-        """Rebuild each (year, month) for which reports have landed since the last run, and return those.
+        """Rebuild each (year, month) whose reports have changed since the last run, and return those.
 
         ``inputs`` are the whole tables, because a month is rebuilt from all its rows. A change to the carrier
         lookup or the epidemic series touches no month by itself; it calls for `build`.
         """
         if not self._table.exists():
             raise FileNotFoundError("The mart must be built before it can be refreshed.")
-        newest = _newest_landing_per_month(inputs, since=self._table.notes()["landed_before"])
-        months = sorted(newest)
+        tallies, stored = _tallies(inputs), map(tuple, self._table.notes().get("tallies", []))
+        months = sorted({(year, month) for year, month, *_ in set(tallies).symmetric_difference(stored)})
         if months:
             mart = build_mart(inputs.where(_in_months(months))).withColumn("refreshed", F.lit(True))
-            landed_before = max(newest.values()) + datetime.timedelta(microseconds=1)
-            self._table.replace(mart, months, landed_before=landed_before.isoformat())
+            self._table.replace(mart, months, tallies=tallies)
         log.info("Refreshed %d months of the mart.", len(months))
         return months
 
@@ -60,13 +60,15 @@ def mart_incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFr
     return mart.read()
 
 
-def _newest_landing_per_month(inputs: MartInputs, since: str) -> dict[Partition, datetime.datetime]:
-    """Has an entry per month of the mart's years at most."""
-    new = inputs.where((F.col("landed_at") >= _moment(since)) & F.col("year").isin(*ERAS.years))
-    columns = ["year", "month", "landed_at"]
-    landings = new.flights.select(*columns).union(new.segments.select(*columns))
-    newest = landings.groupBy("year", "month").agg(F.max("landed_at"))
-    return {(year, month): landed_at for year, month, landed_at in newest.collect()}
+def _tallies(inputs: MartInputs) -> list[tuple]:
+    """Year, month, table, number of reports and newest landing: at most two entries per month of the mart's years."""
+    in_mart = inputs.where(F.col("year").isin(*ERAS.years))
+    flights, segments = (
+        reports.select("year", "month", F.lit(name).alias("table"), "landed_at")
+        for name, reports in (("flights", in_mart.flights), ("segments", in_mart.segments))
+    )
+    counted = flights.union(segments).groupBy("year", "month", "table")
+    return list(map(tuple, counted.agg(F.count("*"), F.max("landed_at").cast("string")).collect()))
 
 
 def _in_months(months: list[Partition]) -> Column:
@@ -75,7 +77,3 @@ def _in_months(months: list[Partition]) -> Column:
         (F.col("year") == year) & F.col("month").isin([month for its_year, month in months if its_year == year])
         for year in sorted({year for year, _ in months})
     )
-
-
-def _moment(iso_text: str) -> Column:
-    return F.lit(iso_text).cast("timestamp_ntz")

@@ -45,9 +45,10 @@ class VersionedTable:
         self._commits = Folder(spark, f"{path}/commits")
         self._partition_columns = list(partition_by)
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
+        self._known_commit = _NO_COMMIT
 
     def exists(self) -> bool:
-        return bool(self._commits.glob("*.json"))
+        return self._last_commit() is not _NO_COMMIT
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note that a change has left."""
@@ -124,7 +125,7 @@ class VersionedTable:
     def _commit(self, previous: _Commit, schema: T.StructType, folders: list[str], notes: dict[str, Any]) -> None:
         version, notes = previous["version"] + 1, previous["notes"] | notes
         commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "notes": notes}
-        self._commits.create_text(f"{version:010d}.json", json.dumps(commit))
+        self._commits.create_text(_commit_name(version), json.dumps(commit))
 
     def _partition_values(self) -> list[Column]:
         return [self._derived.get(name, F.col(name)).alias(name) for name in self._partition_columns]
@@ -133,8 +134,20 @@ class VersionedTable:
         return self._data.glob(write + "/*=*" * levels)
 
     def _last_commit(self) -> _Commit:
-        names = self._commits.glob("*.json")
-        return json.loads(self._commits.read_text(names[-1])) if names else _NO_COMMIT
+        """Versions have no gaps, so strides that double and halve find the newest without listing them all."""
+        version, stride = self._known_commit["version"], 1
+        while stride:
+            if self._commits.holds(_commit_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version != self._known_commit["version"]:
+            self._known_commit = json.loads(self._commits.read_text(_commit_name(version)))
+        return self._known_commit
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -1,14 +1,19 @@
 """Tables that are kept between runs: what a change touches, and what a stop or a repeat leaves behind."""
 
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from skymart.ingest.corrections import CurrentFlights
+from skymart.ingest.corrections import CurrentFlights, yearly_deliveries
 from skymart.operators.mart import MartInputs, build_mart
 from skymart.plans.backfill import Backfill
 from skymart.plans.refresh import MonthlyMart
+from skymart.sources.files import Folder
+from skymart.sources.tables import read_table
 from skymart.sources.versioned import VersionedTable
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, plan_of, values
 from tests.made_up import flight, frame, moment, segment, series_day, table
 
 
@@ -64,6 +69,41 @@ def test_refresh_rebuilds_only_the_touched_months(spark, tmp_path):
     assert "month=3" in untouched
 
 
+def test_refresh_takes_in_reports_stamped_before_or_with_the_newest_one(spark, tmp_path):
+    flights, segments = [flight(1), flight(2, landed_at=moment("2021-08-02"))], [segment()]
+    mart = MonthlyMart(spark, str(tmp_path))
+    mart.build(mart_inputs(spark, flights, segments), moment("2021-08-03"))
+    for stamp in ("2021-08-01", "2021-08-02", "2021-08-02"):
+        segments.append(segment(landed_at=moment(stamp)))
+        inputs = mart_inputs(spark, flights, segments)
+        assert mart.refresh(inputs) == [(2020, 3)]
+        assert_same_rows(mart.read().drop("refreshed"), build_mart(inputs))
+
+
+def test_newest_of_many_commits_is_found_with_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "commits").mkdir()
+    for version in range(1, 2001):
+        commit = {"version": version, "notes": {"n": version}}
+        (tmp_path / "commits" / f"{version:010d}.json").write_text(json.dumps(commit))
+    probes, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: probes.append(name) or holds(folder, name))
+    monkeypatch.delattr(Folder, "glob")
+    stored = VersionedTable(spark, str(tmp_path))
+    assert stored.notes() == {"n": 2000} and len(probes) < 60
+    probes.clear()
+    assert stored.exists() and len(probes) == 1
+
+
+def test_yearly_deliveries_reach_the_scan_and_know_their_months(spark, small_sample_dir):
+    flights = read_table(spark, small_sample_dir, "flights")
+    deliveries = yearly_deliveries(flights, 2019)
+    days = [values(delivery, "fl_date") for delivery, _ in deliveries]
+    assert len(deliveries) > 2 and sum(map(len, days)) == flights.count()
+    for (delivery, months), its_days in zip(deliveries, days):
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(landed_at", plan_of(delivery, "formatted"))
+        assert months == {(day.year * 100 + day.month,) for (day,) in its_days}
+
+
 def test_backfill_resumes_after_a_stop(spark, tmp_path, stopped_before_commit):
     years = (2018, 2020, 2021)
     inputs = mart_inputs(spark, [flight(year, f"{year}-03-02") for year in years], [segment(year) for year in years])
