@@ -1,6 +1,7 @@
-"""Aggregates that Spark keeps as streaming state and that are upserted as they change.
+"""Aggregates that are kept current in tables stored by month, so a batch rewrites only the months it touches.
 
-Each batch is pre-aggregated before its shuffle, and the state has a row per group, not per flight.
+Each batch is pre-aggregated before its shuffle. The monthly aggregates are streaming state with a row per route
+and month. The far more numerous delay windows have no state besides their table.
 """
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 
 from skymart.functions.clocks import local_time
 from skymart.functions.dates import year_month
-from skymart.operators.flights import LATE_MINUTES, ROUTE_MONTH, operated_flights, route_punctuality
+from skymart.operators.flights import CLOCKS, LATE_MINUTES, ROUTE_MONTH, operated_flights, route_punctuality
 from skymart.operators.traffic import is_domestic
 from skymart.sources.versioned import VersionedTable
-from skymart.streaming.runner import keep_upserted
+from skymart.streaming.runner import keep_upserted, run_into_table
 
 ALERT_WINDOW = "3 hours"
 ALERT_SLIDE = "1 hour"
 ALERT_MIN_LATE_FLIGHTS = 3
 
+_WINDOW_KEY = ("origin", "window_start")
+_WINDOW_SUMS = ("flights", "late_flights", "delay_minutes")
+
 
 def route_month_join(flights: DataFrame, segments: DataFrame) -> DataFrame:
     """Punctuality and domestic traffic per carrier, month and state pair that occurs on both sides.
@@ -46,30 +50,28 @@ def route_month_join(flights: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def airport_delay_windows(flights: DataFrame) -> DataFrame:
-    """Departures per airport in sliding three-hour windows of the timetable.
-
-    ``alert`` is raised when at least three of them, and at least half, left late.
-    """
+def delay_window_sums(flights: DataFrame) -> DataFrame:
+    """Departures, late ones and their minutes per airport in sliding three-hour windows of the timetable."""
     window = F.window(local_time(F.col("fl_date"), F.col("crs_dep_time")), ALERT_WINDOW, ALERT_SLIDE)
-    late = F.col("late_flights")
     return (
         operated_flights(flights)
         .dropna(subset="dep_minutes")
-        .groupBy("origin", window)
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if(F.col("dep_minutes") >= LATE_MINUTES).alias("late_flights"),
-            F.avg("dep_minutes").alias("mean_delay"),
-        )
-        .select("origin", F.col("window.start").alias("window_start"), "flights", late, "mean_delay")
-        .withColumn("alert", (late >= ALERT_MIN_LATE_FLIGHTS) & (late * 2 >= F.col("flights")))
+        .groupBy("origin", window["start"].alias("window_start"))
+        .agg(F.count("*"), F.count_if(F.col("dep_minutes") >= LATE_MINUTES), F.sum("dep_minutes"))
+        .toDF(*_WINDOW_KEY, *_WINDOW_SUMS)
     )
 
 
+def with_alerts(sums: DataFrame) -> DataFrame:
+    """Add ``mean_delay``, and an ``alert`` where at least three of a window's flights, and at least half, left late."""
+    late, flights = F.col("late_flights"), F.col("flights")
+    alert = (late >= ALERT_MIN_LATE_FLIGHTS) & (late * 2 >= flights)
+    return sums.withColumns({"mean_delay": F.col("delay_minutes") / flights, "alert": alert})
+
+
 def maintain_monthly_ontime(flights: DataFrame, path: str, interval: str | None = None) -> DataFrame:
     """Keep the monthly delay means per carrier and state pair current while on-time records arrive."""
-    table = VersionedTable(flights.sparkSession, f"{path}/table", ["year"])
+    table = VersionedTable(flights.sparkSession, f"{path}/table", ["year", "month"])
     return keep_upserted(route_punctuality(flights).drop("invalid_clocks"), ROUTE_MONTH, table, path, interval)
 
 
@@ -77,12 +79,22 @@ def maintain_route_month_join(
     flights: DataFrame, segments: DataFrame, path: str, interval: str | None = None
 ) -> DataFrame:
     """Keep `route_month_join` current while both kinds of report arrive on their own schedules."""
-    table = VersionedTable(flights.sparkSession, f"{path}/table", ["year"])
+    table = VersionedTable(flights.sparkSession, f"{path}/table", ["year", "month"])
     keys = ["carrier", "year", "month", "origin_state_nm", "dest_state_nm"]
     return keep_upserted(route_month_join(flights, segments), keys, table, path, interval)
 
 
 def maintain_delay_alerts(flights: DataFrame, path: str, interval: str | None = None) -> DataFrame:
-    """Keep `airport_delay_windows` current while on-time records arrive."""
+    """Keep the airports' delay windows and alerts current: each batch is summed alone and added to the table."""
     table = VersionedTable(flights.sparkSession, f"{path}/table", {"window_month": year_month(F.col("window_start"))})
-    return keep_upserted(airport_delay_windows(flights), ["origin", "window_start"], table, path, interval)
+
+    def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        windows = stored.unionByName(changes).groupBy(*_WINDOW_KEY)
+        return with_alerts(windows.agg(*[F.sum(name).alias(name) for name in _WINDOW_SUMS]))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(with_alerts(delay_window_sums(batch)), add_up, batch_id=batch_id)
+
+    table.create_if_missing(with_alerts(delay_window_sums(flights)).schema)
+    departures = flights.select("origin", "fl_date", "cancelled", *CLOCKS)
+    return run_into_table(departures, table, add_batch, path, interval).drop("delay_minutes")

@@ -1,15 +1,21 @@
 """Monthly epidemic sums that follow the fetches of the series as they land."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import year_month
+from skymart.functions.measures import total
 from skymart.ingest.series import accepted_lines, newest_figures
 from skymart.operators.epidemic import MONTHLY_NAMES
+from skymart.sources.landing import in_family
 from skymart.sources.schemas import INT, LONG, TEXT, layout
 from skymart.sources.versioned import VersionedTable
 from skymart.streaming.runner import run_into_table
 
+log = logging.getLogger(__name__)
+
 _MONTHLY_SUMS = layout(
     {"state": TEXT, "year": INT, "month": INT, "days_reported": INT, **dict.fromkeys(MONTHLY_NAMES.values(), LONG)}
 )
@@ -29,6 +35,9 @@ def maintain_monthly_epidemic(landed_lines: DataFrame, path: str, interval: str
     A revision has to replace a day's earlier contribution, which a running sum can't do. So the newest line
     of each state and day is kept in ``<path>/days``, and the months that a batch touches are summed again. An
     older fetch that arrives late loses to the stored lines, so repeating a half-done batch is harmless.
+
+    Lines that arrive without their file's header can't be read. They are logged, and counted in the note
+    ``headerless_lines`` of ``<path>/table``; delivering such a file again whole takes them in.
     """
     spark = landed_lines.sparkSession
     days = VersionedTable(spark, f"{path}/days", {"report_month": year_month(F.col("date"))})
@@ -37,7 +46,17 @@ def maintain_monthly_epidemic(landed_lines: DataFrame, path: str, interval: str
     def revise(lines: DataFrame, batch_id: int) -> None:
         fetched = newest_figures(accepted_lines(lines))
         touched = days.merge(fetched, lambda stored, changes: newest_figures(stored.unionByName(changes)))
-        months.replace(monthly_sums(days.read(touched)), touched, batch_id=batch_id)
+        headerless = months.notes().get("headerless_lines", 0) + _report_headerless(lines)
+        months.replace(monthly_sums(days.read(touched)), touched, batch_id=batch_id, headerless_lines=headerless)
 
     months.create_if_missing(_MONTHLY_SUMS)
     return run_into_table(landed_lines, months, revise, path, interval)
+
+
+def _report_headerless(lines: DataFrame) -> int:
+    files = lines.where(in_family("series")).groupBy("file_path")
+    parts = files.agg(F.count("*").alias("lines"), F.bool_or(F.col("line_no") == 1).alias("has_header"))
+    count, example = parts.where(~F.col("has_header")).agg(total(F.col("lines")), F.min("file_path")).first()
+    if count:
+        log.warning("Left out %d epidemic lines that came without their header, such as those of %s.", count, example)
+    return count

@@ -76,13 +76,28 @@ def test_either_side_of_the_join_waits_for_the_other(spark, flights, store, tmp_
     assert values(joined, "year", "flights", "segment_rows", "passengers") == [(2018, 1, 1, 50), (2020, 2, 2, 100)]
 
 
-def test_late_punctual_flights_lift_an_alert(flights, store):
+@pytest.mark.parametrize("job", ["maintain_monthly_ontime", "maintain_route_month_join", "maintain_delay_alerts"])
+def test_one_late_record_rewrites_one_month(spark, flights, store, tmp_path, job):
+    segments = Inbox(spark, tmp_path, "segments")
+    segments.deliver(*[segment(month=month) for month in (3, 4, 5)])
+    streams = [flights.stream, segments.stream] if "join" in job else [flights.stream]
+    flights.deliver(*[flight(month, f"2020-0{month}-02") for month in (3, 4, 5)])
+    before = set(getattr(aggregates, job)(*streams, store).inputFiles())
+    flights.deliver(flight(9, "2020-04-09"))
+    after = set(getattr(aggregates, job)(*streams, store).inputFiles())
+    assert (len(after & before), len(after - before)) == (2, 1)
+
+
+def test_late_punctual_flights_lift_an_alert(flights, store, monkeypatch):
     flights.deliver(*[flight(number, dep_time=915) for number in range(3)])
     alerts = aggregates.maintain_delay_alerts(flights.stream, store).where("alert")
     assert [start.hour for (start,) in values(alerts, "window_start")] == [7, 8, 9]
     flights.deliver(*[flight(number, crs_dep_time=1000, dep_time=1000) for number in range(3, 7)])
-    alerts = aggregates.maintain_delay_alerts(flights.stream, store).where("alert")
-    assert [start.hour for (start,) in values(alerts, "window_start")] == [7]
+    run_and_stop_after_commit(monkeypatch, aggregates.maintain_delay_alerts, flights.stream, store)
+    windows = values(aggregates.maintain_delay_alerts(flights.stream, store), "window_start", "mean_delay", "alert")
+    expected = [(7, 15, True), (8, 45 / 7, False), (9, 45 / 7, False), (10, 0, False)]
+    assert [(start.hour, *figures) for start, *figures in windows] == expected
+    assert not Path(store, "progress", "state").exists()
 
 
 def test_a_late_cancellation_bridges_bursts_across_a_month_end(flights, store, monkeypatch):
@@ -135,6 +150,17 @@ def test_a_revision_replaces_its_day_and_a_late_older_fetch_does_not(spark, stor
     assert values(series.maintain_monthly_epidemic(inbox.stream, store), "days_reported", "newcases") == [(2, 21)]
 
 
+def test_lines_that_arrive_without_their_header_are_reported(spark, store, tmp_path, caplog):
+    days = ["2020-03-01,AA,1", "2020-03-02,AA,2", "2020-03-03,AA,3"]
+    lines = landed_file("series/a.csv", "2020-04-01", "date,state,actuals.newCases", *days)
+    inbox = Inbox(spark, tmp_path, "landed_lines")
+    inbox.deliver(*lines[:2])
+    inbox.deliver(*lines[2:])
+    assert values(series.maintain_monthly_epidemic(inbox.stream, store), "days_reported") == [(1,)]
+    assert VersionedTable(spark, f"{store}/table").notes()["headerless_lines"] == 2
+    assert "landing/series/a.csv" in caplog.text
+
+
 def test_a_table_that_is_ahead_of_the_saved_progress_is_refused(spark, flights, store):
     VersionedTable(spark, f"{store}/table").append(spark.range(1), batch_id=7)
     flights.deliver(flight(1))
