@@ -13,13 +13,17 @@ from skymart.sources.versioned import VersionedTable
 from skymart.workspace import checkpoint_and_measure, new_folder
 
 
-def ingest_ontime(landed_lines: DataFrame, path: str) -> Sifted:
+def ingest_ontime(landed_lines: DataFrame, path: str, skip_copies: bool = False) -> Sifted:
     """Store the on-time downloads as a typed table by year and month, beside a quarantine.
 
-    The quarantine has each unreadable line's file, number and text, and the reason in ``status``.
+    The quarantine has each unreadable line's file, number and text, and the reason in ``status``. With
+    ``skip_copies``, a file that repeats the content of an earlier upload is left out.
     """
     lines = landed_lines.where(in_family("delay"))
-    records = read_records(lines, headers_of(lines), ONTIME_REPORT)
+    headers = headers_of(lines)
+    if skip_copies:
+        headers = headers.join(_first_uploads(lines), "file_path", "left_semi")
+    records = read_records(lines, headers, ONTIME_REPORT)
     stored = write_sifted(records, F.col("status") == "ok", path, partition_by=["year", "month"])
     return Sifted(stored.clean.drop("line"), stored.quarantined.select(*QUARANTINE_COLUMNS))
 
@@ -38,7 +42,7 @@ def ingest_traffic(landed_lines: DataFrame, path: str) -> Sifted:
     table = VersionedTable(spark, f"{path}/records", {"quarantined": is_quarantined, "load_no": F.lit(load_no)})
 
     lines = landed_lines.where(in_family("passengers"))
-    new_files = originals(file_summaries(lines)).select(F.col("original").alias("file_path"), *CONTENT_KEY)
+    new_files = _first_uploads(lines)
     if ledger.exists():
         new_files = new_files.join(ledger.read(), list(CONTENT_KEY), "left_anti").select(*new_files.columns)
     new_files, file_count = checkpoint_and_measure(new_files, F.count("*"))
@@ -64,3 +68,7 @@ def ontime_csv_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_csv_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable landed traffic records, each file once even if it was uploaded twice."""
     return ingest_traffic(read_table(spark, data_dir, "landed_lines"), new_folder(spark, "traffic")).clean
+
+
+def _first_uploads(lines: DataFrame) -> DataFrame:
+    return originals(file_summaries(lines)).select(F.col("original").alias("file_path"), *CONTENT_KEY)

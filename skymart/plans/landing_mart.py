@@ -14,10 +14,10 @@ from skymart.workspace import new_folder
 def run_landing_job(landed_lines: DataFrame, carriers: DataFrame, path: str) -> DataFrame:
     """Load the three kinds of delivery into typed tables, build the mart from these and return it as stored.
 
-    Unlike `run_mart_job` this copes with files of differing layouts, damaged lines, repeated traffic uploads
+    Unlike `run_mart_job` this copes with files of differing layouts, damaged lines, repeated uploads
     and revised epidemic figures. ``path`` receives ``ontime``, ``traffic``, ``series`` and ``mart``.
     """
-    flights = ingest_ontime(landed_lines, f"{path}/ontime").clean
+    flights = ingest_ontime(landed_lines, f"{path}/ontime", skip_copies=True).clean
     segments = ingest_traffic(landed_lines, f"{path}/traffic").clean
     series = VersionedTable(landed_lines.sparkSession, f"{path}/series")
     store_current_series(landed_lines, series)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.functions.measures import added, any_null, any_of, names_that_hold, or_zero, total
 from skymart.functions.names import DATA_SOURCE_LABELS
 from skymart.operators.flights import ARRIVAL_ORDER, CLOCKS, DELAY_CAUSES, FLIGHT_KEY, has_invalid_clock
-from skymart.operators.joins import lookup_join
+from skymart.operators.joins import counted_join
 from skymart.operators.traffic import STATE_COLUMNS, is_domestic
 from skymart.sources.quarantine import Sifted, write_sifted
 from skymart.sources.schemas import TRAFFIC_REPORT
@@ -16,8 +16,6 @@ from skymart.workspace import new_folder
 CAUSE_TOLERANCE_MINUTES = 0.5
 TRAFFIC_MEASURES = ("passengers", "seats", "freight", "mail", "distance")
 
-_PIECES_PER_FLIGHT = 4096
-
 
 def flight_faults() -> dict[str, Column]:
     """The faults that an on-time record can have by itself."""
@@ -44,16 +42,20 @@ def traffic_faults() -> dict[str, Column]:
     }
 
 
-def validate_flights(flights: DataFrame, path: str) -> Sifted:
-    """Store the sound on-time records, and the others with an array of ``reasons``.
+def with_flight_reasons(flights: DataFrame) -> DataFrame:
+    """The on-time records with an array of the ``reasons`` to quarantine them.
 
     Besides `flight_faults`, a record is ``superseded`` once a later one for the same flight has landed. Only
     the few flights that were sent more than once have to be looked up for that.
     """
-    piece = F.pmod(F.xxhash64("record_id"), F.lit(_PIECES_PER_FLIGHT))
-    marked = lookup_join(flights, _resent_flights(flights), FLIGHT_KEY, piece, how="left")
+    marked = counted_join(flights, _resent_flights(flights), FLIGHT_KEY, "records", F.xxhash64("record_id"), "left")
     faults = flight_faults() | {"superseded": F.col("record_id") != F.col("current_id")}
-    return _write_by_reasons(marked.select(*flights.columns, names_that_hold(faults).alias("reasons")), path)
+    return marked.select(*flights.columns, names_that_hold(faults).alias("reasons"))
+
+
+def validate_flights(flights: DataFrame, path: str) -> Sifted:
+    """Store the sound on-time records, and the others with an array of ``reasons``."""
+    return _write_by_reasons(with_flight_reasons(flights), path)
 
 
 def validate_traffic(segments: DataFrame, path: str) -> Sifted:
@@ -91,12 +93,12 @@ def traffic_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resent_flights(flights: DataFrame) -> DataFrame:
-    """The key of each flight with several records, and ``current_id``, the record that landed last."""
+    """The key of each flight with several ``records``, and ``current_id``, the record that landed last."""
     return (
         flights.groupBy(F.xxhash64(*FLIGHT_KEY), *FLIGHT_KEY)
         .agg(F.max_by("record_id", F.struct(*ARRIVAL_ORDER)).alias("current_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
-        .select(*FLIGHT_KEY, "current_id")
+        .select(*FLIGHT_KEY, "current_id", "records")
     )
 
 

@@ -1,19 +1,21 @@
 """What the loading and validating jobs store. All files, the damaged ones included, are made up."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from skymart import settings
 from skymart.definitions import definition
 from skymart.ingest import reports, series
 from skymart.operators.epidemic import state_days
-from skymart.plans.landing_mart import mart_from_landing_query
-from skymart.quality.validation import validate_flights, validate_traffic
+from skymart.plans.landing_mart import mart_from_landing_query, run_landing_job
+from skymart.quality.validation import validate_flights, validate_traffic, with_flight_reasons
 from skymart.sources.landing import read_landing_folder
 from skymart.sources.versioned import VersionedTable
 from tests.awkward_tables import write_tables
-from tests.comparison import assert_same_rows, run_sql, values
+from tests.comparison import assert_same_rows, plan_of, run_sql, values
 from tests.made_up import flight, landed_file, moment, segment, series_day, table
 
 
@@ -88,12 +90,13 @@ def test_merging_fetches_again_changes_no_figure(spark, fetches, tmp_path):
 
 
 def test_mart_from_landing_is_the_mart_of_the_loaded_tables(spark, sample_dir, tmp_path):
-    ontime, traffic, days = (
+    ontime, traffic, days, files = (
         run_sql(definition(name), sample_dir).to_pylist()
-        for name in ("ontime_records", "traffic_records", "current_series")
+        for name in ("ontime_records", "traffic_records", "current_series", "file_manifest")
     )
+    copies = {file["file_path"] for file in files if file["copy_of"]}
     loaded = {
-        "flights": [row for row in ontime if row["status"] == "ok"],
+        "flights": [row for row in ontime if row["status"] == "ok" and row["file_path"] not in copies],
         "segments": traffic,
         "epidemic_daily": [day | {"date": day["date"].isoformat()} for day in days],
         "carriers": pq.read_table(f"{sample_dir}/carriers.parquet").to_pylist(),
@@ -103,6 +106,27 @@ def test_mart_from_landing_is_the_mart_of_the_loaded_tables(spark, sample_dir, t
     assert_same_rows(mart_from_landing_query(spark, sample_dir), expected)
 
 
+def test_an_on_time_file_uploaded_twice_counts_once_in_the_landing_mart(spark, tmp_path):
+    def upload(path: str, row: dict) -> list[dict]:
+        return landed_file(path, "2019-05-01", ",".join(row), ",".join(map(str, row.values())))
+
+    punctual, late = flight(1, "2019-03-02", arr_time=1100), flight(2, "2019-03-03", arr_time=1130)
+    lines = [*upload("delay/a.csv", punctual), *upload("delay/b.csv", late), *upload("delay/again.csv", late)]
+    landed = table(spark, "landed_lines", lines + upload("passengers/a.csv", segment(2019)))
+    assert values(run_landing_job(landed, table(spark, "carriers", []), str(tmp_path)), "arr_delay") == [(15,)]
+
+
+def test_validating_many_flights_shuffles_them_once_and_splits_only_a_heavy_one(spark, configure):
+    configure(settings.BROADCAST_BYTES, 500)
+    configure(settings.GROUP_ROWS, 10)
+    resends = [flight(number, op_carrier_fl_num=min(number // 2, 20)) for number in range(100)]
+    marked = with_flight_reasons(table(spark, "flights", resends))
+    plan = plan_of(marked)
+    assert "Aggregate" not in plan and len(re.findall(r"Exchange hashpartitioning\(.*_piece", plan)) == 2
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert values(marked.where("size(reasons) = 0"), "record_id") == [(number,) for number in (*range(1, 40, 2), 99)]
+
+
 def test_faulty_flights_are_quarantined_once_with_all_reasons(spark, tmp_path):
     resent = [flight(2, dep_time=1260, dest_state_nm=None), flight(3, op_carrier_fl_num=2)]
     flights = table(spark, "flights", [flight(1), *resent, flight(4, cancelled=None, month=4)])

@@ -13,7 +13,7 @@ from skymart import settings
 from skymart.ingest.lines import headers_of, read_records
 from skymart.operators.calendar import fill_gaps
 from skymart.operators.flights import current_flights
-from skymart.operators.joins import lookup_join, null_as_zero_join, upsert
+from skymart.operators.joins import counted_join, lookup_join, null_as_zero_join, upsert
 from skymart.operators.least_squares import LeastSquares
 from skymart.operators.ordered import OrderedGroups
 from skymart.operators.partitioning import has_hot_group, spread
@@ -75,6 +75,17 @@ def test_lookup_is_broadcast_only_if_it_measures_small(spark, configure, broadca
     assert values(joined, "n", "label") == [(0, "found"), (1, "found"), (2, "found"), (3, None), (4, None)]
 
 
+def test_counted_join_spreads_a_heavy_key_over_tasks_and_leaves_a_light_one_whole(spark, configure):
+    configure(settings.BROADCAST_BYTES, 40)
+    configure(settings.GROUP_ROWS, 50)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id < 900 THEN 'heavy' WHEN id < 950 THEN 'light' END AS key")
+    joined = counted_join(rows, rows.groupBy("key").count(), ["key"], "count", F.xxhash64("id"), "left")
+    tasks = Counter(values(joined.withColumn("task", F.spark_partition_id()), "count", "task"))
+    assert sum(tasks.values()) == 1000 and max(tasks.values()) < 400
+    assert [size for (count, _), size in tasks.items() if count == 50] == [50]
+
+
 def test_null_equals_zero_only_in_the_keys_that_ask_for_it(spark):
     left = frame(spark, "key string, cause double", [("a", None), ("b", 1), (None, 0)])
     right = frame(spark, "key string, cause double, extra int", [("a", 0, 7), ("b", None, 8), (None, 0, 9)])
