@@ -1,6 +1,6 @@
 """Compact stand-ins for the flights: sketches, delay histograms, hot spots and a weighted sample."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.flights import LATE_MINUTES, operated_flights
@@ -63,14 +63,14 @@ def late_route_hotspots(flights: DataFrame) -> DataFrame:
 
     Each task's counts per route take no more room than a frequency sketch would, so the counts are exact.
     """
-    return (
+    routes = (
         operated_flights(flights)
         .where(F.col("arr_minutes") >= LATE_MINUTES)
         .groupBy("year", "origin", "dest")
         .agg(F.count("*").alias("late_flights"))
-        .withColumn("year_total", F.sum("late_flights").over(Window.partitionBy("year")))
-        .where(F.col("late_flights") * HOTSPOT_ONE_IN >= F.col("year_total"))
     )
+    years = routes.groupBy("year").agg(F.sum("late_flights").alias("year_total"))
+    return routes.join(F.broadcast(years), "year").where(F.col("late_flights") * HOTSPOT_ONE_IN >= F.col("year_total"))
 
 
 def write_flight_extract(flights: DataFrame, path: str, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
