@@ -17,12 +17,13 @@ from skymart.llm.frames import unused_name
 from skymart.llm.text import CharacterBatch, character_batches
 
 UNDETERMINED = "und"
-# With four bytes a bucket and language, the broadcast matrix has at most 64 MiB.
+# With four bytes a bucket and language, the broadcast matrix stays below 65 MiB.
 MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _LONGEST_NGRAM = 4
+_UNKNOWN_PRIOR = 0.01
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
@@ -35,18 +36,23 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``."""
+        """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``.
+
+        The languages compete with an unknown one, in which all buckets are equally likely. So a text in a script
+        that was never learned gets a score near 0, although some language fits it least badly.
+        """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
             return undetermined
-        languages, log_priors = self.languages, self.log_priors
-        matrix = SparkSession.active().sparkContext.broadcast(self.log_probabilities)
+        languages, log_priors = self.languages, np.append(self.log_priors, np.log(_UNKNOWN_PRIOR))
+        unknown = np.full(_BUCKETS, -np.log(_BUCKETS), np.float32)
+        matrix = SparkSession.active().sparkContext.broadcast(np.vstack([self.log_probabilities, unknown]))
 
         @F.arrow_udf("lang_pred string, score double")
         def likeliest(texts: pa.Array) -> pa.Array:
             joint = log_priors + _log_likelihoods(texts, matrix.value)
-            posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            names = pa.array(languages).take(joint.argmax(axis=1))
+            best, odds = joint[:, :-1].argmax(axis=1), np.exp(joint - joint.max(axis=1, keepdims=True))
+            names, posterior = pa.array(languages).take(best), odds[:, :-1].max(axis=1) / odds.sum(axis=1)
             return pa.StructArray.from_arrays([names, pa.array(posterior)], ["lang_pred", "score"])
 
         return F.when(_has_letter(text), likeliest(text)).otherwise(undetermined)

@@ -56,6 +56,12 @@ def test_equally_likely_languages_go_to_the_first(spark):
     assert values(found, "lang_pred", "score") == [("a", 0.5)] * 2
 
 
+def test_a_script_that_was_never_learned_is_rejected(spark, model):
+    greek = prose(1).translate(str.maketrans("kaiutnmo", "καιυτνμο"))
+    docs = documents(spark, [(1, greek), (2, prose(50, 3))])
+    assert values(language.keep_identified(docs, model), "doc_id") == [(2,)]
+
+
 def test_filter_keeps_only_wanted_languages(spark, model):
     docs = documents(spark, [(1, prose(50)), (2, prose(51, language="ru")), (3, "?!")])
     assert values(language.keep_identified(docs, model, languages=["ru"]), "doc_id") == [(2,)]
