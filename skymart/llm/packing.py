@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from skymart.functions.measures import total
-from skymart.llm.text import word_count
+from skymart.llm.text import word_count, words
+from skymart.operators.rows import latest_per_key
 from skymart.workspace import checkpoint_and_measure
 
 SHARD_PIECES = 4096
@@ -58,9 +59,7 @@ def pack_documents(
     other, while a null cluster conflicts with nothing. Other columns are ignored; no rows give no rows.
     """
     size = word_count(F.col("text")) if size is None else size
-    cluster = F.xxhash64("text") if cluster is None else cluster
-    sized = docs.select("doc_id", "source", cluster, F.greatest(size.cast("long"), F.lit(0))).toDF(*_DOCUMENT)
-    pieces, count = _cut_into_pieces(sized, rules.capacity, shard_pieces)
+    pieces, count = _cut_into_pieces(docs.select(*_document(size, cluster)), rules.capacity, shard_pieces)
     shard = F.pmod(F.xxhash64(*_PIECE), F.lit(max(math.ceil(count / shard_pieces), 1)))
     schema = StructType([*pieces.schema, StructField("bin_id", LongType()), StructField("offset", LongType())])
 
@@ -70,11 +69,51 @@ def pack_documents(
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, schema.toNullable())
 
 
+def assemble_sequences(
+    docs: DataFrame,
+    placements: DataFrame,
+    rules: PackingRules = PackingRules(),
+    tokens: Column | None = None,
+    cluster: Column | None = None,
+) -> DataFrame:
+    """Per ``bin_id`` its ``tokens`` in order, with the ``doc_ids`` of its pieces and their ``offsets``.
+
+    ``placements`` are those of `pack_documents` for the same rules and cluster, and for the sizes of ``tokens``,
+    which are words by default. This is the only step that moves the tokens. Documents are cut before they
+    travel, and repeated ones travel once.
+    """
+    tokens, start = words(F.col("text")) if tokens is None else tokens, F.col("start")
+    key = F.struct(*_DOCUMENT, start).alias("key")
+    cut = (
+        docs.select(*_document(F.size(tokens), cluster), tokens.alias("tokens"))
+        .withColumn("start", F.explode(_starts(rules.capacity)))
+        .select(key, F.slice("tokens", start.cast("int") + 1, rules.capacity).alias("tokens"))
+    )
+    return (
+        placements.where(F.col("size") > 0)
+        .select(key, "bin_id", "offset")
+        .join(latest_per_key(cut, ["key"], ["tokens"]), "key")
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "key.doc_id", "tokens"))).alias("pieces"))
+        .select("bin_id", F.flatten("pieces.tokens"), "pieces.doc_id", "pieces.offset")
+        .toDF("bin_id", "tokens", "doc_ids", "offsets")
+    )
+
+
+def _document(size: Column, cluster: Column | None) -> list[Column | str]:
+    cluster = F.xxhash64("text") if cluster is None else cluster
+    return ["doc_id", "source", cluster.alias("cluster"), F.greatest(size.cast("long"), F.lit(0)).alias("doc_size")]
+
+
+def _starts(capacity: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.col("doc_size") - 1, F.lit(0)), F.lit(capacity))
+
+
 def _cut_into_pieces(sized: DataFrame, capacity: int, run_length: int) -> tuple[DataFrame, int]:
     """The pieces and their number. Equal rows are counted and then numbered in runs, which tasks share."""
     first, doc_size = F.col("first_copy"), F.col("doc_size")
     last = F.least(first + run_length, "count") - 1
-    starts = F.sequence(F.lit(0), F.greatest(doc_size - 1, F.lit(0)), F.lit(capacity))
+    starts = _starts(capacity)
     runs, count = checkpoint_and_measure(
         sized.groupBy(*_DOCUMENT)
         .count()

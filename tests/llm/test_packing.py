@@ -1,13 +1,13 @@
 """Best-fit packing against trying every bin for every piece."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from skymart.llm.packing import PackingRules, pack_documents
+from skymart.llm.packing import PackingRules, assemble_sequences, pack_documents
 from tests.comparison import values
 from tests.llm.corpus import ODD_DOCUMENTS, split_words
 from tests.made_up import frame
@@ -78,6 +78,16 @@ def test_odd_rows_are_packed_whole(odd_docs):
     assert values(packed.where("bin_id IS NULL"), "doc_id", "size") == [(None, 0), (1, 0), (2, 0), (3, 0)]
 
 
+def test_sequences_unpack_into_exactly_the_documents_words(odd_docs):
+    unpacked = Counter()
+    for sequence in assemble_sequences(odd_docs, pack_documents(odd_docs)).collect():
+        spans = zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], None])
+        unpacked.update((doc_id, *sequence.tokens[start:stop]) for doc_id, start, stop in spans)
+    texts = [(doc_id, split_words(text)) for doc_id, text, *_ in ODD_DOCUMENTS]
+    cuts = [(doc_id, *words[at : at + 2048]) for doc_id, words in texts for at in range(0, len(words), 2048)]
+    assert unpacked == Counter(cuts)
+
+
 def test_no_documents_give_no_bins(no_docs):
     assert pack_documents(no_docs).collect() == []
 
