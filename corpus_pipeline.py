@@ -5,6 +5,9 @@ rows of ``docs`` with all their columns, whatever those are called. An empty tab
 texts of any length are read in full.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.llm.frames import read_corpus_table, read_texts
@@ -14,6 +17,7 @@ from skymart.llm.packing import pack_documents
 from skymart.llm.queries import training_mix
 from skymart.llm.simhash import drop_near_duplicates
 from skymart.llm.toxicity import drop_toxic, fit_toxicity_model
+from skymart.session import build_session
 from skymart.sources.tables import write_table
 from skymart.workspace import new_folder
 
@@ -67,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder that receives one table per stage")
+    paths = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), paths.data, paths.output)
+
+
+if __name__ == "__main__":
+    main()
