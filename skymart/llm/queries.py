@@ -11,6 +11,7 @@ from skymart.llm.mixing import SourceMixer, repeating_weights
 from skymart.llm.neighbours import nearest_neighbours
 from skymart.llm.packing import pack_documents
 from skymart.llm.simhash import near_duplicate_groups
+from skymart.llm.sketches import fingerprint_documents
 from skymart.llm.toxicity import fit_toxicity_model, score_toxicity
 from skymart.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 
@@ -77,6 +78,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_texts(spark, data_dir, "documents"))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bottom-k sketch and its estimated number of distinct shingles."""
+    sketched = fingerprint_documents(read_texts(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "distinct_shingles")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the standard rules allow or block every page, directly or through an alias."""
     return judge_pages(read_texts(spark, data_dir, "pages"), rule_table(spark, URL_RULES))

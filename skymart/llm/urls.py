@@ -39,9 +39,8 @@ def address_of(url: Column) -> Column:
 def declared_aliases(url: Column, html: Column) -> Column:
     """The absolute targets of the canonical links and refresh redirects anywhere in the page at ``url``."""
     tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_HEAD_TAGS), 1)
-    targets = F.transform(tags, lambda tag: F.concat(*(F.regexp_extract(tag, kind, 1) for kind in (_CANONICAL, _REFRESH))))
-    decoded = F.transform(F.array_remove(targets, ""), lambda target: F.replace(target, F.lit("&amp;"), F.lit("&")))
-    return F.transform(F.array_distinct(decoded), lambda target: resolve(url, target))
+    targets = F.array_remove(F.array_distinct(F.transform(tags, _target_of)), "")
+    return F.transform(targets, lambda target: resolve(url, target))
 
 
 def resolve(base: Column, reference: Column) -> Column:
@@ -62,6 +61,11 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
+def _target_of(tag: Column) -> Column:
+    target = F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1))
+    return F.replace(target, F.lit("&amp;"), F.lit("&"))
+
+
 def _without_dot_segments(path: Column) -> Column:
     def step(kept: Column, segment: Column) -> Column:
         parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))

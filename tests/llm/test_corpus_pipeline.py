@@ -34,8 +34,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
 
 def test_odd_rows_pass_the_stages_as_defined(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
-    frame(spark, "doc_id long, toxic int", [(6, 0), (8, None), (None, 1)]).write.parquet(str(tmp_path / "labels.parquet"))
-    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    labels = frame(spark, "doc_id long, toxic int", [(6, 0), (8, None), (None, 1)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
     identified, harmless, unique, mixed, packed = ([row[0] for row in values(rows, "doc_id")] for rows in stages)
     assert all(rows.columns == odd_docs.columns for rows in stages[:-1])

@@ -28,12 +28,12 @@ LAYOUTS = {
     f"<div><h3>More</h3>{MENU}</div></div><div><span>&copy;</span> <span>Site</span></div>",
     "nameless with comments": f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>Replies</h3>{REMARKS}</div></div>",
     "nameless with notice": f"<div><p>{prose(6, 90)}</p></div>{MENU}<div>{ARTICLE}</div><div>{prose(7, 80)}</div>",
-    "only divisions": f"<div>{MENU}</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Site</div>",
+    "only divisions": f"<div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div><div>Site</div>",
     "sections": f"{MENU}<div><section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</section></div>{MENU}",
     "flat": f"<body>{MENU}{ARTICLE}{MENU}<div><i>Imprint</i></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><b>Buy</b> now</table>",
     "comments": f'<div class="post has-comments">{ARTICLE}</div><div id="userComments">{REMARKS}</div>',
-    "wrapped": f'<form><div class="sidebar-left"><div class="sidebar">{prose(6)}</div><div>{ARTICLE}</div></div></form>',
+    "wrapped": f'<form><div class="sidebar-left"><div class="sidebar">{prose(6)}</div><div>{ARTICLE}</div></form>',
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article>",
     "interrupted": "<article><header>"
     + ARTICLE.replace("</h1>", "</h1><p>By someone</p></header>").replace(

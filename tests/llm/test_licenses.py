@@ -16,7 +16,7 @@ RESERVED = "All-Rights-Reserved"
 
 # A text, and its licences, category and whether it is a licence text.
 CASES = [
-    (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019-2021 Zed Quux\r\n\r\n{MIT.upper()}", ["MIT"], "permissive", True),
+    (f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019-21 Zed Quux\r\n\r\n{MIT.upper()}", ["MIT"], "permissive", True),
     ("\n".join(MIT.replace("sublicense", "sub-licence").replace('"', "”").split()), ["MIT"], "permissive", True),
     (textwrap.indent(f"© Zed Quux\n{MIT.replace(' and ', ' & ')}", " * "), ["MIT"], "permissive", True),
     (
@@ -44,8 +44,8 @@ def test_harmless_differences_are_ignored_and_real_ones_are_not(spark):
 
 
 def test_no_two_known_licences_share_a_digest(spark):
-    by_digest = known_licenses(spark).groupBy(canonical_digest(F.col("text"))).agg(F.count_distinct("license").alias("n"))
-    assert by_digest.where("n > 1").collect() == []
+    by_digest = known_licenses(spark).groupBy(canonical_digest(F.col("text")))
+    assert by_digest.agg(F.count_distinct("license").alias("n")).where("n > 1").collect() == []
 
 
 def test_a_catalogue_of_ones_own_is_joined_whatever_its_size(spark, large_data_plans):

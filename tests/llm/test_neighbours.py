@@ -61,8 +61,9 @@ def test_recall_on_the_sample_embeddings(spark, large_sample_dir):
 
 def test_odd_vectors_take_part_as_defined(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
-    rows = [(0, [1, 0]), (0, [1, 0]), (1, [-3, 0]), (2, [2, 5]), (3, [1, 1]), (3, [2, 1]), (None, [9, 9]), (4, [1] * 999)]
-    vectors = with_clashing_columns(frame(spark, COLUMNS, rows + list(enumerate(unusable, start=5))))
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [-3, 0]), (2, [2, 5]), (3, [1, 1]), (3, [2, 1])]
+    rows += [(None, [9, 9]), (4, [1] * 999), *enumerate(unusable, start=5)]
+    vectors = with_clashing_columns(frame(spark, COLUMNS, rows))
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 3"))
     assert values(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -3.0)]
 

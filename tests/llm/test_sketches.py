@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart.llm import sketches
+from skymart.llm.__main__ import main
 from tests.comparison import plan_of, values
 from tests.llm.corpus import documents, prose, split_words
 from tests.made_up import frame
@@ -29,8 +30,8 @@ def estimated(spark, pairs: list[tuple]) -> np.ndarray:
 
 def test_short_texts_are_compared_exactly(spark):
     text = prose(1, 50)
-    pairs = [(text, text.upper()), (text, f"{text}\n{prose(2, 40)}"), (text * 2, text), ("a b", "a b c"), ("a b", "a  b")]
-    pairs += [(None, ""), ("", text), (text, None), ("a b c d e", "e d c b a")]
+    pairs = [(text, text.upper()), (text, f"{text}\n{prose(2, 40)}"), (text * 2, text)]
+    pairs += [("a b", "a b c"), ("a b", "a  b"), (None, ""), ("", text), (text, None), ("a b c d e", "e d c b a")]
     assert estimated(spark, pairs) == pytest.approx(np.array([exact(*pair) for pair in pairs]))
 
 
@@ -62,5 +63,12 @@ def test_odd_rows_get_their_defined_sketch(odd_docs, no_docs):
     for row in rows:
         assert len(row.hex) == 16 * len(row.sketch) == 16 * min(len(shingles(row.text)), sketches.SKETCH_SIZE)
         assert row.distinct_shingles == pytest.approx(len(shingles(row.text)), rel=0.25)
-    assert len([row.hex for row in rows if row.doc_id in (6, 7)]) == 3 == len(rows) - len({row.hex for row in rows}) - 2
+    first, *copies = [row.hex for row in rows if row.doc_id in (6, 7)]
+    assert copies == [first] * 2
     assert sketches.fingerprint_documents(no_docs).collect() == []
+
+
+def test_command_line_writes_a_sketch_for_every_document(spark, small_sample_dir, tmp_path):
+    main(["document_sketches", small_sample_dir, str(tmp_path / "sketches")])
+    written, docs = map(spark.read.parquet, (str(tmp_path / "sketches"), f"{small_sample_dir}/documents.parquet"))
+    assert values(written.where("size(sketch) > 0"), "doc_id") == values(docs, "doc_id")
