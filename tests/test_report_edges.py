@@ -233,3 +233,198 @@ def test_the_narrowest_type_that_holds_every_cell_is_inferred(report):
     found = report("csv_type_inference", landed_lines=landed_file("delay/a.csv", day(0), *rows))
     expected = {"_c4": "string", "a": "int", "b": "bigint", "c": "double", "d": "string"}
     assert dict(values(found, "column_name", "inferred_type")) == expected
+
+
+def test_revisions_show_against_the_first_published_figures(report):
+    header = "date,state,actuals.newCases"
+    lines = landed_file("series/a.csv", day(2), header, "2020-01-01,AA,1", "2020-01-02,AA,10")
+    lines += landed_file("series/b.csv", day(3), header, "2020-01-01,AA,1", "2020-01-02,AA,20", "2020-01-02,AA,30")
+    assert values(report("epidemic_revision_impact", landed_lines=lines)) == [("AA", 2020, 1, 2, 1, 11, 31, None, None)]
+
+
+def test_the_series_audit_counts_each_kind_of_flaw(report):
+    found = values(report("epidemic_series_audit", epidemic_daily=[*SERIES, series_day("AA", "2020-02-04", cases=6)]))
+    assert found == [("AA", 7, 1, date(27), date(34), 1, 3, 2, 2, 1)]
+
+
+def test_a_null_state_is_lost_on_both_sides_of_the_fact_join(report):
+    flights = [flight(1), flight(2), flight(3, dest_state_nm=None)]
+    segments = [segment(), segment(dest_state_nm=None, passengers=7.0), segment(dest_state_nm="BRAVO", passengers=None)]
+    found = values(report("fact_join_coverage", flights=flights, segments=segments))
+    assert found == [("C1", 2020, 3, 1, 1, 2, 2, 1, 50, 7)]
+
+
+def test_a_null_description_makes_a_carrier_ambiguous(report):
+    listed = [("A", "One"), ("B", "Two"), ("B", "Two"), ("C", "Three"), ("C", None), ("d", "Four")]
+    carriers = [{"code": code, "description": name} for code, name in listed]
+    flights = [flight(1, op_unique_carrier=code) for code in "ABCD"]
+    found = values(report("carrier_lookup_audit", flights=flights, carriers=carriers), "code", "status")
+    assert dict(found) == {"A": "ok", "B": "repeated", "C": "ambiguous", "D": "missing"}
+
+
+def test_a_reported_delay_agrees_is_off_by_days_or_is_off_otherwise(report):
+    overnight = {"crs_dep_time": 2350, "dep_time": 130}
+    flights = [flight(1, dep_delay=5.0), flight(2, dep_delay=100.0, **overnight), flight(3, dep_delay=6.0), flight(4)]
+    found = values(report("clock_delay_reconciliation", flights=flights))
+    assert found == [("C1", 2020, 3, "dep", 3, 1, 1, 1, -1330 / 3, 37)]
+
+
+def test_of_equally_common_state_names_the_first_by_code_point_is_usual(report):
+    segments = [segment(origin_state_nm=name) for name in ("ALPHA", None, None)]
+    found = values(report("state_name_conflicts", flights=[flight(1)], segments=segments).where("state_abr = 'AA'"))
+    expected = [(None, 0, 2, "ALPHA", True), ("ALPHA", 0, 1, "ALPHA", False), ("Alpha", 1, 0, "ALPHA", True)]
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_full_aircraft_is_no_fault_and_a_row_with_two_faults_counts_once(report):
+    segments = [segment(passengers=100.0)] * 2 + [segment(passengers=101.0, mail=-1.0), segment(data_source="du")]
+    segments += [segment(data_source=source, dest_state_abr=None) for source in ("DF", "IF")]
+    assert values(report("traffic_validation", segments=segments)) == [("C1", 2020, 3, 6, 0, 1, 1, 1, 1, 3, 1)]
+
+
+WITHIN_STATE = {"dest_state_abr": "AA", "dest_state_nm": "Alpha"}
+
+
+def test_travel_within_a_state_is_both_outbound_and_inbound_on_the_map(report):
+    found = report(
+        "state_month_map",
+        flights=[flight(1, "2019-03-02"), flight(2, "2019-03-02", dep_time=925, **WITHIN_STATE)],
+        segments=[segment(2019), segment(2019, passengers=150.0, **WITHIN_STATE)],
+        carriers=[{"code": "C1", "description": name} for name in ("One", "Uno")],
+        origin_states=[{"origin_state": "AA", "latitude": north} for north in ("10.5", "9.5", "latitude")],
+    )
+    expected = [("AA", 200, 150, 20, 9.5), ("BB", 0, 50, None, None)]
+    assert values(found, "state", "outbound_passengers", "inbound_passengers", "dep_delay", "latitude") == expected
+
+
+def test_a_state_pair_is_dropped_if_only_the_baseline_has_it(report):
+    flown = [(2018, {}), (2019, {}), (2019, WITHIN_STATE), (2020, {})]
+    found = report(
+        "carrier_era_comparison",
+        flights=[flight(1, f"{year}-03-02", **route) for year, route in flown],
+        segments=[segment(year, **route) for year, route in flown],
+        epidemic_daily=[series_day(state, "2020-03-01") for state in ("AA", "BB")],
+    )
+    assert values(found) == [("C1", 2, 1, 1, 0, 150, 50, 0, 0, 0.5, 0.5, 10, 10)]
+
+
+def test_the_weekly_figures_reach_six_days_back_into_2019(report):
+    flights = [flight(1, day(-7)), flight(2, day(-6), cancelled=1.0), flight(3, day(0))]
+    days = [series_day("AA", day(n), new_cases=count) for n, count in ((-6, 10), (0, -2))]
+    found = report("daily_flights_and_cases", flights=flights, epidemic_daily=days)
+    rows = [row[1:] for row in values(found, "date", "scheduled_7d", "cancel_rate_7d", "new_cases_7d")]
+    assert rows == [(2 / 7, 0.5, 4), *[(1 / 7, 0, -2)] * 6, *[(0, None, None)] * 724]
+
+
+def test_cases_that_empty_the_aircraft_a_month_later_correlate_at_lag_one(report):
+    cases = {1: 10, 2: 40, 3: 20}
+    segments = [segment(2019, month, passengers=200.0) for month in (2, 3, 4)]
+    segments += [segment(2020, month + 1, passengers=100.0 - count) for month, count in cases.items()]
+    days = [series_day("AA", f"2020-0{month}-01", new_cases=count) for month, count in cases.items()]
+    found = values(report("cases_traffic_lag_correlation", segments=segments, epidemic_daily=days))
+    assert [pairs for _, _, pairs, _ in found] == [0, 0, 1, 2, 3, 2, 1]
+    assert [correlation for *_, correlation in found] == [*[None] * 4, pytest.approx(-1), None, None]
+
+
+def test_a_milestones_own_month_counts_neither_before_nor_after(report):
+    shares = {"2021-04-30": 0.099, "2021-05-01": 0.1, "2021-05-02": 0.05}
+    days = [series_day("AA", on, vaccinations_completed_ratio=share) for on, share in shares.items()]
+    segments = [segment(2021, month, passengers=float(month)) for month in range(1, 10)] + [segment(2019, 2)]
+    found = values(report("vaccination_milestone_traffic", segments=segments, epidemic_daily=days))
+    assert found == [("AA", 10, datetime.date(2021, 5, 1), 9, 21, 21 / 9, 0)]
+
+
+def test_exposure_comes_only_from_other_states_with_a_density(report):
+    densities = [("AA", 1, 10.0), ("AA", 1, 30.0), ("AA", 2, 10.0), ("BB", 1, 99.0), ("CC", 1, 20.0)]
+    days = [series_day(state, f"2020-03-0{n}", case_density=density) for state, n, density in densities]
+    segments = [segment(origin_state_abr=state) for state in ("AA", "BB", "CC", "DD")]
+    found = values(report("imported_case_exposure", segments=segments, epidemic_daily=days))
+    assert found == [("BB", 2020, 3, 150, 50, pytest.approx(0.02), "AA")]
+
+
+def test_a_route_is_converted_only_if_all_its_flights_had_seats_the_year_before(report):
+    before = [(2019, "W", 100.0), (2019, "X", 100.0), (2019, "X", 0.0), (2018, "Y", 100.0)]
+    segments = [segment(year, dest=dest, seats=seats) for year, dest, seats in before]
+    segments += [segment(dest=dest, seats=0.0, freight=10.0, mail=-5.0) for dest in "WXY"] + [segment(mail=10.0)]
+    assert values(report("cargo_shift", segments=segments).where("year = 2020")) == [("C1", 2020, 1, 10, 30, 0.75, 1)]
+
+
+def test_the_cube_keeps_a_null_carrier_apart_from_the_total_and_counts_a_route_once(report):
+    segments = [segment(), segment(month=4), segment(unique_carrier=None, dest="CCX", seats=0.0)]
+    cube = report("traffic_cube", segments=segments).where("rolled_up IN (13, 15)")
+    expected = [(13, None, 50, 1, None), (13, "C1", 100, 1, 0.5), (15, None, 150, 2, 0.5)]
+    assert values(cube, "rolled_up", "unique_carrier", "passengers", "routes", "occupancy_ratio") == expected
+
+
+def test_the_three_load_factors_weigh_rows_seats_and_miles(report):
+    loads = [(10.0, 10.0, 100.0), (0.0, 30.0, 300.0), (10.0, 10.0, 0.0), (5.0, 0.0, 100.0)]
+    segments = [segment(passengers=aboard, seats=seats, distance=miles) for aboard, seats, miles in loads]
+    found = values(report("load_factor_measures", segments=segments))
+    assert found == [("C1", 2020, 3, 3, 2 / 3, 0.4, 1000, 10_000, 0.1)]
+
+
+def test_unknown_sources_and_classes_keep_their_rows(report):
+    segments = [segment(**{"class": "F"}), segment(data_source="du", **{"class": "Z"})]
+    classes = [{"code": "F", "description": "Timetabled"}]
+    found = report("traffic_by_source_and_class", segments=segments, service_classes=classes)
+    expected = [(None, None, 1), ("Domestic US Carriers Only", "Timetabled", 1)]
+    assert values(found, "carrier_origin", "class_description", "segment_rows") == expected
+
+
+def test_a_city_gathers_its_airports_but_not_its_namesakes(report):
+    origins = [("AAX", "Rome, AA", "AA"), ("AAY", "Rome", "AA"), ("CCX", "Rome, CC, XU", "CC")]
+    flights = [flight(1, origin=code, origin_city_name=city, origin_state_abr=state) for code, city, state in origins]
+    found = values(report("city_pair_delays", flights=flights), "origin_city", "origin_state_abr", "airport_pairs")
+    assert found == [("Rome", "AA", 2), ("Rome", "CC", 1)]
+
+
+def test_only_positive_minutes_count_towards_a_cause(report):
+    flights = [flight(1, weather_delay=30.0, nas_delay=0.0), flight(2, weather_delay=-5.0, carrier_delay=10.0)]
+    found = {cause: figures for _, _, _, cause, *figures in values(report("delay_cause_shares", flights=flights))}
+    idle = dict.fromkeys(["nas", "security", "late_aircraft"], [0, 0, 0, None])
+    assert found == idle | {"carrier": [1, 10, 0.25, 10], "weather": [1, 30, 0.75, 30]}
+
+
+def test_a_week_runs_from_monday_and_is_compared_with_364_days_before(report):
+    cancelled = {"2019-03-04": "A", "2020-03-01": "B", "2020-03-02": "b"}
+    flights = [flight(1, on, cancelled=1.0, cancellation_code=code) for on, code in cancelled.items()]
+    found = report("weekly_cancellations", flights=[*flights, flight(2, "2020-03-08", cancelled=None)])
+    assert values(found, "week_start", "by_weather", "by_unknown", "cancel_rate", "rate_year_before")[1:] == [
+        (datetime.date(2020, 2, 24), 1, 0, 1, None),
+        (datetime.date(2020, 3, 2), 0, 1, 0.5, 1),
+    ]
+
+
+def test_a_chain_of_delays_ends_with_the_first_punctual_arrival(report):
+    legs = [("A", "B", 30, None), ("B", "C", 1, 20.0), ("C", "D", 0, 5.0), ("D", "E", 9, 7.0), ("X", "Y", 9, 7.0)]
+    flights = [
+        leg(n, origin, dest, 400 + 120 * n, arrived_late=late, late_aircraft_delay=inherited)
+        for n, (origin, dest, late, inherited) in enumerate(legs)
+    ]
+    found = values(report("delay_propagation_chains", flights=flights).drop("tail_num", "fl_date"))
+    assert found == [(0, "A", 30, 2, 25, "D")]
+
+
+def test_a_years_delay_quantiles_come_from_its_flights_and_not_from_its_months(report):
+    flights = [flight(n, "2020-03-02" if n < 9 else "2020-04-02", dep_time=900 + n) for n in range(11)]
+    found = values(report("approx_delay_quantiles", flights=flights).drop("origin", "year"))
+    assert found == [(None, 11, 5, 9, 10), (3, 9, 4, 8, 8), (4, 2, 9, 10, 10)]
+
+
+def test_the_reporting_lag_counts_from_the_last_day_of_the_month(report):
+    segments = [segment(landed_at=moment(at)) for at in ("2020-03-31 23:59", "2020-04-01", "2020-05-01")]
+    assert values(report("reporting_lag", segments=segments), "source", "p50", "p100") == [("traffic", 1, 31)]
+
+
+def test_gaps_in_departure_counts_do_not_cancel_out(report):
+    flights = [flight(n, dest=dest) for n, dest in enumerate("XYZ")] + [flight(9, dest="X", op_carrier_fl_num=0)]
+    segments = [segment(dest=dest, departures_performed=count) for dest, count in zip("XYZW", (1.0, 2.0, 0.0, 5.0))]
+    found = values(report("departure_count_reconciliation", flights=flights, segments=segments))
+    assert found == [("C1", 2020, 3, 3, 1, 3, 3, 2)]
+
+
+def test_flight_times_are_compared_route_by_route(report):
+    flown = [(2019, "X", 50.0), (2019, "Y", 200.0), (2020, "Y", 190.0), (2020, "new", 999.0)]
+    fixed = {"diverted": 0.0, "taxi_out": 10.0, "crs_elapsed_time": 220.0}
+    flights = [flight(1, f"{year}-03-02", dest=dest, air_time=minutes, **fixed) for year, dest, minutes in flown]
+    assert values(report("block_time_change", flights=flights)) == [("C1", 2020, 3, 1, 0, 0, -10)]
