@@ -17,7 +17,7 @@ from skymart.llm.text import decoded
 
 SMOOTHING_LINES = 1.0
 
-# Dense text counts this many times as much under a headline, and again inside an article element.
+# Dense text counts this many times as much under a headline, again in an article, and again if named as content.
 _LANDMARK_FACTOR = 4
 _BYLINES = 2
 _MAX_LINK_SHARE = 0.8
@@ -80,15 +80,18 @@ def _furniture_lines(lines: list[Line], blocks: list[Element], prose: np.ndarray
     """Which lines lie in a menu, advert, comment or the like. Their text counts for no more than markup."""
     is_heading = np.array([line.holder in HEADINGS for line in lines], bool)
     titles, text = _running([line.holder == "h1" for line in lines]), _running(prose * ~is_heading)
+    in_article = _in_article(lines, blocks)
+    articles = _running(in_article)
 
     def wraps_page(block: Element) -> bool:
         """Some sites put everything into one form, or name a wrapper after the sidebar it makes room for."""
-        return titles[block.stop] > titles[block.start] and 2 * (text[block.stop] - text[block.start]) > text[-1]
+        own_titles, own_text, own_articles = (sums[block.stop] - sums[block.start] for sums in (titles, text, articles))
+        return own_titles > 0 and 2 * own_text > text[-1] and own_articles == articles[-1]
 
     furniture = [block for block in blocks if block.is_furniture and not wraps_page(block)]
     in_header = _covered([block for block in furniture if block.tag == "header"], len(lines))
     in_other = _covered([block for block in furniture if block.tag != "header"], len(lines))
-    return in_other | (in_header & ~(_in_article(lines, blocks) & is_heading))
+    return in_other | (in_header & ~(in_article & is_heading))
 
 
 def _content_region(lines: list[Line], blocks: list[Element], dense_text: np.ndarray, eligible: np.ndarray) -> range:
@@ -100,7 +103,7 @@ def _content_region(lines: list[Line], blocks: list[Element], dense_text: np.nda
 
     def merit(container: Element) -> tuple[int, int]:
         has_title = titles[container.stop] > titles[max(container.start - 1 - _BYLINES, 0)]
-        landmarks = (has_title and container.tag != "body") + int(in_article[container.start])
+        landmarks = (has_title and container.tag != "body") + int(in_article[container.start]) + container.is_content
         return held[container] * _LANDMARK_FACTOR**landmarks, landmarks
 
     core = around = max(held, key=merit)

@@ -19,18 +19,20 @@ _BLOCKS = TEXT_BLOCKS | _CONTAINERS | _FURNITURE | {"hr"}
 # The open elements that a start tag ends, as their end tags are optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# The words by which roles, classes and ids commonly name page furniture.
+# The words by which roles, classes and ids commonly name a page's content, and its furniture.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # A class such as has-sidebar tells about the layout around an element, not what it is.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such a number is no character, and Python refuses to parse one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _CHUNK_CHARACTERS = 1 << 20
 
 
@@ -47,8 +49,10 @@ class Element:
     parent: Element | None
     start: int
     stop: int = 0
+    is_content: bool = False
     is_furniture: bool = False
     is_silent: bool = False
+    in_link: bool = False
 
     @property
     def container(self) -> Element:
@@ -100,7 +104,10 @@ class _LineParser(HTMLParser):
         holder = tag if tag in _BLOCKS else around.holder
         element = Element(tag, attributes.get("class", ""), holder, around.container, len(self.lines))
         # In a code listing, a class such as comment only picks a colour.
-        element.is_furniture = tag in _FURNITURE or (holder != "pre" and _is_named_furniture(attributes))
+        names = _name_words(attributes) if attributes and holder != "pre" else set()
+        element.is_content = bool(names & _CONTENT_WORDS)
+        element.is_furniture = tag in _FURNITURE or bool(names & _FURNITURE_WORDS)
+        element.in_link = around.in_link or (tag == "a" and "href" in attributes)
         is_inline_furniture = element.is_furniture and tag not in _BLOCKS
         element.is_silent = around.is_silent or tag in _SILENT or is_inline_furniture or _is_hidden(attributes)
         self._open.append(element)
@@ -114,7 +121,7 @@ class _LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_silent:
             self._pieces.append(data)
-            if self._open_by_tag["a"]:
+            if self._open[-1].in_link:
                 self._link_characters += len(data.strip())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -122,6 +129,11 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        """A comment or tag that the end of the page cuts off is no text."""
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""
+        elif cut_off := _TAG_START.search(self.rawdata, self.rawdata.rfind(">") + 1):
+            self.rawdata = self.rawdata[: cut_off.start()]
         super().close()
         self._end_through("body")
 
@@ -151,11 +163,9 @@ class _LineParser(HTMLParser):
         self._pieces, self._link_characters = [], 0
 
 
-def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    if not attributes:
-        return False
-    names = _LAYOUT_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("role", "class", "id")))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id")).split()
+    return {word.lower() for name in names if not _LAYOUT_CLASS.search(name) for word in _NAME_WORD.findall(name)}
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

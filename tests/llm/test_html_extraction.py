@@ -34,6 +34,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td><b>Buy</b> now</table>",
     "comments": f'<div class="post has-comments">{ARTICLE}</div><div id="userComments">{REMARKS}</div>',
     "wrapped": f'<form><div class="sidebar-left"><div class="sidebar">{prose(6)}</div><div>{ARTICLE}</div></form>',
+    "wordy header": f"<header><h1>Site</h1><p>{prose(8, 2000)}</p></header><a name=top><article>{ARTICLE}</article>",
+    "named": f"<div class=story>{ARTICLE}</div><div class=x>{f'<p>{prose(8, 400)}</p>' * 3}</div>",
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article>",
     "interrupted": "<article><header>"
     + ARTICLE.replace("</h1>", "</h1><p>By someone</p></header>").replace(
@@ -53,6 +55,11 @@ def test_blocks_are_decoded_and_tidied():
     assert main_text(page) == "a &amp; b! <i> unbroken link\nnext\nitem"
 
 
+def test_markup_that_a_truncated_page_ends_in_is_dropped():
+    for ending in ('<a href="htt', "<!-- an <b>unended</b> comment", "<script>let a", "<a " * 100_000):
+        assert main_text(f"<p>1 < 2 {ending}") == "1 < 2"
+
+
 def test_smoothing_carries_a_short_line_over_the_threshold_only_among_long_ones():
     smoothed = smooth(np.array([0, 0, 1.5, 0, 0, 0, 5, 5, 1.5, 5, 5, 0, 0]), 1.0)
     assert np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist() == [6, 7, 8, 9, 10]
