@@ -17,7 +17,7 @@ class FtrlSettings:
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 2.0
     l2: float = 0.1
     epochs: int = 4
 

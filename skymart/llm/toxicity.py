@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from skymart.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
 from skymart.llm.word_features import BUCKETS, FIRST_PAIR, Features, word_features
-from skymart.operators.joins import broadcast_if_small
+from skymart.operators.rows import latest_per_key
+from skymart.workspace import checkpoint_and_measure
 
+MAX_TRAINING_DOCS = 200_000
 SHARD_DOCS = 8_000
 THRESHOLD = 0.5
 
@@ -56,24 +58,29 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings(), shard_docs: int = SHARD_DOCS
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: FtrlSettings = FtrlSettings(),
+    max_docs: int = MAX_TRAINING_DOCS,
+    shard_docs: int = SHARD_DOCS,
 ) -> ToxicityModel:
-    """Learn from the whole ``text`` of every document whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+    """Learn from the whole ``text`` of the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Null ids and labels teach nothing, a document labelled both ways is toxic, and repeated documents count again.
-    Shards of about ``shard_docs`` documents are filled and ordered by hash, so a rerun learns the same.
+    Of more than ``max_docs`` labelled ids, that many are drawn by hash, which also bounds their broadcast. Shards
+    of about ``shard_docs`` documents are filled and ordered by hash too, so a rerun learns the same. Null ids and
+    labels teach nothing, and a document labelled both ways is toxic. A repeated id teaches with one of its texts,
+    and equal examples in a shard count once.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    known = broadcast_if_small(known)
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    known, count = checkpoint_and_measure(by_id.orderBy(F.xxhash64("doc_id")).limit(max_docs), F.count("*"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_learn_shard(examples, settings) for examples in _example_sets(batches))
 
+    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
     sums = (
-        docs.select("doc_id", "text")
-        .join(known, "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id", "text"))
-        .repartition(max(math.ceil(known.count() / shard_docs), 1), "draw")
+        latest_per_key(drawn.join(F.broadcast(known), "doc_id"), ["doc_id"], ["draw"])
+        .repartition(max(math.ceil(count / shard_docs), 1), "draw")
         .sortWithinPartitions("draw")
         .mapInArrow(learn, "bucket long, weight double, docs long")
         .groupBy("bucket")
@@ -108,17 +115,18 @@ def _scale(features: Features) -> float:
 
 
 def _example_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[Features, bool]]]:
-    """A task's examples; in several sets, learned as shards of their own, if they don't fit into memory."""
-    examples, size = [], 0
+    """A task's distinct examples; in several sets, learned as shards of their own, if they don't fit into memory."""
+    examples, size = {}, 0
     for batch in batches:
         for features, toxic in zip(word_features(batch["text"]), batch["toxic"].to_pylist()):
-            examples.append((features, toxic))
+            # Many copies of one toxic text would make its harmless words look like insults.
+            examples[hash(features.buckets.tobytes()), toxic] = (features, toxic)
             size += len(features.buckets) + _TYPICAL_WORDS
             if size >= _FEATURES_IN_MEMORY:
-                yield examples
-                examples, size = [], 0
+                yield list(examples.values())
+                examples, size = {}, 0
     if examples:
-        yield examples
+        yield list(examples.values())
 
 
 def _learn_shard(examples: list[tuple[Features, bool]], settings: FtrlSettings) -> pa.RecordBatch:
@@ -139,17 +147,18 @@ def _learn_shard(examples: list[tuple[Features, bool]], settings: FtrlSettings)
 
 
 def _feature_values(examples: list[tuple[Features, bool]]) -> np.ndarray:
-    """How strongly each bucket is fed to the learner: by its log-count ratio between the two classes.
+    """How strongly each bucket is fed to the learner: by the log of how much commoner it is in toxic texts.
 
     Common words then hardly get past the L1 penalty, while a few examples are enough for an insult (Wang and
-    Manning, "Baselines and Bigrams", 2012). The factor ends up in the weights, so scoring doesn't need it.
+    Manning, "Baselines and Bigrams", 2012). Words that are commoner in clean texts count for nothing, so padding
+    doesn't hide an insult. The factor ends up in the weights, and scoring doesn't need it.
     """
     counts = np.zeros((2, _INTERCEPT + 1), np.float32)
     for features, toxic in examples:
         counts[int(toxic)][features.buckets] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
     in_clean, in_toxic = np.log1p(counts * (totals.sum() / totals / _PRIOR_DOCS))
-    values = np.abs(in_toxic - in_clean)
+    values = np.maximum(in_toxic - in_clean, 0)
     values[FIRST_PAIR:] *= _PAIR_VALUE
     values[_INTERCEPT] = _INTERCEPT_VALUE
     return values

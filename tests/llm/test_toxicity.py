@@ -87,6 +87,14 @@ def test_odd_rows_are_scored_and_stay(odd_docs, model):
     assert values(toxicity.drop_toxic(odd_docs, model)) == values(odd_docs)
 
 
+def test_training_stops_at_its_bound(spark):
+    docs = documents(spark, [(doc_id, f"w{doc_id}") for doc_id in range(200)])
+    labels = frame(spark, LABEL_COLUMNS, [(doc_id, doc_id % 2) for doc_id in range(200)])
+    bounded = toxicity.fit_toxicity_model(docs, labels, FtrlSettings(l1=0), max_docs=20)
+    scores = [score for (score,) in values(toxicity.score_toxicity(docs, bounded), "score")]
+    assert 0 < sum(score > scores[0] for score in scores) <= 20
+
+
 def test_odd_labels_count_as_defined(spark, odd_docs):
     plain, odd = [(1, 0), (5, 0), (6, 1)], [(None, 1), (2, None), (5, 0), (6, 0), (99, 1)]
     expected, found = (
