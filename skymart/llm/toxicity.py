@@ -7,6 +7,7 @@ weights that the L1 penalty leaves (Zinkevich et al., "Parallelized Stochastic G
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,16 +74,13 @@ def fit_toxicity_model(
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     known, count = checkpoint_and_measure(by_id.orderBy(F.xxhash64("doc_id")).limit(max_docs), F.count("*"))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_learn_shard(examples, settings) for examples in _example_sets(batches))
-
+    shards = max(math.ceil(count / shard_docs), 1)
     drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
     sums = (
         latest_per_key(drawn.join(F.broadcast(known), "doc_id"), ["doc_id"], ["draw"])
-        .repartition(max(math.ceil(count / shard_docs), 1), "draw")
+        .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
         .sortWithinPartitions("draw")
-        .mapInArrow(learn, "bucket long, weight double, docs long")
+        .mapInArrow(lambda batches: _learn_shard(batches, settings), "bucket long, weight double, docs long")
         .groupBy("bucket")
         .agg(F.sum(F.col("weight") * F.col("docs")), F.sum("docs"))
         .toArrow()
@@ -115,7 +113,7 @@ def _scale(features: Features) -> float:
 
 
 def _example_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[Features, bool]]]:
-    """A task's distinct examples; in several sets, learned as shards of their own, if they don't fit into memory."""
+    """A shard's distinct examples, in as many sets as it takes to fit each into memory."""
     examples, size = {}, 0
     for batch in batches:
         for features, toxic in zip(word_features(batch["text"]), batch["toxic"].to_pylist()):
@@ -129,33 +127,34 @@ def _example_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[Feat
         yield list(examples.values())
 
 
-def _learn_shard(examples: list[tuple[Features, bool]], settings: FtrlSettings) -> pa.RecordBatch:
+def _learn_shard(batches: Iterator[pa.RecordBatch], settings: FtrlSettings) -> Iterator[pa.RecordBatch]:
     """The weights that aren't 0 and the intercept. Toxic examples are rare, so each counts for more."""
-    values = _feature_values(examples)
-    toxic_docs = sum(toxic for _, toxic in examples)
-    toxic_importance = math.sqrt((len(examples) - toxic_docs + 1) / (toxic_docs + 1))
-    learner, random = FtrlLearner(len(values), settings), np.random.default_rng(0)
-    for _ in range(settings.epochs):
-        for features, toxic in (examples[at] for at in random.permutation(len(examples))):
+    learner, random = FtrlLearner(_INTERCEPT + 1, settings), np.random.default_rng(0)
+    counts, docs = np.zeros((2, _INTERCEPT + 1), np.float32), Counter()
+    for examples in _example_sets(batches):
+        for features, toxic in examples:
+            counts[int(toxic)][features.buckets] += 1
+            docs[toxic] += 1
+        values, toxic_importance = _feature_values(counts), math.sqrt((docs[False] + 1) / (docs[True] + 1))
+        for number in np.concatenate([random.permutation(len(examples)) for _ in range(settings.epochs)]):
+            features, toxic = examples[number]
             at = np.append(features.buckets, _INTERCEPT)
             inputs = values.take(at)
             inputs[:-1] *= _scale(features)
             learner.learn(at, inputs, toxic, toxic_importance if toxic else 1.0)
-    used = np.union1d(np.flatnonzero(learner.weights), [_INTERCEPT])
-    weights = (learner.weights[used] * values[used]).astype(float)
-    return pa.record_batch([used, weights, np.full(len(used), len(examples))], ["bucket", "weight", "docs"])
+    if docs:
+        used = np.union1d(np.flatnonzero(learner.weights), [_INTERCEPT])
+        weights = (learner.weights[used] * values[used]).astype(float)
+        yield pa.record_batch([used, weights, np.full(len(used), docs.total())], ["bucket", "weight", "docs"])
 
 
-def _feature_values(examples: list[tuple[Features, bool]]) -> np.ndarray:
+def _feature_values(counts: np.ndarray) -> np.ndarray:
     """How strongly each bucket is fed to the learner: by the log of how much commoner it is in toxic texts.
 
     Common words then hardly get past the L1 penalty, while a few examples are enough for an insult (Wang and
     Manning, "Baselines and Bigrams", 2012). Words that are commoner in clean texts count for nothing, so padding
     doesn't hide an insult. The factor ends up in the weights, and scoring doesn't need it.
     """
-    counts = np.zeros((2, _INTERCEPT + 1), np.float32)
-    for features, toxic in examples:
-        counts[int(toxic)][features.buckets] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
     in_clean, in_toxic = np.log1p(counts * (totals.sum() / totals / _PRIOR_DOCS))
     values = np.maximum(in_toxic - in_clean, 0)

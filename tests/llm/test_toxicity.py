@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from skymart.llm import queries, toxicity
 from skymart.llm.ftrl import FtrlLearner, FtrlSettings
@@ -25,11 +26,14 @@ def example(seed: int) -> tuple[str, int]:
     return f"{prose(seed, 20)} {insert} {prose(seed + 10_000, 20)}", toxic
 
 
+def labelled(spark, seeds: range) -> tuple[DataFrame, DataFrame]:
+    texts, labels = zip(*map(example, seeds))
+    return documents(spark, list(zip(seeds, texts))), frame(spark, LABEL_COLUMNS, list(zip(seeds, labels)))
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
-    texts, labels = zip(*map(example, range(1500)))
-    docs, labels = documents(spark, list(enumerate(texts))), frame(spark, LABEL_COLUMNS, list(enumerate(labels)))
-    return toxicity.fit_toxicity_model(docs, labels, shard_docs=500)
+    return toxicity.fit_toxicity_model(*labelled(spark, range(1500)), shard_docs=500)
 
 
 def test_learner_follows_the_published_update_coordinate_by_coordinate():
@@ -59,12 +63,26 @@ def test_features_of_a_long_text_are_those_of_its_word_triples():
 
 
 def test_words_and_skip_grams_are_learned_by_a_sparse_model(spark, model):
-    texts, labels = zip(*map(example, range(2000, 2100)))
-    scored = toxicity.score_toxicity(documents(spark, list(enumerate(texts))), model)
-    assert values(scored, "doc_id", "predicted") == list(enumerate(labels))
+    docs, labels = labelled(spark, range(2000, 2100))
+    assert values(toxicity.score_toxicity(docs, model), "doc_id", "predicted") == values(labels)
     assert len(model.buckets) < 200
 
 
+def test_the_model_does_not_depend_on_how_its_input_is_partitioned(spark, configure, model):
+    configure("spark.sql.shuffle.partitions", 31)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs, labels = labelled(spark, range(1500))
+    again = toxicity.fit_toxicity_model(docs.repartition(17), labels.repartition(5), shard_docs=500)
+    assert np.array_equal(again.buckets, model.buckets) and np.allclose(again.weights, model.weights)
+
+
+def test_a_shard_too_large_for_memory_is_learned_set_after_set(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FEATURES_IN_MEMORY", 20_000)
+    model = toxicity.fit_toxicity_model(*labelled(spark, range(500)))
+    docs, labels = labelled(spark, range(2000, 2100))
+    assert values(toxicity.score_toxicity(docs, model), "doc_id", "predicted") == values(labels)
+
+
 def test_an_inflected_insult_at_the_end_of_a_long_text_counts(spark, model):
     text = prose(1, 10_000)
     docs = documents(spark, [(1, text), (2, f"{text} ZORGLES!")])
