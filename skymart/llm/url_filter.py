@@ -38,30 +38,40 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     A null URL or one without ``://`` has an empty host and path, no rule and no aliases. Null html declares
     nothing. Repeated rows all stay, other columns are ignored, and an empty table gives an empty result.
     """
-    url = F.col("url")
-    pages = checkpoint(pages.select("page_id", url, declared_aliases(url, F.col("html")).alias("targets")))
+    url, is_page = F.col("url"), F.col("row").isNotNull()
+    targets = declared_aliases(url, F.col("html")).alias("targets")
+    # A number per row, pinned by the checkpoint, keeps repeated pages apart and spreads a frequent URL over tasks.
+    pages = checkpoint(pages.select(F.monotonically_increasing_id().alias("row"), "page_id", url, targets))
     links = pages.select(url, F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select(url, "target"))
     links = links.where((host_of(url) != "") & (host_of(F.col("target")) != ""))
 
-    mentions = pages.select(url, F.lit(1).alias("pages")).union(links.select(F.explode(F.array("*")), F.lit(0)))
-    urls = mentions.where(url.isNotNull()).groupBy(url).agg(F.sum("pages").alias("pages"))
-    ruled = checkpoint(_with_longest_rule(urls, rules).withColumn("address", address_of(url)))
-    decided = _with_inherited_rule(ruled, links).where(F.col("pages") > 0)
-    return counted_join(pages.drop("targets"), decided, ["url"], "pages", F.xxhash64("page_id"), "left").select(
+    ends = links.select(F.explode(F.array("*")).alias("url"))
+    mentions = pages.drop("targets").unionByName(ends, allowMissingColumns=True)
+    ruled = checkpoint(_with_root(_with_longest_rule(mentions, rules), links))
+    components = (
+        ruled.groupBy("root")
+        .agg(F.max("own"), F.count_if(is_page), F.bool_or(is_page & F.isnull("own")))
+        .toDF("root", "inherited", "pages", "has_heirs")
+        .where(F.col("inherited").isNotNull() & F.col("has_heirs"))
+    )
+    return counted_join(ruled.where(is_page), components, ["root"], "pages", F.xxhash64("row"), "left").select(
         "page_id",
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         F.col("own.rule").alias("rule"),
         F.when(F.coalesce("own.allows", "inherited.allows", F.lit(True)), ALLOW).otherwise(BLOCK).alias("verdict"),
         url,
-        F.col("inherited.rule").alias("alias_rule"),
+        F.when(F.isnull("own"), F.col("inherited.rule")).alias("alias_rule"),
     )
 
 
 def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the URL's ``own`` decision, by an equi-join of its host's suffixes with the rules' hosts."""
+    """Add the URL's ``own`` decision, by an equi-join of its host's suffixes with the rules' hosts.
+
+    Among decisions, an allow is the greater.
+    """
     rule_host, rule_path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     decision = F.struct((F.col("action") == ALLOW).alias("allows"), F.concat(rule_host, rule_path).alias("rule"))
     listed = rules.where(rule_host != "").select(rule_host, rule_path, decision).toDF("rule_host", "rule_path", "own")
@@ -74,23 +84,13 @@ def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
         .withColumn("suffix", suffix)
         .join(broadcast_if_small(listed), fits, "left")
-        .groupBy("url", "pages")
+        .groupBy(*urls.columns)
         .agg(F.max_by("own", F.struct(F.length("own.rule"), "own")).alias("own"))
     )
 
 
-def _with_inherited_rule(ruled: DataFrame, links: DataFrame) -> DataFrame:
-    """The URLs that have a decision: their ``own``, or else the one ``inherited`` from their component."""
+def _with_root(urls: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``root``, the address that stands for the URL and all its aliases. Spark splits a heavy address."""
     roots = connected_components(links.select(address_of(F.col("url")), address_of(F.col("target"))))
-    rooted = ruled.join(broadcast_if_small(roots.toDF("address", "root")), "address", "left").select(
-        "url", "pages", "own", F.coalesce("root", "address").alias("root")
-    )
-    is_open = F.col("own").isNull()
-    components = (
-        rooted.groupBy("root")
-        .agg(F.max("own").alias("inherited"), F.count_if(is_open).alias("open_urls"))
-        .where(F.col("inherited").isNotNull() & (F.col("open_urls") > 0))
-    )
-    heirs = counted_join(rooted.where(is_open), components, ["root"], "open_urls", F.xxhash64("url"))
-    owners = ruled.where(~is_open).select("url", "pages", "own")
-    return owners.unionByName(heirs.select("url", "pages", "inherited"), allowMissingColumns=True)
+    rooted = urls.withColumn("node", address_of(F.col("url"))).join(broadcast_if_small(roots), "node", "left")
+    return rooted.select(*urls.columns, F.coalesce("root", "node").alias("root"))
