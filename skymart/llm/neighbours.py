@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.collision_index import CollisionIndex, CollisionSettings
@@ -41,11 +41,14 @@ def nearest_neighbours(
     shards = shard_count(corpus.sparkSession, corpus_rows, shard_rows)
     blocks = max(math.ceil(query_rows / block_rows), 1)
 
-    def tiles(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.withColumn("shard", shard).withColumn("block", block)
-        tiled = placed.select("vec_id", "embedding", (F.col("shard") * blocks + F.col("block")).alias("tile"))
-        tiled = tiled.withColumn("dimensions", F.size("embedding"))
-        return tiled.repartition(2 * shards * blocks, "tile", "dimensions").groupBy("tile", "dimensions")
+    def tiles(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        tile = (F.col("shard") * blocks + F.col("block")).cast("int")
+        return (
+            rows.select("*", shard.alias("shard"), block.alias("block"))
+            .select("vec_id", "embedding", tile.alias("tile"), F.size("embedding").alias("dimensions"))
+            .repartitionById(shards * blocks, "tile")
+            .groupBy("tile", "dimensions")
+        )
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shard, block, k, settings)
