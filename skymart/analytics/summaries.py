@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.operators.flights import LATE_MINUTES, operated_flights
 from skymart.operators.quantiles import percentiles_of_histogram
 from skymart.operators.sampling import stratified_sample
-from skymart.sources.csv_files import LOSSLESS, read_by_position, write_csv
+from skymart.sources.csv_files import read_by_position, write_csv
 from skymart.sources.tables import read_table, write_table
 from skymart.workspace import new_folder
 
@@ -77,8 +77,8 @@ def write_flight_extract(flights: DataFrame, path: str, one_in: int = SAMPLE_ONE
     """Write a weighted sample that covers every carrier and year as CSV, and return it as written."""
     columns = ["record_id", "op_unique_carrier", "year", "fl_date", "origin", "dest", "cancelled"]
     sample = stratified_sample(flights.select(*columns), ["op_unique_carrier", "year"], "record_id", one_in)
-    write_csv(sample, path)
-    return read_by_position(flights.sparkSession, path, sample.schema, LOSSLESS)
+    dialect = write_csv(sample, path)
+    return read_by_position(flights.sparkSession, path, sample.schema, dialect)
 
 
 def approx_active_fleet_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from skymart.operators.flights import checked_punctuality, monthly_ontime
 from skymart.operators.mart import enrich, join_fact, multiply
 from skymart.operators.traffic import monthly_traffic
 from skymart.sources import csv_files
-from skymart.sources.csv_files import DOWNLOADED, LOSSLESS, Dialect
+from skymart.sources.csv_files import DOWNLOADED, Dialect
 from skymart.sources.files import Folder
 from skymart.sources.schemas import CODE_LOOKUP, MART, ONTIME_REPORT, TRAFFIC_REPORT
 
@@ -74,5 +74,5 @@ def run_mart_job(
 
     punctuality, invalid_clocks = checked_punctuality(flights, wrap)
     mart = multiply(enrich(join_fact(punctuality, traffic_months), series_months, eras), lookup, eras)
-    csv_files.write_csv(mart, output, single_file)
-    return Built(csv_files.read_by_position(spark, output, MART, LOSSLESS), invalid_clocks)
+    written = csv_files.write_csv(mart, output, single_file)
+    return Built(csv_files.read_by_position(spark, output, MART, written), invalid_clocks)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skymart.operators.joins import broadcast_if_small
 from skymart.operators.mart import ENDS, MartInputs, build_mart, corrected_mart
 from skymart.sources.catalog import declare_csv_table, from_files_like
-from skymart.sources.csv_files import add_csv_files, write_csv
+from skymart.sources.csv_files import LOSSLESS, Dialect, add_csv_files, common_dialect, write_csv
 from skymart.sources.schemas import DASHBOARD_MART, DEST_STATES, ORIGIN_STATES
 from skymart.sources.tables import publish_table, read_tables
 from skymart.workspace import new_folder
@@ -14,9 +14,9 @@ from skymart.workspace import new_folder
 _DASHBOARD_TABLES = {"mart": DASHBOARD_MART, "origin_states": ORIGIN_STATES, "dest_states": DEST_STATES}
 
 
-def declare_mart_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def declare_mart_table(spark: SparkSession, path: str, table: str, dialect: Dialect = LOSSLESS) -> DataFrame:
     """Make the mart's CSV folder available to SQL as ``table``, with 32-bit measures, and return its rows."""
-    declare_csv_table(spark, table, DASHBOARD_MART, path)
+    declare_csv_table(spark, table, DASHBOARD_MART, path, dialect)
     return spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": table})
 
 
@@ -32,13 +32,13 @@ def add_positions(mart: DataFrame, origin_states: DataFrame, dest_states: DataFr
     return mart
 
 
-def write_dashboard_folder(mart: DataFrame, origin_states: DataFrame, dest_states: DataFrame, path: str) -> None:
-    """Put the mart and both position lookups into one folder as CSV files."""
-    for name, rows in zip(_DASHBOARD_TABLES, (mart, origin_states, dest_states)):
-        add_csv_files(rows, path, prefix=name)
+def write_dashboard_folder(mart: DataFrame, origin_states: DataFrame, dest_states: DataFrame, path: str) -> Dialect:
+    """Put the mart and both position lookups into one folder as CSV files, and return the dialect to read them in."""
+    tables = zip(_DASHBOARD_TABLES, (mart, origin_states, dest_states))
+    return common_dialect([add_csv_files(rows, path, prefix=name) for name, rows in tables])
 
 
-def dashboard_feed(spark: SparkSession, path: str, table_prefix: str) -> DataFrame:
+def dashboard_feed(spark: SparkSession, path: str, table_prefix: str, dialect: Dialect = LOSSLESS) -> DataFrame:
     """The mart of a dashboard folder with map positions.
 
     Declares ``<table_prefix>_mart``, ``_origin_states`` and ``_dest_states`` unless they exist. All three lie
@@ -46,7 +46,7 @@ def dashboard_feed(spark: SparkSession, path: str, table_prefix: str) -> DataFra
     """
     tables = []
     for name, schema in _DASHBOARD_TABLES.items():
-        declare_csv_table(spark, f"{table_prefix}_{name}", schema, path)
+        declare_csv_table(spark, f"{table_prefix}_{name}", schema, path, dialect)
         tables.append(from_files_like(spark.table(f"{table_prefix}_{name}"), f"{name}-%"))
     return add_positions(*tables)
 
@@ -61,16 +61,16 @@ def publish_corrected_mart(
 def mart_external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart as dashboards see it: written as CSV and queried through a catalog table."""
     path = new_folder(spark, "mart")
-    write_csv(build_mart(MartInputs.read(spark, data_dir)), path)
-    return declare_mart_table(spark, path, table=_folder_name(path))
+    dialect = write_csv(build_mart(MartInputs.read(spark, data_dir)), path)
+    return declare_mart_table(spark, path, _folder_name(path), dialect)
 
 
 def geo_presentation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart read back with map positions for origin and destination."""
     path = new_folder(spark, "dashboard")
     positions = read_tables(spark, data_dir, "origin_states", "dest_states")
-    write_dashboard_folder(build_mart(MartInputs.read(spark, data_dir)), *positions, path)
-    return dashboard_feed(spark, path, table_prefix=_folder_name(path))
+    dialect = write_dashboard_folder(build_mart(MartInputs.read(spark, data_dir)), *positions, path)
+    return dashboard_feed(spark, path, _folder_name(path), dialect)
 
 
 def mart_corrected_publish_query(spark: SparkSession, data_dir: str) -> DataFrame:

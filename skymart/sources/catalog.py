@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymart.sources.csv_files import Dialect
 
-def declare_csv_table(spark: SparkSession, table: str, schema: T.StructType, path: str) -> None:
+
+def declare_csv_table(spark: SparkSession, table: str, schema: T.StructType, path: str, dialect: Dialect) -> None:
     """Declare ``table`` over the CSV files in ``path``, unless a table of that name exists.
 
     Columns bind by position, headers are skipped, quotes are honoured and empty text reads as null. The
     table is external: dropping it leaves the files.
     """
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path, "csv", schema, header="true", escape='"', multiLine="true", lineSep="\n")
+        spark.catalog.createTable(table, path, "csv", schema, **{**dialect, "nullValue": ""})
 
 
 def from_files_like(table: DataFrame, pattern: str) -> DataFrame:

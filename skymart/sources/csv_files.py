@@ -1,10 +1,10 @@
 """CSV files with headers, read and written by Spark's own CSV source."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,23 +68,36 @@ def read_epidemic_csv(
     return read(spark, path, published, dialect).toDF(*EPIDEMIC_DAILY.names)
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> Dialect:
     """Write a new folder of CSV files with headers, keeping outer blanks. Fails if ``path`` exists.
 
     ``single_file`` is meant for aggregates. It shuffles the finished rows to one writer, so the work that
     produces them stays parallel.
+
+    Returns the dialect that reads the files back exactly. Unless some cell held a line break, that is one in
+    which a large file is split across tasks.
     """
-    (rows.repartition(1) if single_file else rows).write.options(**DOWNLOADED).csv(
+    texts = F.concat_ws("", *[F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "string"])
+    seen, has_break = Observation(), texts.contains("\n") | texts.contains("\r")
+    watched = (rows.repartition(1) if single_file else rows).observe(seen, F.count_if(has_break).alias("breaks"))
+    watched.write.options(**DOWNLOADED).csv(
         path, mode="errorifexists", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    return LOSSLESS if seen.get["breaks"] else {**LOSSLESS, "multiLine": "false"}
+
+
+def common_dialect(written: Sequence[Dialect]) -> Dialect:
+    """One dialect that reads the files of several calls of `write_csv`."""
+    return LOSSLESS if LOSSLESS in written else written[0]
 
 
-def add_csv_files(rows: DataFrame, path: str, prefix: str) -> None:
-    """Write ``rows`` as ``<prefix>-<number>.csv`` files into a folder that other tables share."""
+def add_csv_files(rows: DataFrame, path: str, prefix: str) -> Dialect:
+    """Like `write_csv`, as ``<prefix>-<number>.csv`` files into a folder that other tables share."""
     folder = Folder(rows.sparkSession, path)
     if folder.glob(f"{prefix}-*.csv"):
         raise FileExistsError(f"{path} already holds {prefix} files.")
     staging = f"_staging-{uuid.uuid4().hex}"
-    write_csv(rows, f"{folder.path}/{staging}")
+    dialect = write_csv(rows, f"{folder.path}/{staging}")
     for number, part in enumerate(folder.glob(f"{staging}/part-*")):
         folder.rename(part, f"{prefix}-{number:05d}.csv")
+    return dialect

@@ -181,12 +181,16 @@ def test_mart_scans_each_large_table_once_and_only_what_it_needs(spark, sample_d
         assert unused not in read
 
 
-def test_csv_keeps_awkward_text(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "b", c', "back\\slash\\", "a\nb", "a\r\nb", "end\r", "Côte", "#hash", "code"]
+@pytest.mark.parametrize("breaks", [[], ["a\nb", "a\r\nb"], ["end\r"]])
+def test_csv_keeps_awkward_text_and_splits_unless_it_has_line_breaks(spark, configure, tmp_path, breaks):
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    texts = [None, "", " padded ", 'a "b", c', "back\\slash\\", "Côte", "#hash", "code", *breaks]
     pairs = [pair for text in texts for pair in (("code", text), (text, "description"))]
     rows = frame(spark, "code string, description string", pairs)
     path = str(tmp_path / "lookup")
-    csv_files.write_csv(rows, path)
+    read_back = csv_files.read_by_name(spark, path, CODE_LOOKUP, csv_files.write_csv(rows, path, single_file=True))
+    assert (read_back.rdd.getNumPartitions() == 1) == bool(breaks)
+    assert_same_rows(read_back, rows)
     assert_same_rows(csv_files.read_by_name(spark, path, CODE_LOOKUP, csv_files.LOSSLESS), rows)
 
 

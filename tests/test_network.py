@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from skymart import settings
 from skymart.network.components import carrier_network_components
 from skymart.network.outbreak import outbreak_earliest_arrival
 from skymart.network.rank import airport_rank
@@ -32,7 +33,10 @@ def test_ranks_of_realistic_networks(spark, sample_dir):
     assert_ranks_solve_the_random_walk(read_table(spark, sample_dir, "segments"))
 
 
-def test_ranks_with_dead_ends_islands_and_an_empty_code(spark):
+@pytest.mark.parametrize("limit", [10**9, -1])
+def test_ranks_with_dead_ends_islands_and_an_empty_code(spark, configure, limit):
+    configure(settings.BROADCAST_BYTES, limit)
+    configure(settings.GROUP_ROWS, limit)
     links = [("", "A", 5), ("A", "B", 1), ("A", "B", 2), ("A", "END", 9), ("B", "", 1), ("X", "Y", 1), ("Y", "X", 9000)]
     links += [("A", "A", 50), ("A", "IDLE", 0)]
     rows = [segment(origin=origin, dest=dest, passengers=passengers) for origin, dest, passengers in links]

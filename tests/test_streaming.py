@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from skymart import settings
 from skymart.sources.versioned import VersionedTable
 from skymart.streaming import aggregates, bursts, records, series
 from skymart.streaming.runner import read_arrivals
@@ -127,7 +128,9 @@ def test_resends_are_dropped_and_corrections_pass(flights, store, stopped_before
     assert values(passed, "weather_delay", "nas_delay") == [(None, 5), (5, None)]
 
 
-def test_flights_are_tagged_with_their_own_day_only(spark, flights, store):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_flights_are_tagged_with_their_own_day_only(spark, configure, flights, store, broadcast_bytes):
+    configure(settings.BROADCAST_BYTES, broadcast_bytes)
     days = [series_day("AA", "2020-03-02", new_cases=count) for count in (3, 4)]
     epidemic = table(spark, "epidemic_daily", [*days, series_day("BB", "2020-03-03", new_cases=9)])
     flights.deliver(flight(1), flight(2, "2019-12-31"))
