@@ -4,9 +4,12 @@ import random
 import re
 from collections.abc import Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.definitions import definition
 from tests.made_up import frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string"
@@ -53,3 +56,9 @@ def documents(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("the caller's") for name in CLASHING_NAMES})
+
+
+def run_definition(name: str, data_dir: str, table: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(definition(name)).to_arrow_table()

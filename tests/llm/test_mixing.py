@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart.llm.mixing import SourceMixer, fixed_weights, repeating_weights
-from skymart.llm.queries import training_mix
-from tests.comparison import plan_of, values
-from tests.llm.corpus import ODD_DOCUMENTS, documents, split_words
+from skymart.llm.queries import source_mix, training_mix
+from tests.comparison import assert_same_rows, plan_of, values
+from tests.llm.corpus import ODD_DOCUMENTS, documents, run_definition, split_words
 
 WEIGHTS = fixed_weights({"hot": 1, "s1": 3, "s2": 0.5, None: 0.25})
 
@@ -45,6 +45,14 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
     assert dict(values(plan, "source", "target")) == pytest.approx({"B": 20, "a": 120, "é": 100, None: 500})
 
 
+def test_standard_mix_has_the_defined_targets_and_meets_them(spark, sample_dir):
+    mix = source_mix(spark, sample_dir)
+    expected = run_definition("mix_targets", sample_dir, "documents")
+    assert_same_rows(mix.select(*expected.column_names), expected)
+    sources = mix.toPandas().groupby("source")
+    assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()
+
+
 def test_odd_rows_are_mixed_as_defined(odd_docs, large_data_plans):
     mixer = SourceMixer.of(odd_docs)
     plan = training_mix(mixer)

@@ -5,10 +5,10 @@ from urllib.parse import urljoin
 from pyspark.sql import functions as F
 
 from skymart.llm import urls
-from skymart.llm.queries import URL_RULES
+from skymart.llm.queries import URL_RULES, page_verdicts
 from skymart.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
-from tests.comparison import plan_of, values
-from tests.llm.corpus import with_clashing_columns
+from tests.comparison import assert_same_rows, plan_of, values
+from tests.llm.corpus import run_definition, with_clashing_columns
 from tests.made_up import frame
 
 COLUMNS = "page_id long, url string, html string"
@@ -39,6 +39,12 @@ def test_the_longest_fitting_rule_decides(spark):
     assert values(judged, "page_id", "url", "host", "path", "rule", "verdict") == expected
 
 
+def test_sample_pages_get_the_defined_rules(spark, large_sample_dir):
+    action = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("action")
+    ruled = page_verdicts(spark, large_sample_dir).select("page_id", "host", "path", "rule", action)
+    assert_same_rows(ruled, run_definition("longest_url_rules", large_sample_dir, "pages"))
+
+
 def test_blocks_reach_all_aliases_unless_one_is_explicitly_allowed(spark, large_data_plans):
     refresh = """<META http-equiv=Refresh content="0; URL='{}'">"""
     cases = [
