@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.html_lines import HEADINGS, TEXT_BLOCKS, Element, Line, parse_page
-from skymart.llm.text import decoded
+from skymart.llm.text import decoded, prefer_small_batches
 
 SMOOTHING_LINES = 1.0
 
@@ -73,6 +73,7 @@ def _main_texts(html: Column, sigma: float) -> Column:
     def main_texts(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(page, sigma) for page in decoded(pages)], pa.string())
 
+    prefer_small_batches()
     return main_texts(html)
 
 

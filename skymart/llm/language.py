@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.llm.frames import unused_name
-from skymart.llm.text import CharacterBatch, character_batches
+from skymart.llm.text import CharacterBatch, character_batches, prefer_small_batches
 
 UNDETERMINED = "und"
 # With four bytes a bucket and language, the broadcast matrix stays below 65 MiB.
@@ -55,6 +55,7 @@ class LanguageModel:
             names, posterior = pa.array(languages).take(best), odds[:, :-1].max(axis=1) / odds.sum(axis=1)
             return pa.StructArray.from_arrays([names, pa.array(posterior)], ["lang_pred", "score"])
 
+        prefer_small_batches()
         return F.when(_has_letter(text), likeliest(text)).otherwise(undetermined)
 
 
@@ -69,6 +70,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.05) -> LanguageMode
     names = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    prefer_small_batches()
     cells = (
         labelled.where(_has_letter(F.col("text")))
         .mapInArrow(lambda batches: _count(batches, names), "language long, cell long, count long")

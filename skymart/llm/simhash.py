@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.components import connected_components
 from skymart.llm.frames import shard_count, unused_name
-from skymart.llm.text import encoded
+from skymart.llm.text import encoded, prefer_small_batches
 from skymart.llm.vantage_tree import Tree, build_tree, hamming, reachable_leaves
 from skymart.operators.joins import broadcast_if_small, counted_join
 from skymart.workspace import checkpoint, checkpoint_and_measure
@@ -45,6 +45,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text, shingle_words) for text in encoded(texts)], pa.int64())
 
+    prefer_small_batches()
     return fingerprints(text)
 
 

@@ -6,13 +6,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_CHARACTERS = 1 << 15
 PADDING = 4
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words(text: Column) -> Column:
@@ -28,6 +29,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def prefer_small_batches() -> None:
+    """Send texts to Python 4 MiB at a time, unless the session has a setting of its own.
+
+    A worker never gives back the memory of its largest batch, and with texts a larger one is no faster.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+
+
 def encoded(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of one text after another, so that a batch is never copied whole. Null is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

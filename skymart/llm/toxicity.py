@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
+from skymart.llm.text import prefer_small_batches
 from skymart.llm.word_features import BUCKETS, FIRST_PAIR, Features, word_features
 from skymart.operators.rows import latest_per_key
 from skymart.workspace import checkpoint_and_measure
@@ -30,7 +31,7 @@ _INTERCEPT_VALUE = 4.0
 _PAIR_VALUE = 0.3
 _TYPICAL_WORDS = 256
 _PRIOR_DOCS = 12
-_FEATURES_IN_MEMORY = 1 << 24
+_FEATURES_IN_MEMORY = 1 << 23
 _NEGLIGIBLE_WEIGHT = 0.01
 
 
@@ -55,6 +56,7 @@ class ToxicityModel:
                 margins = [_scale(found) * weights[found.buckets].sum() for found in word_features(texts, weights != 0)]
                 yield pa.array(sigmoid(np.array(margins, float) + weights[_INTERCEPT]))
 
+        prefer_small_batches()
         return scores(text)
 
 
@@ -76,6 +78,7 @@ def fit_toxicity_model(
     known, count = checkpoint_and_measure(by_id.orderBy(F.xxhash64("doc_id")).limit(max_docs), F.count("*"))
     shards = max(math.ceil(count / shard_docs), 1)
     drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    prefer_small_batches()
     sums = (
         latest_per_key(drawn.join(F.broadcast(known), "doc_id"), ["doc_id"], ["draw"])
         .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
@@ -142,6 +145,7 @@ def _learn_shard(batches: Iterator[pa.RecordBatch], settings: FtrlSettings) -> I
             inputs = values.take(at)
             inputs[:-1] *= _scale(features)
             learner.learn(at, inputs, toxic, toxic_importance if toxic else 1.0)
+        examples.clear()
     if docs:
         used = np.union1d(np.flatnonzero(learner.weights), [_INTERCEPT])
         weights = (learner.weights[used] * values[used]).astype(float)
@@ -156,8 +160,10 @@ def _feature_values(counts: np.ndarray) -> np.ndarray:
     doesn't hide an insult. The factor ends up in the weights, and scoring doesn't need it.
     """
     totals = counts.sum(axis=1, keepdims=True) + 1
-    in_clean, in_toxic = np.log1p(counts * (totals.sum() / totals / _PRIOR_DOCS))
-    values = np.maximum(in_toxic - in_clean, 0)
+    rates = counts * (totals.sum() / totals / _PRIOR_DOCS)
+    in_clean, in_toxic = np.log1p(rates, out=rates)
+    values = in_toxic - in_clean
+    values[values < 0] = 0
     values[FIRST_PAIR:] *= _PAIR_VALUE
     values[_INTERCEPT] = _INTERCEPT_VALUE
     return values
