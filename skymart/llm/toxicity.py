@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
 from skymart.llm.text import prefer_small_batches
-from skymart.llm.word_features import BUCKETS, FIRST_PAIR, Features, word_features
+from skymart.llm.word_features import BUCKETS, FIRST_PAIR, Features, passage_features, word_features
 from skymart.operators.rows import latest_per_key
 from skymart.workspace import checkpoint_and_measure
 
@@ -27,10 +27,12 @@ SHARD_DOCS = 8_000
 THRESHOLD = 0.5
 
 _INTERCEPT = BUCKETS
+# How strongly the intercept and a pair of words are fed to the learner, compared with one word.
 _INTERCEPT_VALUE = 4.0
 _PAIR_VALUE = 0.3
-_TYPICAL_WORDS = 256
+# A bucket's counts are steadied by this many imagined documents that favour neither class.
 _PRIOR_DOCS = 12
+_TYPICAL_WORDS = 256
 _FEATURES_IN_MEMORY = 1 << 23
 _NEGLIGIBLE_WEIGHT = 0.01
 
@@ -43,7 +45,11 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, how likely the whole text is toxic; 0 throughout if nothing has been learned."""
+        """From 0 to 1, how likely the whole text is toxic; 0 throughout if nothing has been learned.
+
+        A text of many thousand words is as toxic as its worst passage, so that length neither hides an insult nor
+        piles up chance matches.
+        """
         if not len(self.buckets):
             return F.lit(0.0)
         sparse = SparkSession.active().sparkContext.broadcast((self.buckets, self.weights))
@@ -53,8 +59,7 @@ class ToxicityModel:
             weights = np.zeros(_INTERCEPT + 1, np.float32)
             np.put(weights, *sparse.value)
             for texts in batches:
-                margins = [_scale(found) * weights[found.buckets].sum() for found in word_features(texts, weights != 0)]
-                yield pa.array(sigmoid(np.array(margins, float) + weights[_INTERCEPT]))
+                yield pa.array(sigmoid(_margins(texts, weights)))
 
         prefer_small_batches()
         return scores(text)
@@ -110,6 +115,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
+def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    worst = [
+        max(_scale(passage) * weights[passage.buckets].sum() for passage in passages)
+        for passages in passage_features(texts, weights != 0)
+    ]
+    return np.array(worst, float) + weights[_INTERCEPT]
+
+
 def _scale(features: Features) -> float:
     """What each feature of a text counts. It shrinks only slowly with length, so that an insult isn't drowned."""
     return (_TYPICAL_WORDS / (features.words + _TYPICAL_WORDS / 8)) ** 0.25

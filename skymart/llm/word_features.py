@@ -29,12 +29,17 @@ class Features(NamedTuple):
     words: int
 
 
-def word_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[Features]:
-    """Each text's features, or only those whose bucket is marked as ``wanted``. Words are letters and digits."""
+def word_features(texts: pa.Array) -> Iterator[Features]:
+    """The features of each whole text. Words are runs of letters and digits."""
+    return (functools.reduce(_joined, passages) for passages in passage_features(texts))
+
+
+def passage_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[list[Features]]:
+    """For each text, the features of each passage of some thousand words; only ``wanted`` buckets, if given."""
     hasher, batches = _Hasher(wanted), character_batches(texts, shared_words=max(_PAIR_DISTANCES))
     pieces = (piece for batch in batches for piece in zip(batch.rows, hasher.features(batch)))
     for _, of_text in itertools.groupby(pieces, key=lambda piece: piece[0]):
-        yield functools.reduce(_joined, (features for _, features in of_text))
+        yield [features for _, features in of_text]
 
 
 class _Hasher:

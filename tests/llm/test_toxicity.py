@@ -84,7 +84,7 @@ def test_a_shard_too_large_for_memory_is_learned_set_after_set(spark, monkeypatc
 
 
 def test_an_inflected_insult_at_the_end_of_a_long_text_counts(spark, model):
-    text = prose(1, 10_000)
+    text = prose(1, 200_000)
     docs = documents(spark, [(1, text), (2, f"{text} ZORGLES!")])
     (_, clean), (_, insulting) = values(toxicity.score_toxicity(docs, model), "doc_id", "score")
     assert insulting > 2 * clean
