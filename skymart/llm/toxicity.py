@@ -20,7 +20,7 @@ from skymart.llm.ftrl import FtrlLearner, FtrlSettings, sigmoid
 from skymart.llm.text import prefer_small_batches
 from skymart.llm.word_features import BUCKETS, FIRST_PAIR, Features, passage_features, word_features
 from skymart.operators.rows import latest_per_key
-from skymart.workspace import checkpoint_and_measure
+from skymart.workspace import checkpoint
 
 MAX_TRAINING_DOCS = 200_000
 SHARD_DOCS = 8_000
@@ -79,14 +79,11 @@ def fit_toxicity_model(
     labels teach nothing, and a document labelled both ways is toxic. A repeated id teaches with one of its texts,
     and equal examples in a shard count once.
     """
-    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    known, count = checkpoint_and_measure(by_id.orderBy(F.xxhash64("doc_id")).limit(max_docs), F.count("*"))
+    examples, count = _labelled_sample(docs, labels, max_docs)
     shards = max(math.ceil(count / shard_docs), 1)
-    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
     prefer_small_batches()
     sums = (
-        latest_per_key(drawn.join(F.broadcast(known), "doc_id"), ["doc_id"], ["draw"])
-        .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
         .sortWithinPartitions("draw")
         .mapInArrow(lambda batches: _learn_shard(batches, settings), "bucket long, weight double, docs long")
         .groupBy("bucket")
@@ -115,6 +112,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> tuple[DataFrame, int]:
+    """One row per drawn id, and their number. A look at the ids alone tells if repeats have to be thinned out."""
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    known = checkpoint(by_id.orderBy(F.xxhash64("doc_id")).limit(max_docs))
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw")).join(F.broadcast(known), "doc_id")
+    row_count, id_count = rows.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return rows if row_count == id_count else latest_per_key(rows, ["doc_id"], ["draw"]), id_count
+
+
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     worst = [
         max(_scale(passage) * weights[passage.buckets].sum() for passage in passages)
