@@ -62,7 +62,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, smoothing: float = 0.05) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows count again.
 
-    Tasks count n-grams per language and bucket, so what is shuffled and collected doesn't grow with the corpus.
+    A task sends at most one count per language and bucket, and only the sums of these are collected.
     The share ``smoothing`` of each language's probability is spread over all buckets, which makes an unseen
     n-gram equally unlikely in large and small languages. More than `MAX_LANGUAGES` values of ``lang`` are an error.
     """
