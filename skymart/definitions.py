@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
 Each ``<name>.sql`` lies beside the code it describes and favours clarity over speed; the tests hold the
-Spark jobs to them. A file names the other definitions that it builds on in a line ``-- uses: a, b``.
+Spark jobs to them. A file names the other definitions that it builds on in a line ``-- uses: a, b``. A line
+``-- inline: a`` stands for the whole of one, which then sees the tables as they are named at that place.
 """
 
 import re
@@ -9,6 +10,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INLINE = re.compile(r"^-- inline: (\w+)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
@@ -36,5 +38,5 @@ def _dependencies(statement: str) -> dict[str, str]:
 
 def _text_of(name: str) -> str:
     for path in _PACKAGE.glob(f"*/{name}.sql"):
-        return path.read_text(encoding="utf-8")
+        return _INLINE.sub(lambda line: definition(line[1]), path.read_text(encoding="utf-8"))
     raise KeyError(f"No SQL definition is called {name!r}.")

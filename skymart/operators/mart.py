@@ -11,6 +11,7 @@ scanned once. The published mart has two quirks that its readers rely on, and bo
 
 from __future__ import annotations
 
+import datetime
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,10 @@ class MartInputs(NamedTuple):
         """Only the flights and segments that meet ``condition``."""
         return self._replace(flights=self.flights.where(condition), segments=self.segments.where(condition))
 
+    def landed_before(self, moment: datetime.datetime) -> MartInputs:
+        """The inputs as they were at ``moment``, which like ``landed_at`` has no zone."""
+        return self.where(F.col("landed_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
+
     def fact(self) -> DataFrame:
         """`join_fact` of these inputs, each row once."""
         return join_fact(route_punctuality(self.flights), monthly_traffic(self.segments))

@@ -32,7 +32,7 @@ class MonthlyMart:
 
     def build(self, inputs: MartInputs, landed_before: datetime.datetime) -> None:
         """Store the whole mart from the reports that landed before the given moment."""
-        landed = inputs.where(F.col("landed_at") < F.lit(landed_before.isoformat()).cast("timestamp_ntz"))
+        landed = inputs.landed_before(landed_before)
         self._table.overwrite(build_mart(landed).withColumn("refreshed", F.lit(False)), tallies=_tallies(landed))
 
     def refresh(self, inputs: MartInputs) -> list[Partition]:
