@@ -41,7 +41,7 @@ def monthly_ontime_from_csv(
     """Monthly delay means from the on-time files that match a path pattern, named by the carrier lookup."""
     flights = csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect, infer)
     punctuality, invalid_clocks = checked_punctuality(flights)
-    lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect)
+    lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect, infer)
     return Built(monthly_ontime(punctuality, lookup), invalid_clocks)
 
 
@@ -63,12 +63,12 @@ def run_mart_job(
 
     The mart has a row per carrier, month and state pair, not per flight, and dashboard tools want it as one
     file; pass ``single_file=False`` to write it in parallel. If ``output`` exists the job fails before it
-    reads anything. ``infer`` guesses the types in the on-time and traffic files, see `csv_files.read_by_name`.
+    reads anything. ``infer`` finds the types of all inputs but the series, see `csv_files.read_by_name`.
     """
     if Folder(spark, output).exists():
         raise FileExistsError(f"The output folder {output} exists.")
     flights = csv_files.read_by_name(spark, ontime, ONTIME_REPORT, dialect, infer)
-    lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect)
+    lookup = csv_files.read_by_name(spark, carriers, CODE_LOOKUP, dialect, infer)
     traffic_months = monthly_traffic_from_csv(spark, traffic, dialect, infer)
     series_months = monthly_epidemic_from_csv(spark, series, dialect)
 

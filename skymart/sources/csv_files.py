@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymart.sources.files import Folder
+from skymart.sources.inference import inferred_types, with_types
 from skymart.sources.schemas import EPIDEMIC_DAILY, EPIDEMIC_HEADER_NAMES, TEXT, types_of
 
 Dialect = Mapping[str, str]
@@ -40,20 +41,25 @@ def read_by_name(
     costs a pass, and accepts files that write whole numbers as 5.0.
     """
     declared = {name.lower(): data_type for name, data_type in types_of(schema).items()}
-    checked = {**dialect, "enforceSchema": "false"}
     if infer:
-        rows = read_inferred(spark, path, checked)
+        rows = read_inferred(spark, path, dialect)
     else:
         header = [name.lower() for name in spark.read.options(**dialect).csv(path).columns]
         layout = T.StructType([T.StructField(name, declared.get(name, TEXT)) for name in header])
-        rows = read_by_position(spark, path, layout, checked)
+        rows = read_by_position(spark, path, layout, {**dialect, "enforceSchema": "false"})
     cells = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
     return rows.select(*[cells.get(f.name.lower(), F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_inferred(spark: SparkSession, path: str, dialect: Dialect = DOWNLOADED) -> DataFrame:
-    """Read files of an undeclared layout, at the price of an extra pass that guesses the types."""
-    return spark.read.options(**dialect).csv(path, inferSchema=True)
+    """Read files of an undeclared layout, at the price of an extra pass that finds the types of all cells.
+
+    That pass fails if the files' headers differ. A field that the header doesn't name stays text, as ``_c<place>``.
+    """
+    cells = spark.read.options(**dialect).csv(path)
+    unnamed = [name for place, name in enumerate(cells.columns) if name == f"_c{place}"]
+    checked = read_by_position(spark, path, cells.schema, {**dialect, "enforceSchema": "false"})
+    return with_types(cells, inferred_types(checked.drop(*unnamed)))
 
 
 def read_epidemic_csv(
