@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from skymart.functions.clocks import Wrap
 from skymart.ingest.corrections import CurrentFlights
+from skymart.ingest.inferred import load_inferred
 from skymart.models import cancellation_risk, counterfactual, late_arrival, passenger_forecast
 from skymart.operators.mart import MartInputs, build_mart
 from skymart.plans import publish
@@ -18,7 +19,9 @@ from skymart.plans.backfill import Backfill
 from skymart.plans.csv_mart import run_mart_job
 from skymart.plans.landing_mart import run_landing_job
 from skymart.plans.refresh import MonthlyMart
+from skymart.plans.releases import compare_releases
 from skymart.plans.views import select_from_views
+from skymart.quality.airport_master import run_airport_repair
 from skymart.quality.validation import validate_flights, validate_traffic
 from skymart.reports import all_reports
 from skymart.session import build_session
@@ -57,6 +60,8 @@ _PATHS = {
     "landing": "folder with the subfolders delay, passengers and series",
     "data": "folder with a <table>.parquet file or folder for each input table",
     "delivery": "Parquet file or folder of on-time records",
+    "old": "folder of the earlier release of the mart, as CSV or Parquet",
+    "new": "folder of the later release",
     "output": "folder to create",
     "store": "folder that the job keeps between runs",
     "table": "folder of a stored table: the one that holds 'commits'",
@@ -86,9 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     mart = command("mart", _mart, "ontime", "carriers", "traffic", "epidemic", "output")
     mart.add_argument("--parallel", action="store_true", help="write many files instead of one")
     mart.add_argument("--wrap", choices=get_args(Wrap), default="edge_hours", help="when a delay spans midnight")
-    mart.add_argument("--infer", action="store_true", help="guess the files' types first, to accept 5.0 for 5")
+    mart.add_argument("--infer", action="store_true", help="infer the files' types first, to accept 5.0 for 5")
     command("ingest", _ingest, "landing", "carriers", "output")
+    command("load", _load, "ontime", "carriers", "traffic", "output")
     command("validate", _validate, "data", "output")
+    command("repair", _repair, "data", "output")
     command("upsert", _upsert, "delivery", "store")
     command("refresh", _refresh, "data", "store").add_argument(
         "--build-before",
@@ -99,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, "data", "store")
     corrected = command("corrected", _corrected, "data", "output")
     corrected.add_argument("--overwrite", action="store_true", help="replace a table, keeping the old one beside it")
+    command("diff", _diff, "old", "new", "output")
     command("dashboard", _dashboard, "data", "output")
     stream = command("stream", _stream, "data", "store", one_of=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '5 minutes'")
@@ -127,6 +135,12 @@ def _ingest(landing: str, carriers: str, output: str) -> None:
     run_landing_job(landed_lines, lookup, output)
 
 
+def _load(ontime: str, carriers: str, traffic: str, output: str) -> None:
+    """Load CSV downloads into tables with inferred types, and profile every column."""
+    profile = load_inferred(build_session(), {"flights": ontime, "segments": traffic, "carriers": carriers}, output)
+    write_table(profile, f"{output}/profile.parquet")
+
+
 def _validate(data: str, output: str) -> None:
     """Split the flights and the segments into clean and quarantined tables."""
     flights, segments = read_tables(build_session(), data, "flights", "segments")
@@ -134,6 +148,11 @@ def _validate(data: str, output: str) -> None:
     validate_traffic(segments, f"{output}/segments")
 
 
+def _repair(data: str, output: str) -> None:
+    """Agree on one record per airport, and write the flights and the segments with its state."""
+    run_airport_repair(*read_tables(build_session(), data, "flights", "segments"), output)
+
+
 def _upsert(delivery: str, store: str) -> None:
     """Merge a delivery of on-time records into the table of current flights."""
     spark = build_session()
@@ -162,6 +181,11 @@ def _corrected(data: str, output: str, overwrite: bool) -> None:
     publish.publish_corrected_mart(*inputs, output, overwrite)
 
 
+def _diff(old: str, new: str, output: str) -> None:
+    """Write which rows of the mart were added, removed or restated between two releases."""
+    compare_releases(build_session(), old, new, output)
+
+
 def _dashboard(data: str, output: str) -> None:
     """Write the mart with map positions for both ends as CSV."""
     spark = build_session()

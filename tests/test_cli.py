@@ -124,3 +124,15 @@ def test_reports_are_listed_and_run_by_name(data, output, capsys):
 def test_sql(data, output):
     run("sql", data, output, "SELECT YEAR, sum(Passengers) AS total FROM mart GROUP BY year", "--csv")
     assert read_csv(output).values.tolist() == [[2019, 50]]
+
+
+def test_load(landing, output):
+    run("load", landing / "delay/*.csv", landing / "carriers.csv", landing / "passengers/*.csv", output)
+    assert pq.read_table(output / "flights.parquet")["arr_time"].to_pylist() == [130]
+    assert set(pq.read_table(output / "profile.parquet")["source"].to_pylist()) == {"flights", "segments", "carriers"}
+
+
+def test_repair(data, output):
+    run("repair", data, output)
+    assert sorted(pq.read_table(output / "airports.parquet")["code"].to_pylist()) == ["AAX", "BBX"]
+    assert pq.read_table(output / "segments.parquet")["dest_state_nm"].to_pylist() == ["Bravo"]

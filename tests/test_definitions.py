@@ -13,6 +13,7 @@ REPORTS = all_reports()
 
 # The reports whose definition has another name than they do.
 DEFINED_AS = {
+    "airport_master_repair": "airport_master",
     "approx_delay_quantiles": "departure_delay_quantiles",
     "approx_late_route_hotspots": "late_route_hotspots",
     "csv_type_inference": "inferred_column_types",
@@ -30,7 +31,9 @@ DEFINED_AS = {
     "mart_from_extracts": "published_mart",
     "mart_from_tables": "published_mart",
     "mart_incremental_refresh": "refreshed_mart",
+    "mart_release_diff": "release_changes",
     "ontime_csv_ingest": "ontime_records",
+    "sql_passenger_bridge": "passenger_bridge",
     "traffic_csv_ingest": "traffic_records",
     "traffic_validation": "traffic_scorecard",
 }
@@ -53,6 +56,7 @@ UNDEFINED = {
 # The reports that change their plan when a group is too large for a task or a lookup too large to broadcast.
 ADAPTIVE = (
     "aircraft_turnarounds",
+    "airport_master_repair",
     "airport_reachability",
     "carrier_network_components",
     "delay_propagation_chains",
@@ -64,6 +68,7 @@ ADAPTIVE = (
     "mart_from_tables",
     "missed_connections",
     "outbreak_earliest_arrival",
+    "passenger_trip_delay",
     "traffic_csv_ingest",
 )
 
