@@ -1,8 +1,9 @@
 """Near-duplicate documents: SimHash fingerprints, linked exactly by searching vantage-point trees.
 
-Equal fingerprints are collapsed first. The top of the tree deals the distinct ones into shards, and a fingerprint
-near a boundary also visits the shards beyond it. Each shard grows its own subtree, searches it for residents and
-visitors, and reports a spanning forest of what it found, so that a dense group never leaves a task as pairs.
+Equal fingerprints are collapsed first. There is a tree for each band of their bits. Its top deals the distinct ones
+into shards, and a fingerprint near a boundary also visits the shards beyond it. Each shard grows its own subtree,
+searches it for residents and visitors, and reports a spanning forest of what it found, so that a dense group never
+leaves a task as pairs.
 """
 
 import itertools
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from skymart.llm.components import connected_components
 from skymart.llm.frames import shard_count, unused_name
 from skymart.llm.text import encoded, prefer_small_batches
-from skymart.llm.vantage_tree import Tree, build_tree, hamming, reachable_leaves
+from skymart.llm.vantage_tree import Band, Tree, build_tree, covering_bands, hamming, reachable_leaves
 from skymart.operators.joins import broadcast_if_small, counted_join
 from skymart.workspace import checkpoint, checkpoint_and_measure
 
@@ -129,28 +130,33 @@ def _with_components(distinct: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def spanning_links(fingerprints: DataFrame, count: int, shards: int, max_bits: int) -> DataFrame:
-    """Links that connect the ``count`` distinct fingerprints just as all pairs within ``max_bits`` would."""
+    """Links that connect the ``count`` distinct fingerprints just as all pairs within ``max_bits`` would.
+
+    Every tree has ``shards`` shards, and a task searches one of each tree in turn.
+    """
     sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(max(count, 1))) < shards * _SAMPLE_PER_SHARD
-    top = build_tree(np.sort(_unsigned(fingerprints.where(sampled).toArrow())), shards)
+    sample, bands = np.sort(_unsigned(fingerprints.where(sampled).toArrow())), covering_bands(max_bits)
+    tops = [build_tree(sample, shards, band) for band in bands]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _route(top, _unsigned(batch), max_bits)
+            for number, top in enumerate(tops):
+                yield from _route(top, number * shards, _unsigned(batch), max_bits)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in itertools.groupby(_runs(batches), key=lambda run: run["shard"][0].as_py()):
-            for ends in _search_shard(runs, max_bits):
+        for shard, runs in itertools.groupby(_runs(batches), key=lambda run: run["shard"][0].as_py()):
+            for ends in _search_shard(runs, bands[shard // shards], max_bits):
                 yield pa.record_batch([end.view(np.int64) for end in ends], ["a", "b"])
 
     return (
         fingerprints.mapInArrow(route, "shard long, visiting boolean, fingerprint long")
-        .repartitionById(shards, F.col("shard").cast("int"))
+        .repartitionById(shards, (F.col("shard") % shards).cast("int"))
         .sortWithinPartitions("shard", "visiting")
         .mapInArrow(search, "a long, b long")
     )
 
 
-def _route(top: Tree, points: np.ndarray, max_bits: int) -> Iterator[pa.RecordBatch]:
+def _route(top: Tree, first_shard: int, points: np.ndarray, max_bits: int) -> Iterator[pa.RecordBatch]:
     """Each point once for its home shard, and once for each other shard in which it must look for partners."""
     homes = np.empty(len(points), np.int64)
     for leaf, positions in reachable_leaves(top, points, 0):
@@ -159,7 +165,8 @@ def _route(top: Tree, points: np.ndarray, max_bits: int) -> Iterator[pa.RecordBa
         home = homes[positions]
         # Either end of a pair could find it. Parity decides which of two shards is the host, to even out the visits.
         sent = (home == leaf.number) | ((home < leaf.number) == ((home + leaf.number) % 2 == 1))
-        columns = [np.full(sent.sum(), leaf.number), home[sent] != leaf.number, points[positions[sent]].view(np.int64)]
+        shard = np.full(sent.sum(), first_shard + leaf.number)
+        columns = [shard, home[sent] != leaf.number, points[positions[sent]].view(np.int64)]
         yield pa.record_batch(columns, ["shard", "visiting", "fingerprint"])
 
 
@@ -171,12 +178,12 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:stop] for start, stop in itertools.pairwise([*starts, len(batch)]))
 
 
-def _search_shard(runs: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _search_shard(runs: Iterable[pa.RecordBatch], band: Band, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """At most one link per fingerprint. The residents are held in memory while the visitors stream past them."""
     shard = None
     for visiting, batches in itertools.groupby(runs, key=lambda run: run["visiting"][0].as_py()):
         if not visiting:
-            shard = _Shard(np.concatenate([_unsigned(batch) for batch in batches]), max_bits)
+            shard = _Shard(np.concatenate([_unsigned(batch) for batch in batches]), band, max_bits)
         elif shard:
             yield from (shard.receive(_unsigned(batch)) for batch in batches)
     if shard:
@@ -186,9 +193,9 @@ def _search_shard(runs: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[tup
 class _Shard:
     """A shard's resident fingerprints, their tree, and a union-find of those known to be connected."""
 
-    def __init__(self, residents: np.ndarray, max_bits: int):
+    def __init__(self, residents: np.ndarray, band: Band, max_bits: int):
         self._residents, self._max_bits = residents, max_bits
-        self._tree = build_tree(residents, math.ceil(len(residents) / _LEAF_POINTS))
+        self._tree = build_tree(residents, math.ceil(len(residents) / _LEAF_POINTS), band)
         self._parents = np.arange(len(residents))
         self.receive(residents)
 

@@ -1,4 +1,9 @@
-"""A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993)."""
+"""A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993).
+
+Distances between unrelated fingerprints spread by just four bits, so a search of that reach could prune few
+branches. A tree therefore measures distances in one `Band` of the bits, where it has to reach one bit at most. A few
+such trees between them find every pair.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_BITS = 64
 _VANTAGE_CANDIDATES = 8
+# A split that leaves less than this share on one side is no use.
+_LEAST_SHARE = 0.2
 
 
 def hamming(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -15,6 +23,29 @@ def hamming(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.bitwise_count(first ^ second)
 
 
+@dataclass(frozen=True)
+class Band:
+    """The bits of ``mask``. Its tree answers for the pairs that differ in at most ``reach`` of them."""
+
+    mask: np.uint64
+    reach: int
+
+    def distances(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return hamming(points & self.mask, others & self.mask)
+
+
+ALL_BITS = Band(np.uint64(2**_BITS - 1), _BITS)
+
+
+def covering_bands(max_bits: int) -> list[Band]:
+    """Disjoint bands, such that a pair beyond the reach of them all differs in more than ``max_bits`` bits."""
+    count = max_bits // 2 + 1
+    return [
+        Band(np.uint64(sum(1 << bit for bit in range(number, _BITS, count))), (max_bits - number) // count)
+        for number in range(count)
+    ]
+
+
 @dataclass(frozen=True)
 class Leaf:
     """The points at the positions ``members``. No two leaves of a tree share a ``number``."""
@@ -25,8 +56,9 @@ class Leaf:
 
 @dataclass(frozen=True)
 class Split:
-    """Points at most ``radius`` bits from ``vantage`` lie ``inside``, the others ``outside``."""
+    """Points at most ``radius`` bits of ``band`` from ``vantage`` lie ``inside``, the others ``outside``."""
 
+    band: Band
     vantage: np.uint64
     radius: int
     inside: Split | Leaf
@@ -36,22 +68,22 @@ class Split:
 Tree = Split | Leaf
 
 
-def build_tree(points: np.ndarray, leaves: int) -> Tree:
-    """Partition distinct ``points`` into at most ``leaves`` leaves of about equal size."""
+def build_tree(points: np.ndarray, leaves: int, band: Band = ALL_BITS) -> Tree:
+    """Partition distinct ``points`` into at most ``leaves`` leaves of about equal size.
+
+    Where most points agree in ``band``, as a large group of near copies does, they are split by all their bits.
+    """
 
     def grow(members: np.ndarray, numbers: range) -> Tree:
         if len(numbers) < 2 or len(members) < 2:
             return Leaf(numbers.start, members)
-        own = points[members]
-        candidates = own[:: max(len(own) // _VANTAGE_CANDIDATES, 1)]
-        # The wider the distances spread, the fewer points lie close enough to the boundary to need both sides.
-        vantage = max(candidates, key=lambda candidate: hamming(own, candidate).var())
-        distances = hamming(own, vantage)
-        inside_share = np.bincount(distances).cumsum()[:-1] / len(own)
-        radius = int(np.abs(inside_share - len(numbers) // 2 / len(numbers)).argmin())
-        cut = min(max(round(inside_share[radius] * len(numbers)), 1), len(numbers) - 1)
-        inside = distances <= radius
-        return Split(vantage, radius, grow(members[inside], numbers[:cut]), grow(members[~inside], numbers[cut:]))
+        for measured in (band, ALL_BITS):
+            vantage, radius, inside = _ball(points[members], measured, len(numbers) // 2 / len(numbers))
+            if _LEAST_SHARE <= inside.mean() <= 1 - _LEAST_SHARE:
+                break
+        cut = min(max(round(inside.mean() * len(numbers)), 1), len(numbers) - 1)
+        sides = grow(members[inside], numbers[:cut]), grow(members[~inside], numbers[cut:])
+        return Split(measured, vantage, radius, *sides)
 
     return grow(np.arange(len(points)), range(leaves))
 
@@ -60,7 +92,8 @@ def reachable_leaves(tree: Tree, queries: np.ndarray, reach: int) -> Iterator[tu
     """Each leaf with the positions of the queries that may be within ``reach`` bits of a point in its region.
 
     By the triangle inequality, such a point's distance to a vantage point differs from the query's by at most
-    ``reach``; a branch outside that band is pruned. With no reach, each query ends in the one leaf it belongs to.
+    ``reach``, or the band's if that is less; a branch beyond that is pruned. With no reach, each query ends in the one
+    leaf it belongs to.
     """
     pending = [(tree, np.arange(len(queries)))]
     while pending:
@@ -70,6 +103,17 @@ def reachable_leaves(tree: Tree, queries: np.ndarray, reach: int) -> Iterator[tu
         if isinstance(node, Leaf):
             yield node, positions
         else:
-            distances = hamming(queries[positions], node.vantage)
-            pending.append((node.inside, positions[distances <= node.radius + reach]))
-            pending.append((node.outside, positions[distances > node.radius - reach]))
+            distances, slack = node.band.distances(queries[positions], node.vantage), min(reach, node.band.reach)
+            pending.append((node.inside, positions[distances <= node.radius + slack]))
+            pending.append((node.outside, positions[distances > node.radius - slack]))
+
+
+def _ball(points: np.ndarray, band: Band, share: float) -> tuple[np.uint64, int, np.ndarray]:
+    """A vantage point and a radius that enclose about ``share`` of the points, and which points those are."""
+    candidates = points[:: max(len(points) // _VANTAGE_CANDIDATES, 1)]
+    distances = band.distances(points, candidates[:, None])
+    # The wider the distances spread, the fewer points lie close enough to the boundary to need both sides.
+    best = distances.var(axis=1, dtype=np.float32).argmax()
+    inside_share = np.bincount(distances[best], minlength=2).cumsum()[:-1] / len(points)
+    radius = int(np.abs(inside_share - share).argmin())
+    return candidates[best], radius, distances[best] <= radius

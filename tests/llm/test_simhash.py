@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from skymart.llm import simhash
-from skymart.llm.vantage_tree import build_tree, hamming, reachable_leaves
+from skymart.llm.vantage_tree import build_tree, covering_bands, hamming, reachable_leaves
 from tests.comparison import values
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, split_words
 from tests.llm.test_components import smallest_reachable
@@ -57,6 +57,36 @@ def test_shards_stay_even_when_a_third_of_the_points_are_one_cloud():
     assert max(map(len, homes)) < 2 * len(points) / 12
 
 
+@pytest.mark.parametrize("max_bits", range(9))
+def test_the_trees_of_all_bands_together_miss_no_close_point(max_bits):
+    points = clustered_points(4)
+    compared, bands = np.zeros((len(points), len(points)), bool), covering_bands(max_bits)
+    for band in bands:
+        for leaf, queries in reachable_leaves(build_tree(points, 256, band), points, max_bits):
+            compared[np.ix_(queries, leaf.members)] = True
+    assert compared[hamming(points[:, None], points) <= max_bits].all()
+    assert sum(int(band.mask) for band in bands) == 2**64 - 1
+
+
+def test_any_four_flipped_bits_are_within_the_reach_of_some_band():
+    flips = np.array(list(map(sum, itertools.combinations([1 << bit for bit in range(64)], 4))), np.uint64)
+    assert np.any([band.distances(flips, np.uint64(0)) <= band.reach for band in covering_bands(4)], axis=0).all()
+
+
+def test_a_scattered_point_reaches_few_of_many_shards():
+    points = np.random.default_rng(0).integers(0, 2**64, 65_536, np.uint64)
+    trees, queries = [build_tree(points, 1024, band) for band in covering_bands(4)], points[:1000]
+    visits = sum(len(positions) for tree in trees for _, positions in reachable_leaves(tree, queries, 4))
+    assert visits / len(queries) < 40
+
+
+def test_points_that_agree_in_a_band_are_still_spread_over_shards():
+    band, points = covering_bands(4)[0], np.random.default_rng(0).integers(0, 2**64, 6_000, np.uint64)
+    points[::3] &= ~band.mask
+    homes = [queries for _, queries in reachable_leaves(build_tree(points, 30, band), points, 0)]
+    assert max(map(len, homes)) < 2 * len(points) / 30
+
+
 @pytest.mark.parametrize("shards", [1, 13])
 def test_sharded_links_connect_what_all_pairs_connect(spark, configure, shards):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
