@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.measures import total
 from skymart.operators.flights import timed_flights
-from skymart.operators.partitioning import has_hot_group
+from skymart.operators.partitioning import across_tasks, measure_groups
 from skymart.sources.tables import read_table
 
 MIN_PLANNED_GAP = 45
@@ -33,13 +33,18 @@ _BLOCK_MINUTES = 8
 
 
 def missed_connections(flights: DataFrame) -> DataFrame:
-    """Per airport, carrier and month: same-day connections of 45 to 180 minutes, and how many shrank below 30."""
-    if has_hot_group(flights, _CARRIER_DAY):
+    """Per airport, carrier and month: same-day connections of 45 to 180 minutes, and how many shrank below 30.
+
+    A flight is sorted as many rows after the shuffle, so the tasks are sized by flights and not by shuffled bytes.
+    """
+    flight_count, has_hot_day = measure_groups(flights, _CARRIER_DAY)
+    if has_hot_day:
         same_minutes = _movements(flights).groupBy(*_SCOPE, "departs", "planned", "actual")
-        movements = same_minutes.agg(*[F.sum(count).alias(count) for count in ("departures", "arrivals")])
+        added_up = same_minutes.agg(*[F.sum(count).alias(count) for count in ("departures", "arrivals")])
+        movements = across_tasks(added_up, _SCOPE, flight_count)
     else:
         # Every step works within a carrier's day, so this is then the only large shuffle.
-        movements = _movements(flights.repartition(*_CARRIER_DAY))
+        movements = _movements(across_tasks(flights, _CARRIER_DAY, flight_count))
     sign = F.when(F.isnull("neighbour"), 1).otherwise(-1)
     return (
         _count_missed(_count_offered(movements.withColumn("scope_hash", F.xxhash64(*_SCOPE))))

@@ -1,5 +1,6 @@
 """Deciding how rows are dealt out to tasks. Nothing here changes a result."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -22,14 +23,19 @@ def many_groups(keys: Sequence[str]) -> WindowSpec:
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows for one task: more than the limit, or more than a core's share.
+    """Whether some key has too many rows for one task: more than the limit, or more than a core's share."""
+    return measure_groups(rows, keys)[1]
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows and the answer of `has_hot_group`, from one pass.
 
     Only counts per hash are shuffled, and a collision can only make a group look heavier.
     """
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
     largest, all_rows = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
     fair_share = max(all_rows / _cores(rows), _TRIVIAL_ROWS)
-    return largest > min(fair_share, settings.limit(rows.sparkSession, settings.GROUP_ROWS))
+    return all_rows, largest > min(fair_share, settings.limit(rows.sparkSession, settings.GROUP_ROWS))
 
 
 def across_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,10 +43,19 @@ def across_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(_cores(rows), *keys)
 
 
+def across_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Like `across_cores`, but a larger ``row_count`` gives more tasks instead of larger ones."""
+    return rows.repartition(max(_cores(rows), math.ceil(row_count / _task_rows(rows))), *keys)
+
+
 def spread(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """A scan's rows `across_cores`, unless it has splits to spare and so needs no shuffle."""
     return across_cores(rows, row_key) if rows.rdd.getNumPartitions() <= _cores(rows) else rows
 
 
+def _task_rows(rows: DataFrame) -> int:
+    return max(settings.limit(rows.sparkSession, settings.TASK_ROWS), 1)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""Size limits that choose between a cheap plan and a skew-proof one. Neither changes a result."""
+"""Limits that size tasks, or choose between a cheap plan and a skew-proof one. None changes a result."""
 
 from pyspark.sql import SparkSession
 
@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.skymart.broadcastBytes"
 # The most rows of one key that are sent to one task.
 GROUP_ROWS = "spark.skymart.groupRows"
+# The rows that one task is given where rows are wide or multiply, so that their bytes on disk mislead.
+TASK_ROWS = "spark.skymart.taskRows"
 
 _DEFAULTS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     GROUP_ROWS: 500_000,
+    TASK_ROWS: 250_000,
 }
 
 
