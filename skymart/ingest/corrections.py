@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skymart.functions.dates import year_month
 from skymart.operators.flights import current_flights
+from skymart.operators.partitioning import small_splits
 from skymart.sources.tables import read_table
 from skymart.sources.versioned import Partition, VersionedTable
 from skymart.workspace import new_folder
@@ -19,7 +20,7 @@ class CurrentFlights:
     """A table stored by the month of ``fl_date``, which is part of a flight's key and so never corrected."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, {"flight_month": _flight_month()})
+        self._table = VersionedTable(spark, path, {"flight_month": _flight_month()}, rebalance=False)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -39,7 +40,8 @@ class CurrentFlights:
 
     def _merge(self, delivery: DataFrame, months: Collection[Partition]) -> None:
         records = delivery.unionByName(self._table.read(months)) if self._table.exists() else delivery
-        self._table.replace(current_flights(records), months)
+        with small_splits(delivery.sparkSession):
+            self._table.replace(current_flights(records, part=_flight_month()), months)
 
 
 def yearly_deliveries(flights: DataFrame, first_year: int) -> list[tuple[DataFrame, set[Partition]]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skymart.functions.clocks import Wrap, clock_delay, is_valid_clock, minute_of_day
 from skymart.functions.measures import any_null, any_of, total
 from skymart.functions.names import trade_name
-from skymart.operators.rows import latest_per_key
+from skymart.operators.rows import latest_per_key, latest_per_key_in_parts
 from skymart.sources.tables import read_table
 from skymart.workspace import checkpoint_and_measure
 
@@ -54,10 +54,15 @@ def has_invalid_clock() -> Column:
     return any_of(~is_valid_clock(F.col(clock)) for clock in CLOCKS)
 
 
-def current_flights(flights: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The record that landed last for each flight, narrowed to its key and ``columns`` if those are given."""
+def current_flights(flights: DataFrame, columns: Sequence[str] | None = None, part: Column | None = None) -> DataFrame:
+    """The record that landed last for each flight, narrowed to its key and ``columns`` if those are given.
+
+    With ``part``, a number worked out from the flight's key, the records come ready to be stored by it.
+    """
     if columns is not None:
         flights = flights.select(*FLIGHT_KEY, *ARRIVAL_ORDER, *columns)
+    if part is not None:
+        return latest_per_key_in_parts(flights, FLIGHT_KEY, ARRIVAL_ORDER, part)
     return latest_per_key(flights, FLIGHT_KEY, ARRIVAL_ORDER)
 
 

@@ -1,16 +1,21 @@
 """Deciding how rows are dealt out to tasks. Nothing here changes a result."""
 
+import contextlib
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skymart import settings
 from skymart.functions.measures import or_zero
 
+TASK = "_task"
+
 # A group of this many rows holds no task up, whatever share of its table it is.
 _TRIVIAL_ROWS = 10_000
+_SPLIT_SETTING, _SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
 
 
 def many_groups(keys: Sequence[str]) -> WindowSpec:
@@ -48,6 +53,34 @@ def across_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFr
     return rows.repartition(max(_cores(rows), math.ceil(row_count / _task_rows(rows))), *keys)
 
 
+def across_parts(rows: DataFrame, keys: Sequence[str], part: Column, row_counts: Mapping[int, int]) -> DataFrame:
+    """Give each value of ``part`` as many tasks of its own as its count of rows needs, and share its keys among them.
+
+    The added column `TASK` numbers the tasks. A window that has it among its keys needs no further shuffle.
+    """
+
+    def of_part(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(row_counts)), F.lit(list(numbers)))[part]
+
+    task_rows = _task_rows(rows)
+    tasks = [math.ceil(count / task_rows) for count in row_counts.values()]
+    task = of_part(itertools.accumulate(tasks[:-1], initial=0)) + F.pmod(F.xxhash64(*keys), of_part(tasks))
+    return rows.withColumn(TASK, task.cast("int")).repartitionById(sum(tasks), TASK)
+
+
+@contextlib.contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs started inside read their files in small splits, unless the session names a size.
+
+    A task may buffer all that it shuffles, and wide rows take some twenty times their size in Parquet.
+    """
+    with contextlib.ExitStack() as restore:
+        if spark.conf.get(_SPLIT_SETTING, None) is None:
+            spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
+            restore.callback(spark.conf.unset, _SPLIT_SETTING)
+        yield
+
+
 def spread(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """A scan's rows `across_cores`, unless it has splits to spare and so needs no shuffle."""
     return across_cores(rows, row_key) if rows.rdd.getNumPartitions() <= _cores(rows) else rows

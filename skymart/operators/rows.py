@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.partitioning import many_groups
+from skymart import settings
+from skymart.functions.measures import or_zero
+from skymart.operators.partitioning import TASK, across_parts, many_groups
 
 FINGERPRINT = ("hash_a", "hash_b")
 
+# Keys are counted in this many buckets to find those with very many copies.
+_BUCKETS = 1024
+
 
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """128 bits hashed from ``columns``, as the two `FINGERPRINT` columns.
@@ -29,6 +34,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def latest_per_key_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column) -> DataFrame:
+    """`latest_per_key` for wide rows that will be stored by ``part``; each task of the result holds one part.
+
+    ``part`` is a whole number with few values, such as a month, and equal in all rows of a key. The rows are
+    counted first, then shuffled once and sorted in tasks of bounded size. Only the buckets in which a key may
+    have too many copies for one task are also sorted before the shuffle, to thin them out.
+    """
+    part, bucket = or_zero(part), F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    buckets = rows.groupBy(part.alias("part"), bucket.alias("bucket")).count()
+    if_heavy = F.when(F.col("count") > settings.limit(rows.sparkSession, settings.GROUP_ROWS), F.col("bucket"))
+    parts = buckets.groupBy("part").agg(F.sum("count"), F.collect_set(if_heavy)).collect()
+    if not parts:
+        return latest_per_key(rows, keys, order)
+    if heavy := sorted({number for _, _, numbers in parts for number in numbers}):
+        is_heavy = bucket.isin(heavy)
+        rows = rows.where(~is_heavy).unionByName(latest_per_key(rows.where(is_heavy), keys, order))
+    dealt = across_parts(rows, keys, part, {value: count for value, count, _ in parts})
+    return latest_per_key(dealt, [*keys, TASK], order).drop(TASK)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times over; 0 drops it."""
     return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop("_copy")

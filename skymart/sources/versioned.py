@@ -34,17 +34,25 @@ class VersionedTable:
 
     ``partition_by`` names columns, or maps new folder names to expressions over the rows. Their values must
     be non-null whole numbers of which there are few, such as years or months. Readers can leave it out.
+    A writer whose tasks each hold one partition already turns ``rebalance`` off, which saves a shuffle.
 
     Every change takes keyword ``notes``: small JSON values, committed with the rows, in which a job records
     how far it has come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] | Mapping[str, Column] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] | Mapping[str, Column] = (),
+        rebalance: bool = True,
+    ):
         self._spark = spark
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
         self._partition_columns = list(partition_by)
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
+        self._rebalance = rebalance
         self._known_commit = _NO_COMMIT
 
     def exists(self) -> bool:
@@ -116,9 +124,10 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to new folders and return their names. No reader sees them before a commit."""
         write = f"write=w{uuid.uuid4().hex}"
-        if self._partition_columns:
+        rows = rows.withColumns(self._derived)
+        if self._partition_columns and self._rebalance:
             # Rebalancing gives a small partition one file and splits a large one across tasks.
-            rows = rows.withColumns(self._derived).hint("rebalance", *self._partition_columns)
+            rows = rows.hint("rebalance", *self._partition_columns)
         rows.write.partitionBy(self._partition_columns).parquet(f"{self._data.path}/{write}")
         return self._folders_of(write, len(self._partition_columns))
 

@@ -1,13 +1,27 @@
 """Jobs that sort wide or multiplying rows take more tasks for more rows, and give the same result."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skymart import settings
 from skymart.analytics.connections import missed_connections
+from skymart.ingest.corrections import CurrentFlights
+from skymart.operators.partitioning import small_splits
+from skymart.operators.rows import latest_per_key_in_parts
 from tests.comparison import plan_of, values
-from tests.made_up import flight, table
+from tests.made_up import flight, frame, table
+
+
+def rows_per_file(folder: Path, month: int) -> list[int]:
+    return [pq.read_metadata(file).num_rows for file in folder.rglob(f"flight_month={month}/*.parquet")]
+
+
+def shuffles_once_before_any_sort(plan: str) -> bool:
+    return plan.count("Exchange") == 1 and "Sort" not in plan.partition("Exchange")[2]
 
 
 @pytest.mark.parametrize("group_rows", [1000, 1])
@@ -20,3 +34,47 @@ def test_connections_are_counted_in_tasks_sized_by_flights(spark, configure, gro
     found = missed_connections(table(spark, "flights", flights))
     assert re.search(rf"Exchange hashpartitioning\(.*, {carriers}\), REPARTITION_BY_NUM", plan_of(found))
     assert values(found, "airport", "connections", "missed") == [("BBX", 1, 1)] * carriers
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every frame that is written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    return plans
+
+
+def test_a_merge_shuffles_records_once_into_tasks_of_bounded_size(spark, configure, tmp_path, written_plans):
+    configure(settings.TASK_ROWS, 50)
+    stored = CurrentFlights(spark, str(tmp_path))
+    stored.merge(table(spark, "flights", [*map(flight, range(200)), flight(200, "2020-04-01")]))
+    march = rows_per_file(tmp_path, 202003)
+    assert len(march) == 4 and max(march) < 75 and rows_per_file(tmp_path, 202004) == [1]
+
+    stored.merge(table(spark, "flights", [flight(201 + number, op_carrier_fl_num=number) for number in range(100)]))
+    assert values(stored.read(), "record_id") == [(number,) for number in range(100, 301)]
+    assert len(written_plans) == 2 and all(map(shuffles_once_before_any_sort, written_plans))
+
+
+@pytest.mark.parametrize(("group_rows", "shuffles"), [(1000, 1), (20, 2), (-1, 2)])
+def test_only_very_many_copies_are_thinned_before_they_are_dealt_out(spark, configure, group_rows, shuffles):
+    configure(settings.GROUP_ROWS, group_rows)
+    configure(settings.TASK_ROWS, 20)
+    copies = {None: 3, 0: 60} | dict.fromkeys(range(1, 30), 2)
+    rows = frame(spark, "key int, n int", [(key, n + 1) for key, count in copies.items() for n in range(count)])
+    latest = latest_per_key_in_parts(rows, ["key"], ["n"], F.col("key") % 3)
+    assert plan_of(latest).count("Exchange") == shuffles
+    assert values(latest) == list(copies.items())
+
+
+def test_small_splits_leave_the_session_as_it_was(spark, configure):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with pytest.raises(OSError), small_splits(spark):
+        assert spark.conf.get(setting) == "16m"
+        raise OSError("stopped by the test")
+    assert spark.conf.get(setting, None) is None
+    configure(setting, "1m")
+    with small_splits(spark):
+        assert spark.conf.get(setting) == "1m"
+    assert spark.conf.get(setting) == "1m"
