@@ -1,6 +1,6 @@
 """Streaming jobs that pass single on-time records on: without resends, or tagged with epidemic figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.eras import ERAS
@@ -8,7 +8,8 @@ from skymart.functions.dates import year_month
 from skymart.operators.epidemic import state_days
 from skymart.operators.joins import broadcast_if_small
 from skymart.operators.mart import ENDS
-from skymart.operators.rows import FINGERPRINT, fingerprint, latest_per_key
+from skymart.operators.partitioning import small_splits
+from skymart.operators.rows import FINGERPRINT, fingerprint, latest_per_key_in_parts
 from skymart.sources.schemas import LONG, ONTIME_REPORT, layout, types_of
 from skymart.sources.versioned import VersionedTable
 from skymart.streaming.runner import run, run_into_table
@@ -23,11 +24,11 @@ def unseen_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
     """Each of ``reports`` once, with its fingerprint, unless ``stored`` has that fingerprint.
 
     Both sides go through one shuffle, in which a stored fingerprint wins over the reports that share it. So
-    the rest of the stored rows is never read, and copies are thinned out before they travel.
+    the rest of the stored rows is never read. Each task of the result holds one month, ready to be stored.
     """
-    seen = stored.select(*FINGERPRINT, F.lit(True).alias("seen"))
+    seen = stored.select(*FINGERPRINT, "fl_date", F.lit(True).alias("seen"))
     both = reports.withColumns(fingerprint(reports.columns)).unionByName(seen, allowMissingColumns=True)
-    return latest_per_key(both, FINGERPRINT, ["seen"]).where(F.isnull("seen")).drop("seen")
+    return latest_per_key_in_parts(both, FINGERPRINT, ["seen"], _flight_month()).where(F.isnull("seen")).drop("seen")
 
 
 def maintain_distinct_reports(flights: DataFrame, path: str, interval: str | None = None) -> DataFrame:
@@ -36,13 +37,15 @@ def maintain_distinct_reports(flights: DataFrame, path: str, interval: str | Non
     A resend may come after any time, so ``dropDuplicates`` would have to hold every report ever seen as
     state. The output table already does: each batch is compared with just the months that it has flights in.
     """
-    table = VersionedTable(flights.sparkSession, f"{path}/table", {"flight_month": year_month(F.col("fl_date"))})
+    table = VersionedTable(flights.sparkSession, f"{path}/table", {"flight_month": _flight_month()}, rebalance=False)
 
     def append_new(reports: DataFrame, batch_id: int) -> None:
         table.append(unseen_reports(reports, table.read(table.partitions_of(reports))), batch_id=batch_id)
 
     table.create_if_missing(_STORED_REPORT)
-    return run_into_table(flights.select(*ONTIME_REPORT.names), table, append_new, path, interval).drop(*FINGERPRINT)
+    with small_splits(flights.sparkSession):
+        stored = run_into_table(flights.select(*ONTIME_REPORT.names), table, append_new, path, interval)
+    return stored.drop(*FINGERPRINT)
 
 
 def tag_with_epidemic(flights: DataFrame, epidemic: DataFrame) -> DataFrame:
@@ -64,3 +67,7 @@ def maintain_tagged_flights(
     tagged, table = tag_with_epidemic(flights, epidemic), f"{path}/table"
     run(tagged.writeStream.format("parquet").option("path", table), path, interval)
     return flights.sparkSession.read.schema(tagged.schema).parquet(table)
+
+
+def _flight_month() -> Column:
+    return year_month(F.col("fl_date"))

@@ -12,8 +12,10 @@ from skymart.analytics.connections import missed_connections
 from skymart.ingest.corrections import CurrentFlights
 from skymart.operators.partitioning import small_splits
 from skymart.operators.rows import latest_per_key_in_parts
+from skymart.streaming.records import maintain_distinct_reports
+from skymart.streaming.runner import read_arrivals
 from tests.comparison import plan_of, values
-from tests.made_up import flight, frame, table
+from tests.made_up import arrow_table, flight, frame, table
 
 
 def rows_per_file(folder: Path, month: int) -> list[int]:
@@ -78,3 +80,14 @@ def test_small_splits_leave_the_session_as_it_was(spark, configure):
     with small_splits(spark):
         assert spark.conf.get(setting) == "1m"
     assert spark.conf.get(setting) == "1m"
+
+
+def test_arriving_reports_are_shuffled_once_into_tasks_of_bounded_size(spark, configure, tmp_path, written_plans):
+    configure(settings.TASK_ROWS, 50)
+    arrivals = read_arrivals(spark, f"{tmp_path}/*.parquet", "flights")
+    for name, numbers in {"first": range(200), "resent": [*range(150, 300), *range(280, 300)]}.items():
+        pq.write_table(arrow_table("flights", [flight(number) for number in numbers]), tmp_path / f"{name}.parquet")
+        passed = maintain_distinct_reports(arrivals, str(tmp_path / "job"))
+    assert values(passed, "op_carrier_fl_num") == [(number,) for number in range(300)]
+    assert max(rows_per_file(tmp_path, 202003)) < 75
+    assert len(written_plans) == 2 and all(map(shuffles_once_before_any_sort, written_plans))
