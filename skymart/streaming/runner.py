@@ -4,6 +4,7 @@ Reports arrive weeks or months late and still count, so no job sets a watermark.
 tables and, in ``progress``, Spark's checkpoint; starting the job again on that folder resumes it.
 """
 
+import contextlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from skymart.operators.joins import upsert
 from skymart.sources.schemas import TABLES
 from skymart.sources.versioned import VersionedTable
 
+_UNLOAD_SETTING = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``path``, a folder or a pattern, with the declared schema of ``table``."""
@@ -54,10 +57,19 @@ def run_into_table(
 def keep_upserted(
     aggregate: DataFrame, keys: Sequence[str], table: VersionedTable, path: str, interval: str | None
 ) -> DataFrame:
-    """Upsert the groups that each batch changes in a streaming ``aggregate``, and return the stored table."""
+    """Upsert the groups that each batch changes in a streaming ``aggregate``, and return the stored table.
+
+    Executors keep a stopped run's state and its threads for a while, and the next run loads a copy of its own.
+    So in a run that only catches up, each task releases its state when it ends, unless the session says otherwise.
+    """
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         table.merge(changed, lambda stored, changes: upsert(stored, changes, keys), batch_id=batch_id)
 
     table.create_if_missing(aggregate.schema)
-    return run_into_table(aggregate, table, apply, path, interval)
+    conf = aggregate.sparkSession.conf
+    with contextlib.ExitStack() as restore:
+        if not interval and conf.get(_UNLOAD_SETTING, None) is None:
+            conf.set(_UNLOAD_SETTING, "true")
+            restore.callback(conf.unset, _UNLOAD_SETTING)
+        return run_into_table(aggregate, table, apply, path, interval)

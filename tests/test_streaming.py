@@ -54,6 +54,12 @@ def run_and_stop_after_commit(monkeypatch, job, *arguments) -> None:
         job(*arguments)
 
 
+def state_threads(spark) -> set[int]:
+    """The ids of the threads that loaded state stores keep for their files."""
+    threads = spark.sparkContext._jvm.Thread.getAllStackTraces().keySet().toArray()
+    return {thread.getId() for thread in threads if "CheckpointFileManager" in thread.getName()}
+
+
 def test_monthly_means_count_each_record_once_across_stops(flights, store, monkeypatch, stopped_before_commit):
     flights.deliver(flight(1), flight(2, origin_state_nm=None))
     with stopped_before_commit(after=1):
@@ -77,6 +83,16 @@ def test_either_side_of_the_join_waits_for_the_other(spark, flights, store, tmp_
     assert values(joined, "year", "flights", "segment_rows", "passengers") == [(2018, 1, 1, 50), (2020, 2, 2, 100)]
 
 
+def test_a_join_that_has_caught_up_leaves_no_state_loaded(spark, flights, store, tmp_path):
+    segments, before = Inbox(spark, tmp_path, "segments"), state_threads(spark)
+    flights.deliver(flight(1), flight(2))
+    aggregates.maintain_route_month_join(flights.stream, segments.stream, store)
+    segments.deliver(segment())
+    joined = aggregates.maintain_route_month_join(flights.stream, segments.stream, store)
+    assert values(joined, "flights", "segment_rows") == [(2, 1)]
+    assert state_threads(spark) <= before
+
+
 @pytest.mark.parametrize("job", ["maintain_monthly_ontime", "maintain_route_month_join", "maintain_delay_alerts"])
 def test_one_late_record_rewrites_one_month(spark, flights, store, tmp_path, job):
     segments = Inbox(spark, tmp_path, "segments")
