@@ -93,6 +93,18 @@ def test_a_join_that_has_caught_up_leaves_no_state_loaded(spark, flights, store,
     assert state_threads(spark) <= before
 
 
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_monthly_means_keep_their_state_loaded_only_if_the_session_says_so(spark, configure, flights, store, chosen):
+    setting, before = "spark.sql.streaming.stateStore.unloadOnCommit", state_threads(spark)
+    if chosen:
+        configure(setting, chosen)
+    flights.deliver(flight(1))
+    flights.deliver(flight(2, arr_time=1130))
+    assert values(aggregates.maintain_monthly_ontime(flights.stream, store), "flights", "arr_delay") == [(2, 20)]
+    assert bool(state_threads(spark) - before) == bool(chosen)
+    assert spark.conf.get(setting, None) == chosen
+
+
 @pytest.mark.parametrize("job", ["maintain_monthly_ontime", "maintain_route_month_join", "maintain_delay_alerts"])
 def test_one_late_record_rewrites_one_month(spark, flights, store, tmp_path, job):
     segments = Inbox(spark, tmp_path, "segments")
